@@ -350,3 +350,184 @@ def paid_status_mismatches(t: Tables) -> DataFrame:
               F.lit("settled_not_marked")))
     out = out.withColumn("problem", problem).filter(F.col("problem").isNotNull())
     return conform(out, PAID_MISMATCH_COLUMNS)
+
+
+# Reference SQL (DuckDB), stating what each report returns ----------------------------------------
+
+_CUSTOMERS_ALL = """
+SELECT c.customer_id,
+       coalesce(CASE WHEN i.customer_id IS NOT NULL THEN i.firstname || ' ' || i.lastname END, k.name) AS customer_name,
+       CASE WHEN k.customer_id IS NOT NULL THEN 'company' ELSE 'individual' END AS customer_type
+FROM customers c
+LEFT JOIN individual_customers i ON i.customer_id = c.customer_id
+LEFT JOIN company_customers k ON k.customer_id = c.customer_id
+"""
+
+CUSTOMER_ORDER_HISTORY_SQL = f"""
+WITH o AS (SELECT DISTINCT * FROM customer_orders),
+paid AS (SELECT order_id, sum(price) AS paid_amount FROM (SELECT DISTINCT * FROM payments)
+         WHERE status <> 'Anulowana' GROUP BY order_id),
+ca AS ({_CUSTOMERS_ALL})
+SELECT o.customer_id, ca.customer_type, ca.customer_name, o.order_id, o.order_date,
+       year(o.order_date) AS year, quarter(o.order_date) AS quarter, month(o.order_date) AS month,
+       o.discount, o.price AS order_total, paid.paid_amount,
+       o.price - coalesce(paid.paid_amount, 0) AS outstanding_amount
+FROM o JOIN ca ON ca.customer_id = o.customer_id LEFT JOIN paid ON paid.order_id = o.order_id
+"""
+
+PENDING_ORDERS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM customer_orders),
+d AS (SELECT c.customer_id,
+             CASE WHEN i.customer_id IS NOT NULL THEN i.firstname || ' ' || i.lastname
+                  WHEN k.customer_id IS NOT NULL THEN k.name END AS customer_name
+      FROM customers c
+      LEFT JOIN individual_customers i ON i.customer_id = c.customer_id
+      LEFT JOIN company_customers k ON k.customer_id = c.customer_id)
+SELECT o.order_id, o.order_date, o.planed_ready_date, o.status, o.customer_id, d.customer_name,
+       o.price, o.discount
+FROM o JOIN d ON d.customer_id = o.customer_id
+WHERE o.status IN ('Nowe', 'Realizowane')
+ORDER BY o.planed_ready_date, o.order_id
+"""
+
+ORDER_LINES_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_details), o AS (SELECT DISTINCT * FROM customer_orders)
+SELECT o.order_id, o.order_date, l.order_detail_id, l.product_id, p.name AS product_name,
+       l.quantity, l.unit_price, CAST(l.quantity * l.unit_price AS DECIMAL(18,2)) AS line_total,
+       l.status AS detail_status, o.status AS order_status
+FROM l JOIN o ON o.order_id = l.order_id JOIN products p ON p.product_id = l.product_id
+"""
+
+# Net shares in whole cents: with price p, line total l and line sum s > 0 (all in cents),
+# the share rounded half away from zero is sign(p·l) · ((2|p·l| + s) // 2s).
+ORDER_LINE_REVENUE_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_details), o AS (SELECT DISTINCT * FROM customer_orders),
+x AS (SELECT l.order_detail_id, l.order_id, l.product_id, p.name AS product_name, l.quantity,
+             l.unit_price, CAST(l.quantity * l.unit_price AS DECIMAL(18,2)) AS line_total,
+             l.status, o.price, o.order_date
+      FROM l JOIN products p ON p.product_id = l.product_id JOIN o ON o.order_id = l.order_id),
+y AS (SELECT x.*, sum(line_total) OVER (PARTITION BY order_id) AS s FROM x),
+z AS (SELECT y.*, CAST(price * 100 AS HUGEINT) * CAST(line_total * 100 AS HUGEINT) AS n,
+             CAST(s * 100 AS HUGEINT) AS w FROM y)
+SELECT order_detail_id, order_id, product_id, product_name, quantity, unit_price, line_total,
+       CASE WHEN s > 0
+            THEN CAST(CAST(sign(n) * ((2 * abs(n) + w) // (2 * w)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2))
+            ELSE CAST(0 AS DECIMAL(18,2)) END AS net_line_total,
+       status
+FROM z
+"""
+
+ORDER_BALANCES_SQL = f"""
+WITH o AS (SELECT DISTINCT * FROM customer_orders),
+paid AS (SELECT order_id, sum(price) AS paid_amount FROM (SELECT DISTINCT * FROM payments)
+         WHERE status <> 'Anulowana' GROUP BY order_id),
+ca AS ({_CUSTOMERS_ALL})
+SELECT o.order_id, ca.customer_type, ca.customer_name, o.order_date, o.planed_ready_date,
+       o.collect_date, o.status, o.discount, o.price AS order_total,
+       coalesce(paid.paid_amount, 0) AS paid_amount,
+       o.price - coalesce(paid.paid_amount, 0) AS outstanding_amount
+FROM o LEFT JOIN paid ON paid.order_id = o.order_id LEFT JOIN ca ON ca.customer_id = o.customer_id
+"""
+
+PAYMENT_SUMMARY_SQL = """
+WITH o AS (SELECT DISTINCT * FROM customer_orders), p AS (SELECT DISTINCT * FROM payments)
+SELECT p.payment_id, p.order_id, o.order_date, p.price AS payment_amount, p.payment_date,
+       p.status AS payment_status, o.status AS order_status,
+       datediff('day', CAST(o.order_date AS DATE), CAST(p.payment_date AS DATE)) AS days_to_payment
+FROM p JOIN o ON o.order_id = p.order_id
+"""
+
+ORDERS_REPORT_SQL = """
+WITH o AS (SELECT DISTINCT * FROM customer_orders),
+n AS (SELECT order_id, count(*) AS total_items FROM (SELECT DISTINCT * FROM order_details) GROUP BY order_id)
+SELECT o.order_id, o.order_date, o.status, o.price, o.discount, coalesce(n.total_items, 0) AS total_items
+FROM o LEFT JOIN n ON n.order_id = o.order_id
+WHERE o.order_date BETWEEN TIMESTAMP '2024-01-01 00:00:00' AND TIMESTAMP '2024-06-30 00:00:00'
+ORDER BY o.order_date DESC, o.order_id
+"""
+
+DISCOUNT_AMOUNTS_SQL = """
+SELECT order_id, price, discount, CAST(round(price * discount * 0.01, 2) AS DECIMAL(12,2)) AS discount_amount
+FROM (SELECT DISTINCT * FROM customer_orders)
+"""
+
+_TOTALS = """
+WITH o AS (SELECT DISTINCT * FROM customer_orders),
+s AS (SELECT order_id, sum(quantity * unit_price) AS subtotal
+      FROM (SELECT DISTINCT * FROM order_details) GROUP BY order_id),
+t AS (SELECT o.*, CAST(coalesce(s.subtotal, 0) AS DECIMAL(28,2)) AS subtotal
+      FROM o LEFT JOIN s ON s.order_id = o.order_id),
+u AS (SELECT t.*, CAST(round(subtotal * discount * 0.01, 2) AS DECIMAL(28,2)) AS discount_amount FROM t)
+"""
+
+ORDER_TOTALS_SQL = _TOTALS + """
+SELECT order_id, subtotal, discount_amount,
+       CAST(greatest(subtotal - discount_amount, 0) AS DECIMAL(12,2)) AS order_total
+FROM u
+"""
+
+PRICE_MISMATCHES_SQL = _TOTALS + """,
+v AS (SELECT order_id, price AS stored_price,
+             CAST(greatest(subtotal - discount_amount, 0) AS DECIMAL(12,2)) AS percent_price,
+             CAST(round(subtotal * (1 - discount), 2) AS DECIMAL(28,2)) AS fraction_price
+      FROM u)
+SELECT * FROM v WHERE stored_price <> percent_price AND stored_price <> fraction_price
+"""
+
+LAST_PAYMENT_DATES_SQL = """
+SELECT o.order_id, m.last_payment_date
+FROM (SELECT DISTINCT order_id FROM customer_orders) o
+LEFT JOIN (SELECT order_id, max(payment_date) AS last_payment_date FROM payments
+           WHERE status = 'Zrealizowana' GROUP BY order_id) m ON m.order_id = o.order_id
+"""
+
+CUSTOMER_BALANCES_SQL = f"""
+WITH o AS (SELECT DISTINCT * FROM customer_orders),
+paid AS (SELECT order_id, sum(price) AS paid_amount FROM (SELECT DISTINCT * FROM payments)
+         WHERE status <> 'Anulowana' GROUP BY order_id),
+b AS (SELECT o.customer_id, count(*) AS orders_count, sum(o.price) AS ordered_total,
+             sum(coalesce(paid.paid_amount, 0)) AS paid_amount,
+             sum(o.price - coalesce(paid.paid_amount, 0)) AS outstanding_amount
+      FROM o LEFT JOIN paid ON paid.order_id = o.order_id GROUP BY o.customer_id),
+ca AS ({_CUSTOMERS_ALL})
+SELECT ca.customer_id, ca.customer_type, ca.customer_name, coalesce(b.orders_count, 0) AS orders_count,
+       coalesce(b.ordered_total, 0) AS ordered_total, coalesce(b.paid_amount, 0) AS paid_amount,
+       coalesce(b.outstanding_amount, 0) AS outstanding_amount
+FROM ca LEFT JOIN b ON b.customer_id = ca.customer_id
+"""
+
+LATE_COLLECTIONS_SQL = """
+SELECT order_id, customer_id, planed_ready_date, collect_date,
+       datediff('day', CAST(planed_ready_date AS DATE), CAST(collect_date AS DATE)) AS days_late, status
+FROM (SELECT DISTINCT * FROM customer_orders)
+WHERE collect_date IS NOT NULL AND collect_date > planed_ready_date
+"""
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = f"""
+WITH o AS (SELECT DISTINCT * FROM customer_orders WHERE customer_id IN (SELECT customer_id FROM customers)),
+t AS (SELECT customer_id, sum(price) AS ordered_total, count(*) AS orders_count FROM o GROUP BY customer_id),
+r AS (SELECT row_number() OVER (ORDER BY ordered_total DESC, customer_id) AS rank, * FROM t),
+ca AS ({_CUSTOMERS_ALL})
+SELECT r.rank, r.customer_id, ca.customer_name, r.orders_count, r.ordered_total
+FROM r LEFT JOIN ca ON ca.customer_id = r.customer_id
+WHERE r.rank <= 10 ORDER BY r.rank
+"""
+
+CASH_RECEIPTS_BY_PERIOD_SQL = """
+SELECT year(payment_date) AS year, month(payment_date) AS month, status,
+       count(*) AS payments_count, sum(price) AS amount
+FROM (SELECT DISTINCT * FROM payments) GROUP BY ALL
+"""
+
+PAID_STATUS_MISMATCHES_SQL = """
+WITH o AS (SELECT DISTINCT * FROM customer_orders),
+s AS (SELECT order_id, sum(price) AS settled FROM (SELECT DISTINCT * FROM payments)
+      WHERE status = 'Zrealizowana' GROUP BY order_id),
+x AS (SELECT o.order_id, o.status, o.price, coalesce(s.settled, 0) AS settled_total
+      FROM o LEFT JOIN s ON s.order_id = o.order_id)
+SELECT *, CASE WHEN status = 'Opłacone' AND settled_total < price THEN 'paid_but_short'
+               ELSE 'settled_not_marked' END AS problem
+FROM x
+WHERE (status = 'Opłacone' AND settled_total < price)
+   OR (status IN ('Nowe', 'Realizowane') AND settled_total >= price AND price > 0)
+"""
