@@ -179,3 +179,82 @@ def line_price_drift(t: Tables) -> DataFrame:
            .withColumn("price_difference", F.col("unit_price") - F.col("current_unit_price"))
            .withColumn("value_difference", F.col("quantity") * F.col("price_difference")))
     return conform(out, DRIFT_COLUMNS)
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------------------------
+
+AVAILABLE_PRODUCTS_SQL = """
+SELECT product_id, name AS product_name, unit_price, units_in_stock AS available_quantity,
+       production_cost, units_per_day
+FROM products WHERE units_in_stock > 0
+"""
+
+INVENTORY_STATUS_SQL = """
+SELECT product_id, name AS product_name, units_in_stock AS current_stock,
+       units_per_day AS daily_production, unit_price,
+       CASE WHEN units_in_stock = 0 THEN 'Brak w magazynie'
+            WHEN units_in_stock < units_per_day THEN 'Niski stan' ELSE 'Dostępny' END AS stock_status
+FROM products
+"""
+
+_BALANCES = """
+WITH open AS (SELECT product_id, sum(quantity) AS q FROM (SELECT DISTINCT * FROM order_details)
+              WHERE status <> 'Gotowe' GROUP BY product_id),
+plan AS (SELECT product_id, sum(quantity) AS q FROM production_orders GROUP BY product_id),
+b AS (SELECT p.product_id, p.name, p.units_in_stock, p.units_per_day,
+             coalesce(open.q, 0) AS open_quantity, coalesce(plan.q, 0) AS planned_quantity,
+             p.units_in_stock - coalesce(open.q, 0) AS stock_balance,
+             p.units_in_stock - coalesce(open.q, 0) + coalesce(plan.q, 0) AS balance_after_plan
+      FROM products p LEFT JOIN open ON open.product_id = p.product_id
+      LEFT JOIN plan ON plan.product_id = p.product_id)
+"""
+
+STOCK_BALANCE_SQL = _BALANCES + """
+SELECT product_id, name, units_in_stock, open_quantity, stock_balance FROM b
+"""
+
+STOCK_AFTER_PLAN_SQL = _BALANCES + """
+SELECT product_id, name, units_in_stock, open_quantity, planned_quantity, stock_balance,
+       balance_after_plan FROM b
+"""
+
+STOCK_SHORTAGES_SQL = _BALANCES + """
+SELECT product_id, name, balance_after_plan, -balance_after_plan AS shortage,
+       CASE WHEN units_in_stock = 0 THEN 'Brak w magazynie'
+            WHEN units_in_stock < units_per_day THEN 'Niski stan' ELSE 'Dostępny' END AS stock_status
+FROM b WHERE balance_after_plan < 0 ORDER BY shortage DESC, product_id
+"""
+
+PRODUCT_COSTS_SQL = """
+WITH m AS (SELECT product_id, sum(quantity * unit_price) AS materials FROM products_details GROUP BY product_id)
+SELECT p.product_id, p.name, p.production_cost, coalesce(m.materials, 0) AS materials_cost,
+       p.production_cost + coalesce(m.materials, 0) AS total_unit_cost, p.unit_price,
+       p.unit_price - (p.production_cost + coalesce(m.materials, 0)) AS unit_margin
+FROM products p LEFT JOIN m ON m.product_id = p.product_id
+"""
+
+PRODUCT_GROUP_CASE = """CASE WHEN lower(name) LIKE '%krzes%' THEN 'Krzesła'
+            WHEN lower(name) LIKE '%biurko%' OR lower(name) LIKE '%desk%' THEN 'Biurka'
+            WHEN lower(name) LIKE '%fotel%' THEN 'Fotele'
+            WHEN lower(name) LIKE '%stojak%' THEN 'Stojaki'
+            WHEN lower(name) LIKE '%tablic%' THEN 'Tablice' ELSE 'Inne' END"""
+
+PRODUCT_GROUPS_SQL = f"""
+SELECT product_id, name, {PRODUCT_GROUP_CASE} AS product_group FROM products
+"""
+
+PRODUCT_AVAILABILITY_SQL = """
+SELECT r.request_id, r.product_id, r.quantity AS required_quantity,
+       CASE WHEN p.units_in_stock >= r.quantity THEN 'Dostępny'
+            WHEN p.units_in_stock > 0 THEN 'Częściowo dostępny' ELSE 'Niedostępny' END AS availability
+FROM (SELECT DISTINCT * FROM requests WHERE kind = 'add_order_line') r
+LEFT JOIN products p ON p.product_id = r.product_id
+"""
+
+LINE_PRICE_DRIFT_SQL = """
+SELECT l.order_detail_id, l.order_id, l.product_id, l.unit_price AS line_unit_price,
+       p.unit_price AS current_unit_price, l.unit_price - p.unit_price AS price_difference,
+       l.quantity * (l.unit_price - p.unit_price) AS value_difference
+FROM (SELECT DISTINCT * FROM order_details) l JOIN products p ON p.product_id = l.product_id
+WHERE l.unit_price <> p.unit_price
+"""

@@ -400,7 +400,7 @@ FROM l JOIN o ON o.order_id = l.order_id JOIN products p ON p.product_id = l.pro
 
 # Net shares in whole cents: with price p, line total l and line sum s > 0 (all in cents),
 # the share rounded half away from zero is sign(p·l) · ((2|p·l| + s) // 2s).
-ORDER_LINE_REVENUE_SQL = """
+REVENUE_LINES_SQL = """
 WITH l AS (SELECT DISTINCT * FROM order_details), o AS (SELECT DISTINCT * FROM customer_orders),
 x AS (SELECT l.order_detail_id, l.order_id, l.product_id, p.name AS product_name, l.quantity,
              l.unit_price, CAST(l.quantity * l.unit_price AS DECIMAL(18,2)) AS line_total,
@@ -409,14 +409,19 @@ x AS (SELECT l.order_detail_id, l.order_id, l.product_id, p.name AS product_name
 y AS (SELECT x.*, sum(line_total) OVER (PARTITION BY order_id) AS s FROM x),
 z AS (SELECT y.*, CAST(price * 100 AS HUGEINT) * CAST(line_total * 100 AS HUGEINT) AS n,
              CAST(s * 100 AS HUGEINT) AS w FROM y)
-SELECT order_detail_id, order_id, product_id, product_name, quantity, unit_price, line_total,
+SELECT z.*,
        CASE WHEN s > 0
             THEN CAST(CAST(sign(n) * ((2 * abs(n) + w) // (2 * w)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2))
-            ELSE CAST(0 AS DECIMAL(18,2)) END AS net_line_total,
-       status
+            ELSE CAST(0 AS DECIMAL(18,2)) END AS net_line_total
 FROM z
 """
 
+ORDER_LINE_REVENUE_SQL = f"""
+SELECT order_detail_id, order_id, product_id, product_name, quantity, unit_price, line_total,
+       net_line_total, status
+FROM ({REVENUE_LINES_SQL})
+"""
+
 ORDER_BALANCES_SQL = f"""
 WITH o AS (SELECT DISTINCT * FROM customer_orders),
 paid AS (SELECT order_id, sum(price) AS paid_amount FROM (SELECT DISTINCT * FROM payments)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from joinery.functions.calendar import PERIOD_COLUMNS, period_parts
 from joinery.functions.frames import conform
 from joinery.functions.text import product_group
-from joinery.operators.inventory import product_cost_rows
-from joinery.operators.orders import revenue_lines
+from joinery.operators.inventory import PRODUCT_GROUP_CASE, product_cost_rows
+from joinery.operators.orders import REVENUE_LINES_SQL, revenue_lines
 from joinery.sources.tables import Tables
 
 SALES_COLUMNS = (
@@ -96,3 +96,55 @@ REPORTS = {
     "planned_production_by_period": planned_production_by_period,
 }
 __all__ = ["PERIOD_COLUMNS", "REPORTS"]
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------------------------
+
+_GROUP = PRODUCT_GROUP_CASE
+_REVENUE_LINES = REVENUE_LINES_SQL
+
+SALES_BY_PERIOD_SQL = f"""
+WITH r AS ({_REVENUE_LINES}),
+g AS (SELECT product_id, {_GROUP} AS product_group FROM products)
+SELECT g.product_group, year(order_date) AS year, weekofyear(order_date) AS iso_week,
+       quarter(order_date) AS quarter, month(order_date) AS month,
+       count(DISTINCT order_id) AS orders_count, sum(quantity) AS total_quantity,
+       sum(line_total) AS gross_revenue, sum(net_line_total) AS net_revenue
+FROM r JOIN g ON g.product_id = r.product_id
+GROUP BY ALL
+"""
+
+_UNIT_COST = f"""
+SELECT p.product_id, {_GROUP.replace('name', 'p.name')} AS product_group,
+       p.production_cost + coalesce(m.materials, 0) AS total_unit_cost
+FROM products p LEFT JOIN (SELECT product_id, sum(quantity * unit_price) AS materials
+                           FROM products_details GROUP BY product_id) m
+ON m.product_id = p.product_id
+"""
+
+PRODUCTION_COST_BY_PERIOD_SQL = f"""
+WITH c AS ({_UNIT_COST})
+SELECT c.product_group, year(r.production_start) AS year, weekofyear(r.production_start) AS iso_week,
+       quarter(r.production_start) AS quarter, month(r.production_start) AS month,
+       sum(d.quantity) AS produced_quantity, sum(d.quantity * c.total_unit_cost) AS production_cost_value
+FROM production_details d JOIN production r ON r.production_id = d.production_id
+JOIN c ON c.product_id = r.product_id
+GROUP BY ALL
+"""
+
+PLANNED_PRODUCTION_BY_PERIOD_SQL = f"""
+SELECT {_GROUP.replace('name', 'p.name')} AS product_group, year(o.order_date) AS year,
+       weekofyear(o.order_date) AS iso_week, quarter(o.order_date) AS quarter,
+       month(o.order_date) AS month, sum(o.quantity) AS planned_quantity
+FROM production_orders o JOIN products p ON p.product_id = o.product_id
+GROUP BY ALL
+"""
+
+GROSS_MARGIN_BY_PERIOD_SQL = f"""
+WITH r AS ({_REVENUE_LINES}), c AS ({_UNIT_COST})
+SELECT c.product_group, year(order_date) AS year, month(order_date) AS month,
+       sum(net_line_total) AS net_revenue, sum(quantity * c.total_unit_cost) AS cost_of_goods,
+       sum(net_line_total) - sum(quantity * c.total_unit_cost) AS gross_margin
+FROM r JOIN c ON c.product_id = r.product_id
+GROUP BY ALL
+"""

@@ -160,3 +160,74 @@ def material_requirements(t: Tables) -> DataFrame:
                 F.sum(F.col("need") * F.col("quantity") * F.col("unit_price"))
                 .alias("material_value")))
     return conform(out, MATERIAL_COLUMNS)
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------------------------
+
+PRODUCTION_SCHEDULE_SQL = """
+SELECT o.production_order_id, o.order_date AS production_created_date, o.product_id,
+       p.name AS product_name, o.quantity AS quantity_to_produce, o.status AS production_status,
+       d.quantity AS quantity_completed
+FROM production_orders o JOIN products p ON p.product_id = o.product_id
+LEFT JOIN production_details d ON d.production_order_id = o.production_order_id
+WHERE o.status IN ('Planowane', 'W produkcji')
+ORDER BY production_created_date, o.production_order_id
+"""
+
+PRODUCTION_ESTIMATES_SQL = """
+WITH x AS (SELECT o.production_order_id, o.order_date, o.product_id, p.name AS product_name,
+                  o.quantity, p.units_per_day, o.status,
+                  CASE WHEN p.units_per_day <> 0
+                       THEN CAST(ceil(CAST(o.quantity AS DECIMAL(38,6)) / p.units_per_day) AS BIGINT) END AS estimated_days
+           FROM production_orders o JOIN products p ON p.product_id = o.product_id)
+SELECT production_order_id, order_date, product_id, product_name, quantity, units_per_day,
+       estimated_days, order_date + estimated_days * INTERVAL 1 DAY AS estimated_finish_date, status
+FROM x
+"""
+
+PRODUCTION_PROGRESS_SQL = """
+WITH d AS (SELECT production_order_id, sum(quantity) AS q FROM production_details GROUP BY 1)
+SELECT o.production_order_id, o.product_id, p.name AS product_name, o.quantity AS planned_quantity,
+       coalesce(d.q, 0) AS produced_quantity, o.quantity - coalesce(d.q, 0) AS remaining_quantity,
+       o.status
+FROM production_orders o JOIN products p ON p.product_id = o.product_id
+LEFT JOIN d ON d.production_order_id = o.production_order_id
+"""
+
+PRODUCTION_DAYS_SQL = """
+SELECT o.production_order_id, o.product_id, o.quantity,
+       CAST(CASE WHEN p.product_id IS NULL THEN NULL WHEN p.units_per_day <= 0 THEN 0
+                 ELSE ceil(CAST(o.quantity AS DECIMAL(38,6)) / p.units_per_day) END AS INTEGER) AS production_days
+FROM production_orders o LEFT JOIN products p ON p.product_id = o.product_id
+"""
+
+PRODUCTION_LEAD_TIMES_SQL = """
+WITH s AS (SELECT d.production_order_id, count(DISTINCT d.production_id) AS runs_count,
+                  min(r.production_start) AS first_start, max(r.production_finish) AS last_finish
+           FROM production_details d JOIN production r ON r.production_id = d.production_id
+           GROUP BY 1)
+SELECT o.production_order_id, o.product_id, o.status, s.runs_count, s.first_start, s.last_finish,
+       datediff('day', CAST(o.order_date AS DATE), s.first_start) AS days_to_start,
+       datediff('day', CAST(o.order_date AS DATE), s.last_finish) AS days_to_finish
+FROM production_orders o JOIN s ON s.production_order_id = o.production_order_id
+"""
+
+PRODUCTION_RUN_MISMATCHES_SQL = """
+WITH d AS (SELECT production_id, sum(quantity) AS q FROM production_details GROUP BY 1)
+SELECT r.production_id, r.quantity AS run_quantity, coalesce(d.q, 0) AS details_quantity,
+       r.quantity <> coalesce(d.q, 0) AS quantity_mismatch,
+       r.production_finish < r.production_start AS dates_reversed
+FROM production r LEFT JOIN d ON d.production_id = r.production_id
+WHERE r.quantity <> coalesce(d.q, 0) OR r.production_finish < r.production_start
+"""
+
+MATERIAL_REQUIREMENTS_SQL = """
+WITH d AS (SELECT production_order_id, sum(quantity) AS q FROM production_details GROUP BY 1),
+need AS (SELECT o.product_id, greatest(o.quantity - coalesce(d.q, 0), 0) AS need
+         FROM production_orders o LEFT JOIN d ON d.production_order_id = o.production_order_id
+         WHERE o.status IN ('Planowane', 'W produkcji'))
+SELECT b.component_id, sum(need.need * b.quantity) AS required_quantity,
+       sum(need.need * b.quantity * b.unit_price) AS material_value
+FROM need JOIN products_details b ON b.product_id = need.product_id
+GROUP BY b.component_id
+"""

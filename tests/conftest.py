@@ -68,10 +68,12 @@ def duck_rows(con, sql: str) -> list[tuple]:
     return [tuple(norm(v) for v in r) for r in con.execute(sql).fetchall()]
 
 
-def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool = False):
+def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool = False,
+                     order_columns: tuple[int, ...] | None = None):
+    """Same rows as a multiset; when ordered, also the same sequence of sort keys."""
     if ordered:
-        assert actual == expected
-        return
+        pick = (lambda r: tuple(r[i] for i in order_columns)) if order_columns else (lambda r: r)
+        assert [pick(r) for r in actual] == [pick(r) for r in expected]
     a, e = Counter(actual), Counter(expected)
     missing, extra = e - a, a - e
     assert not missing and not extra, (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from joinery.operators import customers, orders
+from joinery.operators import customers, inventory, orders, periods, production
 from tests.conftest import assert_same_rows, duck_rows, rows_of
 
 CASES = {
@@ -27,11 +27,42 @@ CASES = {
                                  orders.TOP_CUSTOMERS_BY_REVENUE_SQL),
     "cash_receipts_by_period": (orders.cash_receipts_by_period, orders.CASH_RECEIPTS_BY_PERIOD_SQL),
     "paid_status_mismatches": (orders.paid_status_mismatches, orders.PAID_STATUS_MISMATCHES_SQL),
+    "available_products": (inventory.available_products, inventory.AVAILABLE_PRODUCTS_SQL),
+    "inventory_status": (inventory.inventory_status, inventory.INVENTORY_STATUS_SQL),
+    "stock_balance": (inventory.stock_balance, inventory.STOCK_BALANCE_SQL),
+    "stock_after_plan": (inventory.stock_after_plan, inventory.STOCK_AFTER_PLAN_SQL),
+    "stock_shortages": (inventory.stock_shortages, inventory.STOCK_SHORTAGES_SQL),
+    "product_costs": (inventory.product_costs, inventory.PRODUCT_COSTS_SQL),
+    "product_groups": (inventory.product_groups, inventory.PRODUCT_GROUPS_SQL),
+    "product_availability": (inventory.product_availability, inventory.PRODUCT_AVAILABILITY_SQL),
+    "line_price_drift": (inventory.line_price_drift, inventory.LINE_PRICE_DRIFT_SQL),
+    "production_schedule": (production.production_schedule, production.PRODUCTION_SCHEDULE_SQL),
+    "production_estimates": (production.production_estimates,
+                             production.PRODUCTION_ESTIMATES_SQL),
+    "production_progress": (production.production_progress, production.PRODUCTION_PROGRESS_SQL),
+    "production_days": (production.production_days, production.PRODUCTION_DAYS_SQL),
+    "production_lead_times": (production.production_lead_times,
+                              production.PRODUCTION_LEAD_TIMES_SQL),
+    "production_run_mismatches": (production.production_run_mismatches,
+                                  production.PRODUCTION_RUN_MISMATCHES_SQL),
+    "material_requirements": (production.material_requirements,
+                              production.MATERIAL_REQUIREMENTS_SQL),
+    "sales_by_period": (periods.sales_by_period, periods.SALES_BY_PERIOD_SQL),
+    "production_cost_by_period": (periods.production_cost_by_period,
+                                  periods.PRODUCTION_COST_BY_PERIOD_SQL),
+    "planned_production_by_period": (periods.planned_production_by_period,
+                                     periods.PLANNED_PRODUCTION_BY_PERIOD_SQL),
+    "gross_margin_by_period": (periods.gross_margin_by_period, periods.GROSS_MARGIN_BY_PERIOD_SQL),
 }
 
 
+# Reports whose sort keys do not identify a row: only the key sequence is compared in order.
+SORT_KEYS = {"production_schedule": (0, 1)}
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_report_matches_sql(name, tables, duck):
     fn, sql = CASES[name]
     ordered = "ORDER BY" in sql.split("FROM")[-1]
-    assert_same_rows(rows_of(fn(tables)), duck_rows(duck, sql), ordered=ordered)
+    assert_same_rows(rows_of(fn(tables)), duck_rows(duck, sql), ordered=ordered,
+                     order_columns=SORT_KEYS.get(name))
