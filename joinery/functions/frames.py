@@ -13,8 +13,18 @@ def conform(df: DataFrame, ddl: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
 
 
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.limit(0)
+def cut(df: DataFrame) -> DataFrame:
+    """Materialise df as a table in the shared work folder and continue from that table.
+
+    Used where one computed frame feeds several outputs (a report, new tables, rejections):
+    it is computed once, and a lost executor re-reads the written files instead of replaying
+    the plan.
+    """
+    from joinery.session import new_output_dir
+
+    path = new_output_dir(df.sparkSession, "intermediate")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def running_total(df: DataFrame, key: str, order: str, value: Column | str, out: str,

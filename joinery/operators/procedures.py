@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joinery import labels, schema
-from joinery.functions.frames import conform, running_total
+from joinery.functions.frames import conform, cut, running_total
 from joinery.functions.money import round_cents
 from joinery.operators.orders import priced_orders
 from joinery.operators.production import production_days_for
@@ -103,6 +103,10 @@ CREATE_COLUMNS = (
 
 
 def _create_rows(t: Tables, rules: str) -> DataFrame:
+    return t.memo(("create_rows", rules), lambda: cut(_validate_creations(t, rules)))
+
+
+def _validate_creations(t: Tables, rules: str) -> DataFrame:
     req = calls(t, "create_order")
     customers = _flag(t["customers"], "customer_id", "_cust")
     r = req.join(customers, "customer_id", "left")
@@ -170,7 +174,8 @@ def _join_orders(req: DataFrame, t: Tables, rules: str, prefix: str = "_o_") ->
 
 
 def _orders_after_creation(t: Tables, rules: str) -> DataFrame:
-    return create_orders(t, rules).tables["customer_orders"]
+    return t.memo(("orders_after_creation", rules),
+                  lambda: create_orders(t, rules).tables["customer_orders"])
 
 
 LINE_COLUMNS = (
@@ -181,6 +186,10 @@ LINE_COLUMNS = (
 
 def _line_rows(t: Tables, rules: str) -> DataFrame:
     """Order-line calls with their validation outcome (shared by both rule sets)."""
+    return t.memo(("line_rows", rules), lambda: cut(_validate_lines(t, rules)))
+
+
+def _validate_lines(t: Tables, rules: str) -> DataFrame:
     products = t["products"].select("product_id", F.lit(True).alias("_prod"),
                                     F.col("unit_price").alias("_product_price"), "units_in_stock")
     r = _join_orders(calls(t, "add_order_line"), t, rules).join(products, "product_id", "left")
@@ -238,7 +247,7 @@ def add_order_lines(t: Tables) -> Outcome:
     """Order lines under backorder rules: product price, stock taken in call order, shortfall
     production orders, and the touched orders repriced (discount read as a percent)."""
     rows = _line_rows(t, BACKORDER)
-    accepted = allocate_stock(rows.filter(F.col("accepted")))
+    accepted = cut(allocate_stock(rows.filter(F.col("accepted"))))
     alloc = accepted.select("request_id", "stock_before", "allocated", "shortfall")
     report = (rows.join(alloc, "request_id", "left")
               .withColumn("error_code", F.when(F.col("reason") == "unknown_product", F.lit(50001)))
@@ -324,7 +333,7 @@ def update_order_statuses(t: Tables) -> Outcome:
     reason = first_reason(
         (F.col("order_id").isNull() | F.col("status").isNull(), "missing_parameter"),
         (~_order_known(r), "unknown_order"))
-    r = r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    r = cut(r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()))
     accepted = r.filter(F.col("accepted"))
     touched = accepted.select("order_id").distinct()
     seeds = (known_orders(t, BACKORDER).join(touched, "order_id", "left_semi")
@@ -336,7 +345,7 @@ def update_order_statuses(t: Tables) -> Outcome:
     changes = (events.withColumn("old_status", F.lag("status").over(order))
                .filter(~F.col("_seed"))
                .select("request_id", "old_status", F.col("status").alias("new_status")))
-    report = r.join(changes, "request_id", "left")
+    report = cut(r.join(changes, "request_id", "left"))
     last = accepted.groupBy("order_id").agg(F.max_by("status", "request_id").alias("status"))
     orders = _update(_orders_after_creation(t, BACKORDER), "order_id", last)
     return Outcome(report=conform(report, STATUS_COLUMNS),
@@ -364,7 +373,7 @@ def _payment_rows(t: Tables, rules: str) -> DataFrame:
     r = _claims(r, "payment_id", t["payments"], F.col("reason").isNull())
     r = r.withColumn("reason", F.coalesce(F.col("reason"),
                                           F.when(F.col("_dup"), F.lit("duplicate_key"))))
-    return r.withColumn("accepted", F.col("reason").isNull())
+    return cut(r.withColumn("accepted", F.col("reason").isNull()))
 
 
 def register_payments(t: Tables) -> Outcome:
@@ -414,9 +423,9 @@ def register_payments_strict(t: Tables) -> Outcome:
         "request_id", settled.alias("settled_total"),
         F.when(settled >= F.col("_o_price"), F.lit(labels.ORDER_PAID))
         .otherwise(F.col("_o_status")).alias("order_status_after"))
-    report = r.join(accepted, "request_id", "left").withColumn(
+    report = cut(r.join(accepted, "request_id", "left").withColumn(
         "payment_date", F.when(F.col("accepted"),
-                               F.coalesce(F.col("event_date"), F.col("issued_at"))))
+                               F.coalesce(F.col("event_date"), F.col("issued_at")))))
     ok = report.filter(F.col("accepted"))
     new = ok.select("payment_id", "order_id", F.col("amount").alias("price"), "payment_date",
                     F.lit(labels.PAYMENT_SETTLED).alias("status"))
@@ -451,7 +460,7 @@ def _production_rows(t: Tables, rules: str) -> DataFrame:
     r = _claims(r, "production_order_id", t["production_orders"], F.col("reason").isNull())
     r = r.withColumn("reason", F.coalesce(F.col("reason"),
                                           F.when(F.col("_dup"), F.lit("duplicate_key"))))
-    return r.withColumn("accepted", F.col("reason").isNull())
+    return cut(r.withColumn("accepted", F.col("reason").isNull()))
 
 
 def _new_production_orders(rows: DataFrame) -> DataFrame:
@@ -512,12 +521,12 @@ def close_production_orders(t: Tables) -> Outcome:
     r = r.withColumn("reason", first_reason(
         (F.col("production_order_id").isNull() | F.col("_po").isNull(), "unknown_production_order"),
         (F.col("quantity").isNull() | (F.col("quantity") < 0), "bad_quantity")))
-    r = r.withColumn("accepted", F.col("reason").isNull())
+    r = cut(r.withColumn("accepted", F.col("reason").isNull()))
     credited = running_total(r.filter(F.col("accepted")), "product_id", "request_id", "quantity",
                              "_credit", inclusive=True)
     credited = credited.select("request_id",
                                (F.col("units_in_stock") + F.col("_credit")).alias("stock_after"))
-    report = r.join(credited, "request_id", "left")
+    report = cut(r.join(credited, "request_id", "left"))
     ok = report.filter(F.col("accepted"))
     added = ok.groupBy("product_id").agg(F.sum("quantity").alias("_added"))
     products = (t["products"].join(added, "product_id", "left")
@@ -607,6 +616,7 @@ def decrease_stock(t: Tables) -> Outcome:
     r = r.withColumn("reason", first_reason(
         (F.col("product_id").isNull() | F.col("_prod").isNull(), "unknown_product"),
         (F.col("quantity").isNull() | (F.col("quantity") < 0), "bad_quantity")))
+    r = cut(r)
     valid = running_total(r.filter(F.col("reason").isNull()), "product_id", "request_id",
                           "quantity", "_upto", inclusive=True)
     fits = F.col("_s0") - F.col("_upto") >= 0
@@ -629,9 +639,10 @@ def decrease_stock(t: Tables) -> Outcome:
     report = r.join(outcome, "request_id", "left")
     report = report.withColumn("reason", F.coalesce(
         F.col("reason"), F.when(~F.col("_ok"), F.lit("insufficient_stock"))))
-    report = (report.withColumn("accepted", F.col("reason").isNull())
-              .withColumn("error_code", F.when(F.col("reason") == "unknown_product", F.lit(50003))
-                          .when(F.col("reason") == "insufficient_stock", F.lit(50004))))
+    report = cut(report.withColumn("accepted", F.col("reason").isNull())
+                 .withColumn("error_code",
+                             F.when(F.col("reason") == "unknown_product", F.lit(50003))
+                             .when(F.col("reason") == "insufficient_stock", F.lit(50004))))
     taken = (report.filter(F.col("accepted")).groupBy("product_id")
              .agg(F.sum("quantity").alias("_taken")))
     products = (t["products"].join(taken, "product_id", "left")

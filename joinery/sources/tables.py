@@ -32,6 +32,7 @@ class Tables(Mapping):
         self.spark = spark
         self.path = path
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._memo: dict = {}
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Tables":
@@ -50,6 +51,12 @@ class Tables(Mapping):
     def __len__(self) -> int:
         return len(schema.TABLES)
 
+    def memo(self, key, compute):
+        """A frame derived from these tables, built once per Tables (new versions start afresh)."""
+        if key not in self._memo:
+            self._memo[key] = compute()
+        return self._memo[key]
+
     def replace(self, **frames: DataFrame) -> "Tables":
         """A copy with some tables swapped for new versions."""
         merged = Tables(self.spark, self._frames, self.path)
@@ -65,7 +72,8 @@ class Tables(Mapping):
         return self["payments"].dropDuplicates(["payment_id"])
 
     def requests_once(self) -> DataFrame:
-        return self["requests"].dropDuplicates(["request_id"])
+        return self.memo("requests_once",
+                         lambda: self["requests"].dropDuplicates(["request_id"]))
 
     def lines_once(self, partition_by: str | None = None) -> DataFrame:
         """Distinct order lines; ``partition_by`` co-locates them for a later join or window."""
