@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+
+from joinery.schema import columns
 
 
 def conform(df: DataFrame, ddl: str) -> DataFrame:
     """Select the columns of ``ddl`` in order, cast to their declared types."""
-    fields = StructType.fromDDL(ddl).fields
+    fields = columns(ddl).fields
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
 
 

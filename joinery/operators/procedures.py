@@ -693,3 +693,264 @@ def order_roots_before(t: Tables, cutoff) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "annotations", "dataclass", "field", "pd", "Column", "DataFrame", "F", "labels", "schema"}]
+
+
+# Reference SQL (DuckDB): each states a procedure's per-call report ------------------------------
+
+def _create_orders_sql(status: str) -> str:
+    return f"""
+WITH r AS (SELECT DISTINCT * FROM requests WHERE kind = 'create_order'),
+c AS (SELECT r.*, CASE WHEN order_id IS NULL OR customer_id IS NULL OR event_date IS NULL
+                            OR ready_date IS NULL THEN 'missing_parameter'
+                       WHEN NOT EXISTS (SELECT 1 FROM customers k WHERE k.customer_id = r.customer_id)
+                            THEN 'unknown_customer' END AS early
+      FROM r),
+f AS (SELECT order_id, min(request_id) AS first FROM c WHERE early IS NULL GROUP BY order_id),
+x AS (SELECT c.*, coalesce(early, CASE WHEN EXISTS (SELECT 1 FROM customer_orders o WHERE o.order_id = c.order_id)
+                                            OR c.request_id <> f.first THEN 'duplicate_key' END) AS reason
+      FROM c LEFT JOIN f ON f.order_id = c.order_id)
+SELECT request_id, CASE WHEN reason IS NULL THEN order_id ELSE -1 END AS returned_id,
+       reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL THEN customer_id END AS customer_id,
+       CASE WHEN reason IS NULL THEN event_date END AS order_date,
+       CASE WHEN reason IS NULL THEN ready_date END AS planed_ready_date,
+       CASE WHEN reason IS NULL THEN coalesce(discount, 0) END AS discount,
+       CASE WHEN reason IS NULL THEN {status} END AS status,
+       CASE WHEN reason IS NULL THEN CAST(0 AS DECIMAL(12,2)) END AS price
+FROM x
+"""
+
+
+CREATE_ORDERS_SQL = _create_orders_sql("coalesce(status, 'Nowe')")
+CREATE_ORDERS_STRICT_SQL = _create_orders_sql("'Nowe'")
+
+def _known(create_sql: str) -> str:
+    body = create_sql.replace("SELECT request_id, CASE WHEN reason IS NULL THEN order_id",
+                              "SELECT request_id, order_id AS _oid, CASE WHEN reason IS NULL THEN order_id")
+    return f"""
+created AS (SELECT DISTINCT c._oid AS order_id, c.request_id AS created_by, c.status, c.discount
+            FROM ({body}) c WHERE c.accepted),
+known AS (SELECT order_id, NULL::BIGINT AS created_by, price, status, discount
+          FROM (SELECT DISTINCT * FROM customer_orders)
+          UNION ALL SELECT order_id, created_by, CAST(0 AS DECIMAL(12,2)), status, discount FROM created)
+"""
+
+
+_ORDER_OK = ("k.order_id IS NOT NULL AND (k.created_by IS NULL OR k.created_by < r.request_id)")
+
+ADD_ORDER_LINES_SQL = f"""
+WITH {_known(CREATE_ORDERS_SQL)},
+r AS (SELECT DISTINCT * FROM requests WHERE kind = 'add_order_line'),
+c AS (SELECT r.*, p.unit_price AS product_price, p.units_in_stock AS s0,
+             CASE WHEN r.product_id IS NULL OR p.product_id IS NULL THEN 'unknown_product'
+                  WHEN NOT ({_ORDER_OK}) THEN 'unknown_order'
+                  WHEN r.quantity IS NULL OR r.quantity < 0 THEN 'bad_quantity' END AS early
+      FROM r LEFT JOIN products p ON p.product_id = r.product_id
+      LEFT JOIN known k ON k.order_id = r.order_id),
+f AS (SELECT order_detail_id, min(request_id) AS first FROM c WHERE early IS NULL GROUP BY 1),
+x AS (SELECT c.*, coalesce(early, CASE WHEN c.order_detail_id IS NOT NULL AND (
+          EXISTS (SELECT 1 FROM order_details d WHERE d.order_detail_id = c.order_detail_id)
+          OR c.request_id <> f.first) THEN 'duplicate_key' END) AS reason
+      FROM c LEFT JOIN f ON f.order_detail_id = c.order_detail_id),
+a AS (SELECT request_id, s0, quantity,
+             coalesce(sum(quantity) OVER (PARTITION BY product_id ORDER BY request_id
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS prior
+      FROM x WHERE reason IS NULL),
+b AS (SELECT request_id, CASE WHEN s0 <= 0 THEN s0 ELSE greatest(s0 - prior, 0) END AS stock_before,
+             quantity FROM a)
+SELECT x.request_id, x.reason IS NULL AS accepted, x.reason,
+       CASE WHEN x.reason = 'unknown_product' THEN 50001 END AS error_code,
+       CASE WHEN x.reason IS NULL THEN x.product_price END AS unit_price,
+       b.stock_before,
+       CASE WHEN b.request_id IS NOT NULL THEN least(b.quantity, greatest(b.stock_before, 0)) END AS allocated,
+       CASE WHEN b.request_id IS NOT NULL THEN greatest(b.quantity - b.stock_before, 0) END AS shortfall
+FROM x LEFT JOIN b ON b.request_id = x.request_id
+"""
+
+UPDATE_ORDER_STATUSES_SQL = f"""
+WITH {_known(CREATE_ORDERS_SQL)},
+r AS (SELECT DISTINCT * FROM requests WHERE kind = 'update_order_status'),
+x AS (SELECT r.request_id, r.order_id, r.status,
+             CASE WHEN r.order_id IS NULL OR r.status IS NULL THEN 'missing_parameter'
+                  WHEN NOT ({_ORDER_OK}) THEN 'unknown_order' END AS reason
+      FROM r LEFT JOIN known k ON k.order_id = r.order_id),
+ev AS (SELECT order_id, coalesce(created_by, -1) AS request_id, status, TRUE AS seed FROM known
+       WHERE order_id IN (SELECT order_id FROM x WHERE reason IS NULL)
+       UNION ALL SELECT order_id, request_id, status, FALSE FROM x WHERE reason IS NULL),
+ch AS (SELECT request_id, lag(status) OVER (PARTITION BY order_id ORDER BY request_id) AS old_status,
+              status AS new_status, seed FROM ev)
+SELECT x.request_id, x.order_id, x.reason IS NULL AS accepted, x.reason, ch.old_status, ch.new_status
+FROM x LEFT JOIN (SELECT * FROM ch WHERE NOT seed) ch ON ch.request_id = x.request_id
+"""
+
+REGISTER_PAYMENTS_SQL = f"""
+WITH {_known(CREATE_ORDERS_SQL)},
+r AS (SELECT DISTINCT * FROM requests WHERE kind = 'register_payment'),
+c AS (SELECT r.*, CASE WHEN NOT ({_ORDER_OK}) THEN 'unknown_order'
+                       WHEN r.amount IS NULL OR r.event_date IS NULL THEN 'missing_parameter'
+                       WHEN r.amount < 0 THEN 'bad_amount' END AS early
+      FROM r LEFT JOIN known k ON k.order_id = r.order_id),
+f AS (SELECT payment_id, min(request_id) AS first FROM c WHERE early IS NULL GROUP BY 1),
+x AS (SELECT c.*, coalesce(early, CASE WHEN c.payment_id IS NOT NULL AND (
+          EXISTS (SELECT 1 FROM payments p WHERE p.payment_id = c.payment_id)
+          OR c.request_id <> f.first) THEN 'duplicate_key' END) AS reason
+      FROM c LEFT JOIN f ON f.payment_id = c.payment_id)
+SELECT request_id, payment_id, order_id, reason IS NULL AS accepted, reason,
+       CASE WHEN reason = 'unknown_order' THEN 50002 END AS error_code,
+       CASE WHEN reason IS NULL THEN coalesce(status, 'Zrealizowana') END AS payment_status,
+       CASE WHEN reason IS NULL THEN 'Opłacone' END AS order_status_after
+FROM x
+"""
+
+REGISTER_PAYMENTS_STRICT_SQL = f"""
+WITH {_known(CREATE_ORDERS_STRICT_SQL)},
+r AS (SELECT DISTINCT * FROM requests WHERE kind = 'register_payment'),
+c AS (SELECT r.*, k.price AS order_price, k.status AS order_status,
+             CASE WHEN NOT ({_ORDER_OK}) THEN 'unknown_order'
+                  WHEN r.amount IS NULL THEN 'missing_parameter'
+                  WHEN r.amount < 0 THEN 'bad_amount' END AS early
+      FROM r LEFT JOIN known k ON k.order_id = r.order_id),
+f AS (SELECT payment_id, min(request_id) AS first FROM c WHERE early IS NULL GROUP BY 1),
+x AS (SELECT c.*, coalesce(early, CASE WHEN c.payment_id IS NOT NULL AND (
+          EXISTS (SELECT 1 FROM payments p WHERE p.payment_id = c.payment_id)
+          OR c.request_id <> f.first) THEN 'duplicate_key' END) AS reason
+      FROM c LEFT JOIN f ON f.payment_id = c.payment_id),
+st AS (SELECT order_id, sum(price) AS settled FROM (SELECT DISTINCT * FROM payments)
+       WHERE status = 'Zrealizowana' GROUP BY 1),
+a AS (SELECT x.request_id, coalesce(st.settled, 0) + sum(x.amount) OVER (
+             PARTITION BY x.order_id ORDER BY x.request_id ROWS UNBOUNDED PRECEDING) AS settled_total,
+             x.order_price, x.order_status
+      FROM x LEFT JOIN st ON st.order_id = x.order_id WHERE x.reason IS NULL)
+SELECT x.request_id, x.order_id, x.reason IS NULL AS accepted, x.reason,
+       CASE WHEN x.reason IS NULL THEN coalesce(x.event_date, x.issued_at) END AS payment_date,
+       a.settled_total,
+       CASE WHEN a.settled_total >= a.order_price THEN 'Opłacone' ELSE a.order_status END AS order_status_after
+FROM x LEFT JOIN a ON a.request_id = x.request_id
+"""
+
+
+def _production_sql(strict: bool) -> str:
+    first = "WHEN r.order_detail_id IS NULL THEN 'missing_parameter'" if strict else ""
+    return f"""
+WITH r AS (SELECT DISTINCT * FROM requests WHERE kind = 'create_production_order'),
+c AS (SELECT r.*, CASE {first}
+                  WHEN r.product_id IS NULL OR NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = r.product_id)
+                       THEN 'unknown_product'
+                  WHEN r.order_detail_id IS NOT NULL AND NOT EXISTS (
+                       SELECT 1 FROM order_details d WHERE d.order_detail_id = r.order_detail_id)
+                       THEN 'unknown_line'
+                  WHEN r.quantity IS NULL OR r.quantity < 0 THEN 'bad_quantity' END AS early
+      FROM r),
+f AS (SELECT production_order_id, min(request_id) AS first FROM c WHERE early IS NULL GROUP BY 1),
+x AS (SELECT c.*, coalesce(early, CASE WHEN c.production_order_id IS NOT NULL AND (
+          EXISTS (SELECT 1 FROM production_orders p WHERE p.production_order_id = c.production_order_id)
+          OR c.request_id <> f.first) THEN 'duplicate_key' END) AS reason
+      FROM c LEFT JOIN f ON f.production_order_id = c.production_order_id)
+"""
+
+
+CREATE_PRODUCTION_ORDERS_SQL = _production_sql(False) + """
+SELECT x.request_id, x.production_order_id, x.reason IS NULL AS accepted, x.reason,
+       CAST(CASE WHEN x.reason IS NOT NULL THEN NULL WHEN p.units_per_day <= 0 THEN 0
+                 ELSE ceil(CAST(x.quantity AS DECIMAL(38,6)) / p.units_per_day) END AS INTEGER) AS production_days
+FROM x LEFT JOIN products p ON p.product_id = x.product_id
+"""
+
+CREATE_PRODUCTION_ORDERS_STRICT_SQL = _production_sql(True) + """
+SELECT request_id, production_order_id, order_detail_id, reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL THEN 'W produkcji' END AS line_status_after
+FROM x
+"""
+
+CLOSE_PRODUCTION_ORDERS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM requests WHERE kind = 'close_production_order'),
+x AS (SELECT r.request_id, r.production_order_id, po.product_id, r.quantity,
+             CASE WHEN r.production_order_id IS NULL OR po.production_order_id IS NULL
+                       THEN 'unknown_production_order'
+                  WHEN r.quantity IS NULL OR r.quantity < 0 THEN 'bad_quantity' END AS reason
+      FROM r LEFT JOIN (SELECT DISTINCT production_order_id, product_id FROM production_orders) po
+           ON po.production_order_id = r.production_order_id),
+a AS (SELECT x.request_id, p.units_in_stock + sum(x.quantity) OVER (
+             PARTITION BY x.product_id ORDER BY x.request_id ROWS UNBOUNDED PRECEDING) AS stock_after
+      FROM x JOIN products p ON p.product_id = x.product_id WHERE x.reason IS NULL)
+SELECT x.request_id, x.production_order_id, x.product_id, x.reason IS NULL AS accepted, x.reason,
+       a.stock_after
+FROM x LEFT JOIN a ON a.request_id = x.request_id
+"""
+
+INCREASE_STOCK_SQL = """
+WITH r AS (SELECT DISTINCT * FROM requests WHERE kind = 'increase_stock' AND product_id IS NOT NULL),
+x AS (SELECT r.product_id, r.quantity, p.units_in_stock,
+             p.product_id IS NOT NULL AND r.quantity IS NOT NULL AND r.quantity >= 0 AS ok
+      FROM r LEFT JOIN products p ON p.product_id = r.product_id)
+SELECT product_id, any_value(units_in_stock) AS old_stock,
+       sum(CASE WHEN ok THEN quantity ELSE 0 END) AS added_quantity,
+       any_value(units_in_stock) + sum(CASE WHEN ok THEN quantity ELSE 0 END) AS new_stock,
+       sum(CASE WHEN ok THEN 0 ELSE 1 END) AS rejected_count
+FROM x GROUP BY product_id
+"""
+
+# The all-or-nothing fold is stated as a recursive walk over each product's calls in order.
+DECREASE_STOCK_SQL = """
+WITH RECURSIVE r AS (SELECT DISTINCT * FROM requests WHERE kind = 'decrease_stock'),
+x AS (SELECT r.request_id, r.product_id, r.quantity, p.units_in_stock AS s0,
+             CASE WHEN r.product_id IS NULL OR p.product_id IS NULL THEN 'unknown_product'
+                  WHEN r.quantity IS NULL OR r.quantity < 0 THEN 'bad_quantity' END AS early
+      FROM r LEFT JOIN products p ON p.product_id = r.product_id),
+v AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY request_id) AS k
+      FROM x WHERE early IS NULL),
+walk AS (SELECT product_id, k, request_id, s0 AS before,
+                CASE WHEN s0 >= quantity THEN s0 - quantity ELSE s0 END AS after
+         FROM v WHERE k = 1
+         UNION ALL
+         SELECT v.product_id, v.k, v.request_id, w.after,
+                CASE WHEN w.after >= v.quantity THEN w.after - v.quantity ELSE w.after END
+         FROM walk w JOIN v ON v.product_id = w.product_id AND v.k = w.k + 1)
+SELECT x.request_id, x.product_id, x.quantity,
+       coalesce(x.early, CASE WHEN w.before < x.quantity THEN 'insufficient_stock' END) IS NULL AS accepted,
+       coalesce(x.early, CASE WHEN w.before < x.quantity THEN 'insufficient_stock' END) AS reason,
+       CASE WHEN x.early = 'unknown_product' THEN 50003
+            WHEN x.early IS NULL AND w.before < x.quantity THEN 50004 END AS error_code,
+       w.before AS stock_before, w.after AS stock_after
+FROM x LEFT JOIN walk w ON w.request_id = x.request_id
+"""
+
+CASCADE_DELETE_SQL = """
+WITH roots AS (SELECT DISTINCT order_id FROM customer_orders WHERE order_date < TIMESTAMP '2021-04-01 00:00:00'),
+l AS (SELECT DISTINCT * FROM order_details WHERE order_id IN (SELECT order_id FROM roots)),
+x AS (SELECT r.order_id,
+             CASE WHEN EXISTS (SELECT 1 FROM payments p WHERE p.order_id = r.order_id) THEN 'held_by_payment'
+                  WHEN EXISTS (SELECT 1 FROM l JOIN production_orders po ON po.order_detail_id = l.order_detail_id
+                               WHERE l.order_id = r.order_id) THEN 'held_by_production_order' END AS reason,
+             (SELECT count(*) FROM l WHERE l.order_id = r.order_id) AS n
+      FROM roots r)
+SELECT order_id, reason IS NULL AS deleted, reason,
+       CASE WHEN reason IS NULL THEN n ELSE 0 END AS lines_deleted
+FROM x
+"""
+
+ADD_ORDER_LINES_STRICT_SQL = f"""
+WITH {_known(CREATE_ORDERS_STRICT_SQL)},
+r AS (SELECT DISTINCT * FROM requests WHERE kind = 'add_order_line'),
+c AS (SELECT r.*, CASE WHEN r.product_id IS NULL OR p.product_id IS NULL THEN 'unknown_product'
+                       WHEN NOT ({_ORDER_OK}) THEN 'unknown_order'
+                       WHEN r.quantity IS NULL OR r.quantity < 0 THEN 'bad_quantity'
+                       WHEN r.unit_price IS NULL THEN 'missing_parameter'
+                       WHEN p.units_in_stock < r.quantity THEN 'insufficient_stock' END AS early
+      FROM r LEFT JOIN products p ON p.product_id = r.product_id
+      LEFT JOIN known k ON k.order_id = r.order_id),
+f AS (SELECT order_detail_id, min(request_id) AS first FROM c WHERE early IS NULL GROUP BY 1),
+x AS (SELECT c.*, coalesce(early, CASE WHEN c.order_detail_id IS NOT NULL AND (
+          EXISTS (SELECT 1 FROM order_details d WHERE d.order_detail_id = c.order_detail_id)
+          OR c.request_id <> f.first) THEN 'duplicate_key' END) AS reason
+      FROM c LEFT JOIN f ON f.order_detail_id = c.order_detail_id),
+new AS (SELECT order_detail_id, order_id, product_id, quantity, unit_price FROM x WHERE reason IS NULL),
+l AS (SELECT order_detail_id, order_id, product_id, quantity, unit_price
+      FROM (SELECT DISTINCT * FROM order_details) UNION ALL SELECT * FROM new),
+tot AS (SELECT l.order_id, CAST(round(sum(l.quantity * l.unit_price * (1 - k.discount)), 2) AS DECIMAL(12,2)) AS price
+        FROM l JOIN known k ON k.order_id = l.order_id
+        WHERE l.order_id IN (SELECT order_id FROM new) GROUP BY l.order_id)
+SELECT x.request_id, x.order_id, x.reason IS NULL AS accepted, x.reason,
+       CASE WHEN x.reason IS NULL THEN tot.price END AS order_price_after
+FROM x LEFT JOIN tot ON tot.order_id = x.order_id
+"""

@@ -100,3 +100,44 @@ def screen_requests(t: Tables) -> DataFrame:
 def request_rejections(t: Tables) -> DataFrame:
     """Requests that fail screening, with the first failing check."""
     return conform(screen_requests(t).filter(F.col("reason").isNotNull()), REJECTION_COLUMNS)
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------------------------
+
+def _missing_sql() -> str:
+    branches = []
+    for kind in schema.REQUEST_KINDS:
+        absent = " OR ".join(f"{p} IS NULL" for p in schema.required_parameters(kind))
+        branches.append(f"WHEN kind = '{kind}' THEN ({absent})")
+    return "CASE " + " ".join(branches) + " ELSE FALSE END"
+
+
+_KINDS = ", ".join(f"'{k}'" for k in schema.REQUEST_KINDS)
+
+REQUEST_REJECTIONS_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM requests),
+created AS (SELECT order_id, min(request_id) AS since FROM r
+            WHERE kind = 'create_order' AND order_id IS NOT NULL GROUP BY order_id),
+x AS (SELECT r.request_id, r.kind,
+             CASE WHEN r.kind IS NULL OR r.kind NOT IN ({_KINDS}) THEN 'unknown_kind'
+                  WHEN {_missing_sql()} THEN 'missing_parameter'
+                  WHEN r.quantity < 0 THEN 'bad_quantity'
+                  WHEN r.amount < 0 THEN 'bad_amount'
+                  WHEN r.customer_id IS NOT NULL
+                       AND NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = r.customer_id)
+                       THEN 'unknown_customer'
+                  WHEN r.product_id IS NOT NULL
+                       AND NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = r.product_id)
+                       THEN 'unknown_product'
+                  WHEN r.order_id IS NOT NULL AND r.kind <> 'create_order'
+                       AND NOT EXISTS (SELECT 1 FROM customer_orders o WHERE o.order_id = r.order_id)
+                       AND NOT EXISTS (SELECT 1 FROM created c WHERE c.order_id = r.order_id
+                                       AND c.since < r.request_id)
+                       THEN 'unknown_order'
+                  WHEN r.kind = 'close_production_order'
+                       AND NOT EXISTS (SELECT 1 FROM production_orders po
+                                       WHERE po.production_order_id = r.production_order_id)
+                       THEN 'unknown_production_order' END AS reason
+      FROM r)
+SELECT * FROM x WHERE reason IS NOT NULL
+"""

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from joinery import labels
 from joinery.functions.frames import conform
+from joinery.operators.procedures import ADD_ORDER_LINES_SQL as _ADDED
+from joinery.operators.procedures import UPDATE_ORDER_STATUSES_SQL as _STATUSES
 from joinery.operators.procedures import (
     Outcome, _new_lines, _line_rows, _update, add_order_lines, repriced_orders, settled_before,
     update_order_statuses, BACKORDER)
@@ -177,3 +179,77 @@ def mark_ready_lines(t: Tables, output: DataFrame | None = None) -> Outcome:
 __all__ = ["add_order_lines", "shortfall_production_orders", "stock_check_rejections",
            "receive_production", "reprice_orders", "order_status_changes",
            "deduct_completed_orders", "mark_paid_orders", "mark_ready_lines"]
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------------------------
+
+SHORTFALL_PRODUCTION_ORDERS_SQL = """
+SELECT r.request_id, r.order_detail_id, r.product_id, r.quantity - p.units_in_stock AS shortfall_quantity,
+       r.issued_at AS order_date, 'Planowane' AS status
+FROM (SELECT DISTINCT * FROM requests WHERE kind = 'add_order_line' AND quantity IS NOT NULL) r
+JOIN products p ON p.product_id = r.product_id
+WHERE p.units_in_stock < r.quantity
+"""
+
+STOCK_CHECK_REJECTIONS_SQL = """
+SELECT r.request_id, r.product_id, r.quantity, p.units_in_stock
+FROM (SELECT DISTINCT * FROM requests WHERE kind = 'add_order_line') r
+JOIN products p ON p.product_id = r.product_id
+WHERE r.quantity > p.units_in_stock
+"""
+
+RECEIVE_PRODUCTION_SQL = """
+WITH d AS (SELECT production_order_id, sum(quantity) AS received_quantity FROM production_details GROUP BY 1)
+SELECT d.production_order_id, o.product_id, d.received_quantity,
+       d.received_quantity >= o.quantity AS completed,
+       CASE WHEN d.received_quantity >= o.quantity THEN 'Zakończone' ELSE o.status END AS status_after
+FROM d JOIN production_orders o ON o.production_order_id = d.production_order_id
+"""
+
+REPRICE_ORDERS_SQL = f"""
+WITH a AS ({_ADDED}),
+new AS (SELECT r.order_detail_id, r.order_id, r.product_id, r.quantity, a.unit_price
+        FROM a JOIN (SELECT DISTINCT * FROM requests) r ON r.request_id = a.request_id WHERE a.accepted),
+o AS (SELECT DISTINCT * FROM customer_orders WHERE order_id IN (SELECT order_id FROM new)),
+l AS (SELECT order_detail_id, order_id, product_id, quantity, unit_price
+      FROM (SELECT DISTINCT * FROM order_details) UNION ALL SELECT * FROM new),
+s AS (SELECT order_id, sum(quantity * unit_price) AS subtotal FROM l GROUP BY 1)
+SELECT o.order_id, o.price AS old_price,
+       CAST(greatest(s.subtotal - round(s.subtotal * o.discount * 0.01, 2), 0) AS DECIMAL(12,2)) AS new_price
+FROM o JOIN s ON s.order_id = o.order_id
+"""
+
+ORDER_STATUS_CHANGES_SQL = f"""
+SELECT u.request_id, u.order_id, u.old_status, u.new_status,
+       strftime(r.issued_at, '%Y-%m-%d %H:%M:%S') AS changed_at
+FROM ({_STATUSES}) u JOIN (SELECT DISTINCT request_id, issued_at FROM requests) r ON r.request_id = u.request_id
+WHERE u.accepted AND u.old_status <> u.new_status
+"""
+
+DEDUCT_COMPLETED_ORDERS_SQL = f"""
+WITH c AS (SELECT order_id, count(*) AS times FROM ({ORDER_STATUS_CHANGES_SQL})
+           WHERE new_status = 'Zakończone' AND old_status <> 'Zakończone' GROUP BY 1),
+d AS (SELECT l.product_id, sum(l.quantity * c.times) AS deducted
+      FROM (SELECT DISTINCT * FROM order_details) l JOIN c ON c.order_id = l.order_id GROUP BY 1)
+SELECT p.product_id, d.deducted, p.units_in_stock - d.deducted AS new_stock
+FROM products p JOIN d ON d.product_id = p.product_id
+"""
+
+MARK_PAID_ORDERS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM customer_orders),
+n AS (SELECT order_id, sum(CASE WHEN coalesce(status, 'Zrealizowana') = 'Zrealizowana' THEN amount ELSE 0 END) AS new
+      FROM (SELECT DISTINCT * FROM requests WHERE kind = 'register_payment' AND amount IS NOT NULL)
+      WHERE order_id IN (SELECT order_id FROM o) GROUP BY 1),
+s AS (SELECT order_id, sum(price) AS settled FROM (SELECT DISTINCT * FROM payments)
+      WHERE status = 'Zrealizowana' GROUP BY 1)
+SELECT n.order_id, coalesce(s.settled, 0) + n.new AS settled_total,
+       CASE WHEN coalesce(s.settled, 0) + n.new >= o.price THEN 'Opłacone' ELSE o.status END AS status_after
+FROM n JOIN o ON o.order_id = n.order_id LEFT JOIN s ON s.order_id = n.order_id
+"""
+
+MARK_READY_LINES_SQL = """
+SELECT DISTINCT po.order_detail_id, 'Gotowe' AS new_status
+FROM production_details d JOIN production_orders po ON po.production_order_id = d.production_order_id
+WHERE po.status = 'Zakończone' AND po.order_detail_id IS NOT NULL
+  AND po.order_detail_id IN (SELECT order_detail_id FROM order_details)
+"""

@@ -6,7 +6,11 @@ without a zone.  Everything that checks or loads tables is driven by the metadat
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+import re
+
+from pyspark.sql.types import (BooleanType, DataType, DateType, DecimalType, DoubleType,
+                               IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampNTZType)
 
 TABLE_DDL = {
     "customers": "customer_id BIGINT, type INT, address STRING, city STRING, postal_code STRING",
@@ -120,9 +124,33 @@ OPTIONAL_PARAMETERS = {
 }
 
 
+_SIMPLE_TYPES = {
+    "bigint": LongType(), "int": IntegerType(), "string": StringType(), "date": DateType(),
+    "timestamp_ntz": TimestampNTZType(), "boolean": BooleanType(), "double": DoubleType(),
+}
+
+
+def column_type(name: str) -> DataType:
+    """One of the column types used in this package's declarations."""
+    name = name.strip().lower()
+    decimal = re.fullmatch(r"decimal\((\d+),\s*(\d+)\)", name)
+    if decimal:
+        return DecimalType(int(decimal.group(1)), int(decimal.group(2)))
+    return _SIMPLE_TYPES[name]
+
+
+def columns(declaration: str) -> StructType:
+    """A StructType from a list such as ``"order_id bigint, price decimal(12,2)"``."""
+    fields = []
+    for item in re.split(r",\s*(?![^()]*\))", declaration.strip()):
+        name, kind = item.strip().split(None, 1)
+        fields.append(StructField(name, column_type(kind)))
+    return StructType(fields)
+
+
 def struct(table: str) -> StructType:
     """The declared schema of a stored table as a StructType."""
-    return StructType.fromDDL(TABLE_DDL[table])
+    return columns(TABLE_DDL[table])
 
 
 def required_columns(table: str) -> list[str]:
