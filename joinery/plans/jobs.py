@@ -188,3 +188,35 @@ def cascade_delete(spark: SparkSession, path: str) -> DataFrame:
     t = _tables(spark, path)
     outcome = procedures.cascade_delete(t, procedures.order_roots_before(t, DELETE_BEFORE))
     return persist_outcome(spark, "cascade_delete", outcome)
+
+
+# Streams ----------------------------------------------------------------------------------------
+
+def _stream_job(fn, name: str):
+    def job(spark: SparkSession, path: str) -> DataFrame:
+        from joinery.streaming.runner import StreamFolders
+        return fn(_tables(spark, path), path, StreamFolders.fresh(spark, name))
+    job.__name__ = name
+    job.__doc__ = fn.__doc__
+    return job
+
+
+def _streams():
+    from joinery.streaming import streams
+    return streams
+
+
+stream_paid_orders = _stream_job(lambda *a: _streams().stream_paid_orders(*a),
+                                 "stream_paid_orders")
+stream_production_receipts = _stream_job(lambda *a: _streams().stream_production_receipts(*a),
+                                         "stream_production_receipts")
+stream_order_balances = _stream_job(lambda *a: _streams().stream_order_balances(*a),
+                                    "stream_order_balances")
+stream_ingest_requests = _stream_job(lambda *a: _streams().stream_ingest_requests(*a),
+                                     "stream_ingest_requests")
+stream_stock_allocation = _stream_job(lambda *a: _streams().stream_stock_allocation(*a),
+                                      "stream_stock_allocation")
+stream_status_changes = _stream_job(lambda *a: _streams().stream_status_changes(*a),
+                                    "stream_status_changes")
+stream_sales_by_period = _stream_job(lambda *a: _streams().stream_sales_by_period(*a),
+                                     "stream_sales_by_period")
