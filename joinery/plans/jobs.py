@@ -220,3 +220,22 @@ stream_status_changes = _stream_job(lambda *a: _streams().stream_status_changes(
                                     "stream_status_changes")
 stream_sales_by_period = _stream_job(lambda *a: _streams().stream_sales_by_period(*a),
                                      "stream_sales_by_period")
+
+
+# Replays ----------------------------------------------------------------------------------------
+
+def _replay_job(rules: str, name: str):
+    def job(spark: SparkSession, path: str) -> DataFrame:
+        from joinery.plans.replay import apply_requests
+        summary, state = apply_requests(_tables(spark, path), rules)
+        folder = new_output_dir(spark, name)
+        write_tables(state, f"{folder}/tables")
+        write_table(summary, f"{folder}/summary")
+        return spark.read.parquet(f"{folder}/summary")
+    job.__name__ = name
+    job.__doc__ = f"Replay the whole request log under the {rules} rules and write every table."
+    return job
+
+
+apply_requests_backorder = _replay_job(procedures.BACKORDER, "apply_requests_backorder")
+apply_requests_strict = _replay_job(procedures.STRICT, "apply_requests_strict")

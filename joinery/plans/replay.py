@@ -1,0 +1,298 @@
+"""Replaying the whole request log under one rule set, producing the next state of every table.
+
+Validation is per kind and shared with the bulk operators (a call's validity depends only on
+stored rows and on earlier order creations).  What depends on the interleaving of kinds is
+resolved by folds in request_id order over bounded per-key state:
+
+* **stock, per product**: line allocations (backorder), all-or-nothing withdrawals, receipts,
+  production closures and (strict) deductions when an order is completed;
+* **orders, per order** (strict rules only): the price set by each new line, the settled total
+  that can mark the order paid, and status changes that deduct stock.
+
+Each fold runs in ``mapInPandas`` over rows shuffled by their key and sorted by request_id; it
+keeps one running value per key, never a whole group, so memory stays flat however hot the key.
+"""
+
+from __future__ import annotations
+
+from decimal import ROUND_HALF_UP, Decimal
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from joinery import labels
+from joinery.functions.frames import conform, cut
+from joinery.operators import procedures as P
+from joinery.operators.requests import calls
+from joinery.sources.tables import Tables
+
+STOCK_EVENT_COLUMNS = (
+    "product_id bigint, request_id bigint, step int, event string, quantity bigint, start_stock bigint"
+)
+STOCK_RESULT = ("request_id bigint, step int, event string, product_id bigint, ok boolean, "
+                "stock_before bigint, stock_after bigint, allocated bigint, shortfall bigint")
+
+
+def _stock_fold(batches):
+    """Apply stock events in (request_id, step) order per product."""
+    product, stock = None, 0
+    for pdf in batches:
+        out = {k: [] for k in ("request_id", "step", "event", "product_id", "ok", "stock_before",
+                               "stock_after", "allocated", "shortfall")}
+        for row in pdf.itertuples(index=False):
+            if row.product_id != product:
+                product, stock = row.product_id, int(row.start_stock)
+            before, q, ok, allocated, shortfall = stock, int(row.quantity), True, None, None
+            if row.event == "take":
+                allocated = min(q, max(stock, 0))
+                shortfall = max(q - stock, 0)
+                stock -= allocated
+            elif row.event == "withdraw":
+                ok = stock >= q
+                if ok:
+                    stock -= q
+            elif row.event == "add":
+                stock += q
+            elif row.event == "deduct":
+                stock -= q
+            for key, value in (("request_id", row.request_id), ("step", row.step),
+                               ("event", row.event), ("product_id", row.product_id), ("ok", ok),
+                               ("stock_before", before), ("stock_after", stock),
+                               ("allocated", allocated), ("shortfall", shortfall)):
+                out[key].append(value)
+        yield pd.DataFrame(out).astype({"allocated": "Int64", "shortfall": "Int64"})
+
+
+def fold_stock(t: Tables, events: DataFrame) -> DataFrame:
+    """Run stock events (product_id, request_id, step, event, quantity) from stored stock."""
+    start = t["products"].select("product_id", F.col("units_in_stock").alias("start_stock"))
+    ordered = (events.join(start, "product_id", "inner")
+               .repartition("product_id").sortWithinPartitions("product_id", "request_id", "step"))
+    return ordered.select(*[c.split()[0] for c in STOCK_EVENT_COLUMNS.split(", ")]).mapInPandas(
+        _stock_fold, STOCK_RESULT)
+
+
+ORDER_EVENT_COLUMNS = (
+    "order_id bigint, request_id bigint, step int, event string, status string, "
+    "amount decimal(20,2), discount decimal(3,2), price decimal(12,2), product_id bigint, "
+    "quantity bigint"
+)
+ORDER_RESULT = ("order_id bigint, request_id bigint, event string, status string, "
+                "price decimal(12,2), product_id bigint, quantity bigint")
+CENT = Decimal("0.01")
+
+
+def _order_fold(batches):
+    """Strict-rule order events per order in (request_id, step) order.
+
+    Events: ``seed`` (stored or created state: status, price, discount, stored settled total in
+    amount), ``stored_line`` / ``line`` (quantity and value of a line), ``payment`` (settled
+    amount), ``status``.  Emits the final state per order (``final``) and one ``deduct`` row per
+    product each time the order changes into completed.
+    """
+    order, state = None, None
+    rows = []
+
+    def finish():
+        if state is not None:
+            rows.append((order, state["rid"], "final", state["status"], state["price"], None, None))
+
+    for pdf in batches:
+        for row in pdf.itertuples(index=False):
+            if row.order_id != order:
+                finish()
+                order = row.order_id
+                state = {"status": None, "price": Decimal(0), "discount": Decimal(0),
+                         "settled": Decimal(0), "subtotal": Decimal(0), "lines": {}, "rid": 0}
+            state["rid"] = row.request_id
+            if row.event == "seed":
+                state.update(status=row.status, price=row.price, discount=row.discount,
+                             settled=row.amount)
+            elif row.event in ("stored_line", "line"):
+                state["lines"][row.product_id] = state["lines"].get(row.product_id, 0) + row.quantity
+                state["subtotal"] += row.amount
+                if row.event == "line":
+                    value = state["subtotal"] * (1 - state["discount"])
+                    state["price"] = value.quantize(CENT, rounding=ROUND_HALF_UP)
+            elif row.event == "payment":
+                state["settled"] += row.amount
+                if state["settled"] >= state["price"]:
+                    state["status"] = labels.ORDER_PAID
+            elif row.event == "status":
+                if row.status == labels.ORDER_COMPLETED and state["status"] != labels.ORDER_COMPLETED:
+                    for product, qty in state["lines"].items():
+                        rows.append((order, row.request_id, "deduct", None, None, product, qty))
+                state["status"] = row.status
+        if len(rows) > 10000:
+            yield pd.DataFrame(rows, columns=ORDER_OUT)
+            rows = []
+    finish()
+    yield pd.DataFrame(rows, columns=ORDER_OUT)
+
+
+ORDER_OUT = ["order_id", "request_id", "event", "status", "price", "product_id", "quantity"]
+
+
+def _summary(before: Tables, after: dict[str, DataFrame]) -> DataFrame:
+    counts = [
+        before[name].agg(F.count(F.lit(1)).alias("rows_before"))
+        .select(F.lit(name).alias("table_name"), "rows_before",
+                F.lit(None).cast("long").alias("rows_after"))
+        .unionByName(df.agg(F.count(F.lit(1)).alias("rows_after"))
+                     .select(F.lit(name).alias("table_name"),
+                             F.lit(None).cast("long").alias("rows_before"), "rows_after"))
+        for name, df in after.items()
+    ]
+    merged = counts[0]
+    for frame in counts[1:]:
+        merged = merged.unionByName(frame)
+    return conform(merged.groupBy("table_name").agg(F.max("rows_before").alias("rows_before"),
+                                                     F.max("rows_after").alias("rows_after")),
+                   "table_name string, rows_before bigint, rows_after bigint")
+
+
+def _stock_events(t: Tables, rules: str, extra: DataFrame | None = None) -> DataFrame:
+    products = P._flag(t["products"], "product_id", "_prod")
+    valid_qty = F.col("quantity").isNotNull() & (F.col("quantity") >= 0)
+    decrease = (calls(t, "decrease_stock").join(products, "product_id", "inner")
+                .filter(valid_qty).select("product_id", "request_id", F.lit(0).alias("step"),
+                                          F.lit("withdraw").alias("event"), "quantity"))
+    increase = (calls(t, "increase_stock").join(products, "product_id", "inner")
+                .filter(valid_qty).select("product_id", "request_id", F.lit(0).alias("step"),
+                                          F.lit("add").alias("event"), "quantity"))
+    close = P.close_production_orders(t).report.filter(F.col("accepted"))
+    closes = (close.join(calls(t, "close_production_order").select("request_id", "quantity"),
+                         "request_id")
+              .select("product_id", "request_id", F.lit(0).alias("step"),
+                      F.lit("add").alias("event"), "quantity"))
+    events = decrease.unionByName(increase).unionByName(closes)
+    return events.unionByName(extra) if extra is not None else events
+
+
+def apply_requests(t: Tables, rules: str = P.BACKORDER) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Replay the log; returns (per-table summary, next state of the changed tables)."""
+    orders_created = P.create_orders(t, rules)
+    line_rows = P._line_rows(t, rules)
+    new_lines = P._new_lines(line_rows, rules)
+    production_rows = P._production_rows(t, rules)
+    new_production = P._new_production_orders(production_rows)
+    payment_rows = P._payment_rows(t, rules)
+    if rules == P.BACKORDER:
+        state = _replay_backorder(t, orders_created, line_rows, new_lines, new_production,
+                                  payment_rows)
+    else:
+        state = _replay_strict(t, orders_created, line_rows, new_lines, production_rows,
+                               new_production, payment_rows)
+    return _summary(t, state), state
+
+
+def _close_statuses(t: Tables, production_orders: DataFrame) -> DataFrame:
+    closed = (P.close_production_orders(t).report.filter(F.col("accepted"))
+              .select("production_order_id").distinct()
+              .withColumn("status", F.lit(labels.PRODUCTION_COMPLETED)))
+    return P._update(production_orders, "production_order_id", closed)
+
+
+def _apply_stock(t: Tables, folded: DataFrame) -> DataFrame:
+    final = (folded.groupBy("product_id")
+             .agg(F.max_by("stock_after", F.struct("request_id", "step")).alias("units_in_stock")))
+    return P._update(t["products"], "product_id", final)
+
+
+def _replay_backorder(t, orders_created, line_rows, new_lines, new_production, payment_rows):
+    accepted = line_rows.filter(F.col("accepted"))
+    takes = accepted.select("product_id", "request_id", F.lit(1).alias("step"),
+                            F.lit("take").alias("event"), "quantity")
+    folded = cut(fold_stock(t, _stock_events(t, P.BACKORDER, takes)))
+    base_key = P._max_key(t["production_orders"].select("production_order_id").unionByName(
+        new_production.select("production_order_id")), "production_order_id")
+    shortfalls = (folded.filter((F.col("event") == "take") & (F.col("shortfall") > 0))
+                  .join(accepted.select("request_id", "order_detail_id", "issued_at"),
+                        "request_id")
+                  .select((F.lit(base_key) + F.col("request_id")).alias("production_order_id"),
+                          "order_detail_id", F.col("issued_at").alias("order_date"),
+                          "product_id", F.col("shortfall").alias("quantity"),
+                          F.lit(labels.PRODUCTION_PLANNED).alias("status")))
+    production_orders = _close_statuses(
+        t, P._append(P._append(t["production_orders"], new_production), shortfalls))
+    # Order status: the last status-setting call per order wins; a payment sets paid.
+    seeds = P.known_orders(t, P.BACKORDER).select(
+        "order_id", F.coalesce(F.col("_created_by"), F.lit(-1)).alias("request_id"), "status")
+    updates = (calls(t, "update_order_status").join(
+        P.update_order_statuses(t).report.filter(F.col("accepted")).select("request_id"),
+        "request_id").select("order_id", "request_id", "status"))
+    paid = payment_rows.filter(F.col("accepted")).select(
+        "order_id", "request_id", F.lit(labels.ORDER_PAID).alias("status"))
+    last = (seeds.unionByName(updates).unionByName(paid).groupBy("order_id")
+            .agg(F.max_by("status", "request_id").alias("status")))
+    orders = orders_created.tables["customer_orders"]
+    repriced = P.repriced_orders(t.replace(customer_orders=orders), new_lines).select(
+        "order_id", F.col("new_price").alias("price"))
+    orders = P._update(P._update(orders, "order_id", last), "order_id", repriced)
+    new_payments = payment_rows.filter(F.col("accepted")).select(
+        "payment_id", "order_id", F.col("amount").alias("price"),
+        F.col("event_date").alias("payment_date"),
+        F.coalesce(F.col("status"), F.lit(labels.PAYMENT_SETTLED)).alias("status"))
+    return {
+        "customer_orders": orders,
+        "order_details": P._append(t["order_details"], new_lines),
+        "payments": P._append(t["payments"], new_payments),
+        "production_orders": production_orders,
+        "products": _apply_stock(t, folded),
+    }
+
+
+def _replay_strict(t, orders_created, line_rows, new_lines, production_rows, new_production,
+                   payment_rows):
+    known = P.known_orders(t, P.STRICT)
+    seeds = (known.join(P.settled_before(t), "order_id", "left")
+             .select("order_id", F.coalesce(F.col("_created_by"), F.lit(-1)).alias("request_id"),
+                     F.lit(0).alias("step"), F.lit("seed").alias("event"), "status",
+                     F.coalesce(F.col("_stored_settled"), F.lit(0)).cast("decimal(20,2)")
+                     .alias("amount"), "discount", "price"))
+    stored_lines = (t.lines_once().join(known.select("order_id"), "order_id", "left_semi")
+                    .select("order_id", F.lit(-1).cast("long").alias("request_id"),
+                            F.lit(1).alias("step"), F.lit("stored_line").alias("event"),
+                            (F.col("quantity") * F.col("unit_price")).cast("decimal(20,2)")
+                            .alias("amount"), "product_id", "quantity"))
+    added = (line_rows.filter(F.col("accepted"))
+             .select("order_id", "request_id", F.lit(1).alias("step"), F.lit("line").alias("event"),
+                     (F.col("quantity") * F.col("unit_price")).cast("decimal(20,2)").alias("amount"),
+                     "product_id", "quantity"))
+    payments = (payment_rows.filter(F.col("accepted"))
+                .select("order_id", "request_id", F.lit(1).alias("step"),
+                        F.lit("payment").alias("event"),
+                        F.col("amount").cast("decimal(20,2)").alias("amount")))
+    statuses = (calls(t, "update_order_status").join(
+        P.update_order_statuses(t).report.filter(F.col("accepted")).select("request_id"),
+        "request_id").select("order_id", "request_id", F.lit(1).alias("step"),
+                             F.lit("status").alias("event"), "status"))
+    events = seeds
+    for frame in (stored_lines, added, payments, statuses):
+        events = events.unionByName(frame, allowMissingColumns=True)
+    events = conform(events, ORDER_EVENT_COLUMNS)
+    touched = events.filter(F.col("event") != "seed").select("order_id").distinct()
+    events = (events.join(touched, "order_id", "left_semi")
+              .repartition("order_id").sortWithinPartitions("order_id", "request_id", "step"))
+    folded = cut(events.mapInPandas(_order_fold, ORDER_RESULT))
+    deductions = (folded.filter(F.col("event") == "deduct")
+                  .select("product_id", "request_id", F.lit(2).alias("step"),
+                          F.lit("deduct").alias("event"), "quantity"))
+    stock = cut(fold_stock(t, _stock_events(t, P.STRICT, deductions)))
+    final = folded.filter(F.col("event") == "final").select("order_id", "status", "price")
+    orders = P._update(orders_created.tables["customer_orders"], "order_id", final)
+    moved = (production_rows.filter(F.col("accepted")).select("order_detail_id").distinct()
+             .withColumn("status", F.lit(labels.LINE_IN_PRODUCTION)))
+    lines = P._update(P._append(t["order_details"], new_lines), "order_detail_id", moved)
+    new_payments = payment_rows.filter(F.col("accepted")).select(
+        "payment_id", "order_id", F.col("amount").alias("price"),
+        F.coalesce(F.col("event_date"), F.col("issued_at")).alias("payment_date"),
+        F.lit(labels.PAYMENT_SETTLED).alias("status"))
+    return {
+        "customer_orders": orders,
+        "order_details": lines,
+        "payments": P._append(t["payments"], new_payments),
+        "production_orders": _close_statuses(t, P._append(t["production_orders"], new_production)),
+        "products": _apply_stock(t, stock),
+    }
