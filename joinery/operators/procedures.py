@@ -632,7 +632,7 @@ def decrease_stock(t: Tables) -> Outcome:
     starts = (tail.filter(F.col("request_id") == F.col("_first_refusal"))
               .select("product_id",
                       (F.col("_s0") - F.col("_upto") + F.col("quantity")).alias("_start")))
-    tail = (tail.select("product_id", "request_id", "quantity").join(starts, "product_id")
+    tail = (cut(tail.select("product_id", "request_id", "quantity").join(starts, "product_id"))
             .repartition("product_id").sortWithinPartitions("product_id", "request_id"))
     folded = tail.mapInPandas(_fold_withdrawals, _FOLD_SCHEMA)
     outcome = head.unionByName(folded)

@@ -11,6 +11,8 @@ resolved by folds in request_id order over bounded per-key state:
 
 Each fold runs in ``mapInPandas`` over rows shuffled by their key and sorted by request_id; it
 keeps one running value per key, never a whole group, so memory stays flat however hot the key.
+The fold's input is written as a table first, so the shuffle by key is always planned: the
+planner may otherwise treat a union of key-partitioned inputs as already partitioned.
 """
 
 from __future__ import annotations
@@ -67,7 +69,7 @@ def _stock_fold(batches):
 def fold_stock(t: Tables, events: DataFrame) -> DataFrame:
     """Run stock events (product_id, request_id, step, event, quantity) from stored stock."""
     start = t["products"].select("product_id", F.col("units_in_stock").alias("start_stock"))
-    ordered = (events.join(start, "product_id", "inner")
+    ordered = (cut(events.join(start, "product_id", "inner"))
                .repartition("product_id").sortWithinPartitions("product_id", "request_id", "step"))
     return ordered.select(*[c.split()[0] for c in STOCK_EVENT_COLUMNS.split(", ")]).mapInPandas(
         _stock_fold, STOCK_RESULT)
@@ -273,7 +275,7 @@ def _replay_strict(t, orders_created, line_rows, new_lines, production_rows, new
         events = events.unionByName(frame, allowMissingColumns=True)
     events = conform(events, ORDER_EVENT_COLUMNS)
     touched = events.filter(F.col("event") != "seed").select("order_id").distinct()
-    events = (events.join(touched, "order_id", "left_semi")
+    events = (cut(events.join(touched, "order_id", "left_semi"))
               .repartition("order_id").sortWithinPartitions("order_id", "request_id", "step"))
     folded = cut(events.mapInPandas(_order_fold, ORDER_RESULT))
     deductions = (folded.filter(F.col("event") == "deduct")
