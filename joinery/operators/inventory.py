@@ -181,7 +181,7 @@ def line_price_drift(t: Tables) -> DataFrame:
     return conform(out, DRIFT_COLUMNS)
 
 
-# Reference SQL (DuckDB) -------------------------------------------------------------------------
+# Equivalent SQL (DuckDB) -------------------------------------------------------------------------
 
 AVAILABLE_PRODUCTS_SQL = """
 SELECT product_id, name AS product_name, unit_price, units_in_stock AS available_quantity,

@@ -352,7 +352,7 @@ def paid_status_mismatches(t: Tables) -> DataFrame:
     return conform(out, PAID_MISMATCH_COLUMNS)
 
 
-# Reference SQL (DuckDB), stating what each report returns ----------------------------------------
+# Equivalent SQL (DuckDB), stating what each report returns ----------------------------------------
 
 _CUSTOMERS_ALL = """
 SELECT c.customer_id,

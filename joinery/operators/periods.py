@@ -98,7 +98,7 @@ REPORTS = {
 __all__ = ["PERIOD_COLUMNS", "REPORTS"]
 
 
-# Reference SQL (DuckDB) -------------------------------------------------------------------------
+# Equivalent SQL (DuckDB) -------------------------------------------------------------------------
 
 _GROUP = PRODUCT_GROUP_CASE
 _REVENUE_LINES = REVENUE_LINES_SQL

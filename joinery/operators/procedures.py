@@ -695,7 +695,7 @@ __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "annotations", "dataclass", "field", "pd", "Column", "DataFrame", "F", "labels", "schema"}]
 
 
-# Reference SQL (DuckDB): each states a procedure's per-call report ------------------------------
+# Equivalent SQL (DuckDB): each states a procedure's per-call report ------------------------------
 
 def _create_orders_sql(status: str) -> str:
     return f"""

@@ -162,7 +162,7 @@ def material_requirements(t: Tables) -> DataFrame:
     return conform(out, MATERIAL_COLUMNS)
 
 
-# Reference SQL (DuckDB) -------------------------------------------------------------------------
+# Equivalent SQL (DuckDB) -------------------------------------------------------------------------
 
 PRODUCTION_SCHEDULE_SQL = """
 SELECT o.production_order_id, o.order_date AS production_created_date, o.product_id,

@@ -102,7 +102,7 @@ def request_rejections(t: Tables) -> DataFrame:
     return conform(screen_requests(t).filter(F.col("reason").isNotNull()), REJECTION_COLUMNS)
 
 
-# Reference SQL (DuckDB) -------------------------------------------------------------------------
+# Equivalent SQL (DuckDB) -------------------------------------------------------------------------
 
 def _missing_sql() -> str:
     branches = []

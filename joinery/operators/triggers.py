@@ -181,7 +181,7 @@ __all__ = ["add_order_lines", "shortfall_production_orders", "stock_check_reject
            "deduct_completed_orders", "mark_paid_orders", "mark_ready_lines"]
 
 
-# Reference SQL (DuckDB) -------------------------------------------------------------------------
+# Equivalent SQL (DuckDB) -------------------------------------------------------------------------
 
 SHORTFALL_PRODUCTION_ORDERS_SQL = """
 SELECT r.request_id, r.order_detail_id, r.product_id, r.quantity - p.units_in_stock AS shortfall_quantity,
