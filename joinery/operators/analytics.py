@@ -157,12 +157,14 @@ def weekly_units(t: Tables) -> DataFrame:
             .agg(F.sum("quantity").alias("units")))
 
 
-def weekly_demand_forecast(t: Tables, horizon: int = 4, alpha: float = 0.3,
+def weekly_demand_forecast(t: Tables, horizon: int = 4, alpha: float = 0.1,
                            as_of: dt.date | None = None, history_weeks: int = 52) -> DataFrame:
     """Units per product for each of the next ``horizon`` weeks.
 
     Exponential smoothing of weekly units: weeks without orders count as zero, which the
-    weighted sum handles without building a product × week grid.  Forecasts start at the week
+    weighted sum handles without building a product × week grid.  The result is an expected
+    value (what production and stock planning add up); demand is intermittent, so for a single
+    product the most likely week is often zero.  Forecasts start at the week
     after ``as_of`` (default: the week of the latest order); only weeks before it are used.
     """
     weekly = weekly_units(t)
