@@ -658,33 +658,89 @@ def decrease_stock(t: Tables) -> Outcome:
 DELETE_COLUMNS = "order_id bigint, deleted boolean, reason string, lines_deleted bigint"
 
 
+def cascade_plan(t: Tables, table: str,
+                 roots: DataFrame) -> tuple[dict[str, DataFrame], DataFrame, dict[str, set]]:
+    """Walk the references from ``roots`` (a frame of ``table``'s key) breadth first.
+
+    Returns, per table, the rows that would be deleted tagged with their root (``_root``) and
+    the column that reached them (``_via``); the blockers; and per table the reaching columns.
+    The blockers are
+    (``_root``, ``reason``, ``_rank``) for every child that refuses the delete,
+    nearer children ranking first.  Rows are carried with their root through the joins, so each
+    root's outcome is decided independently and no pairs are formed between roots.
+    """
+    (key,) = schema.PRIMARY_KEYS[table]
+    doomed = {table: t[table].join(roots.select(key).distinct(), key, "left_semi")
+              .withColumn("_root", F.col(key)).withColumn("_via", F.lit(key))}
+    frontier, blockers, rank, vias = [table], [], 0, {table: {key}}
+    while frontier:
+        parent = frontier.pop(0)
+        rows = doomed[parent]
+        for child, column, parent_table, parent_column in schema.FOREIGN_KEYS:
+            if parent_table != parent:
+                continue
+            parents = rows.select(F.col(parent_column).alias(column), "_root").distinct()
+            hits = t[child].join(parents, column, "inner").withColumn("_via", F.lit(column))
+            if (child, column) in schema.CASCADING:
+                doomed[child] = (doomed[child].unionByName(hits) if child in doomed else hits)
+                vias.setdefault(child, set()).add(column)
+                if child not in frontier:
+                    frontier.append(child)
+            else:
+                rank += 1
+                blockers.append(hits.select("_root").distinct().select(
+                    "_root", F.lit(f"held_by_{schema.HOLDER_NAMES[child]}").alias("reason"),
+                    F.lit(rank).alias("_rank")))
+    blocked = (blockers[0] if blockers else
+               t.spark.createDataFrame([], "_root bigint, reason string, _rank int"))
+    for frame in blockers[1:]:
+        blocked = blocked.unionByName(frame)
+    return doomed, blocked, vias
+
+
+def cascade_delete_rows(t: Tables, table: str, roots: DataFrame) -> Outcome:
+    """Delete rows of ``table`` (``roots``: a frame of its key) with their cascading children.
+
+    A root is refused when it, or any row it would cascade to, still has a child under a
+    blocking reference; the nearest blocker names the reason.  Refused roots delete nothing.
+    The report has one row per root: ``root``, ``deleted``, ``reason`` and the number of
+    distinct rows deleted per cascaded table.
+    """
+    (key,) = schema.PRIMARY_KEYS[table]
+    doomed, blocked, vias = cascade_plan(t, table, roots)
+    reasons = blocked.groupBy("_root").agg(F.min_by("reason", "_rank").alias("reason"))
+    report = roots.select(F.col(key).alias("_root")).distinct().join(reasons, "_root", "left")
+    report = report.withColumn("deleted", F.col("reason").isNull())
+    gone = report.filter(F.col("deleted")).select("_root")
+    tables = {}
+    for name, rows in doomed.items():
+        rows = rows.join(gone, "_root", "left_semi")
+        counts = (rows.drop("_via").dropDuplicates().groupBy("_root")
+                  .agg(F.count(F.lit(1)).alias(f"{name}_deleted")))
+        report = report.join(counts, "_root", "left").fillna(0, subset=[f"{name}_deleted"])
+        remaining = t[name]
+        for via in sorted(vias[name]):
+            remaining = remaining.join(
+                rows.filter(F.col("_via") == via).select(via).distinct(), via, "left_anti")
+        tables[name] = remaining
+    return Outcome(report=report.withColumnRenamed("_root", "root"), tables=tables,
+                   rejected=report.filter(~F.col("deleted")).select(
+                       F.col("_root").alias("root"), "reason"))
+
+
 def cascade_delete(t: Tables, roots: DataFrame) -> Outcome:
     """Delete orders (``roots``: a frame of order_id) with their lines.
 
     A root is refused when a payment refers to it, or else when a production order refers to
     one of its lines; refused roots delete nothing.
     """
-    roots = roots.select("order_id").distinct()
-    paid = _flag(t["payments"].join(roots, "order_id", "left_semi"), "order_id", "_pay")
-    lines = t.lines_once("order_id").join(roots, "order_id", "left_semi")
-    held_lines = (t["production_orders"].filter(F.col("order_detail_id").isNotNull())
-                  .select("order_detail_id").distinct())
-    in_production = _flag(lines.join(held_lines, "order_detail_id", "left_semi"), "order_id",
-                          "_po")
-    counts = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("_lines"))
-    r = (roots.join(paid, "order_id", "left").join(in_production, "order_id", "left")
-         .join(counts, "order_id", "left"))
-    r = r.withColumn("reason", first_reason((F.col("_pay").isNotNull(), "held_by_payment"),
-                                            (F.col("_po").isNotNull(), "held_by_production_order")))
-    r = r.withColumn("deleted", F.col("reason").isNull()).withColumn(
-        "lines_deleted", F.when(F.col("deleted"), F.coalesce(F.col("_lines"), F.lit(0)))
-        .otherwise(F.lit(0)))
-    gone = r.filter(F.col("deleted")).select("order_id")
-    return Outcome(
-        report=conform(r, DELETE_COLUMNS),
-        tables={"customer_orders": t["customer_orders"].join(gone, "order_id", "left_anti"),
-                "order_details": t["order_details"].join(gone, "order_id", "left_anti")},
-        rejected=r.filter(~F.col("deleted")).select("order_id", "reason"))
+    outcome = cascade_delete_rows(t, "customer_orders", roots)
+    report = outcome.report.select(
+        F.col("root").alias("order_id"), "deleted", "reason",
+        F.when(F.col("deleted"), F.col("order_details_deleted")).otherwise(F.lit(0))
+        .alias("lines_deleted"))
+    return Outcome(report=conform(report, DELETE_COLUMNS), tables=outcome.tables,
+                   rejected=outcome.rejected.withColumnRenamed("root", "order_id"))
 
 
 def order_roots_before(t: Tables, cutoff) -> DataFrame:

@@ -97,6 +97,23 @@ FOREIGN_KEYS = (
     ("production_details", "production_order_id", "production_orders", "production_order_id"),
 )
 
+# References whose child rows are deleted with their parent; every other reference blocks the
+# delete of a parent that still has children.
+CASCADING = {
+    ("order_details", "order_id"),
+    ("order_details", "product_id"),
+    ("products_details", "product_id"),
+}
+
+# How a blocking child is named when it refuses a delete.
+HOLDER_NAMES = {
+    "customer_orders": "order", "individual_customers": "person_record",
+    "company_customers": "company_record", "payments": "payment",
+    "production_orders": "production_order", "production": "production_run",
+    "production_details": "production_output", "order_details": "order_line",
+    "products_details": "bill_of_materials",
+}
+
 # Kinds of calls in the request log and the parameters each one uses.
 REQUEST_PARAMETERS = {
     "create_order": ("order_id", "customer_id", "event_date", "ready_date", "discount", "status"),

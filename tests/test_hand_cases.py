@@ -176,3 +176,26 @@ def test_completion_deducts_every_time(spark):
                                request(3, "update_order_status", T0, order_id=1, status="Zakończone")])
     rows = triggers.deduct_completed_orders(t).report.collect()
     assert [(r.product_id, r.deducted, r.new_stock) for r in rows] == [(1, 24, -14)]
+
+
+def test_cascade_delete_of_products_follows_reference_rules(spark):
+    from joinery.operators.procedures import cascade_delete_rows
+    t = build_tables(
+        spark, products=[_product(1), _product(2), _product(3)],
+        customer_orders=[_order(1)],
+        order_details=[_line(1, 1, 1, 2), _line(2, 1, 2, 1), _line(2, 1, 3, 5)],  # id 2 reused
+        products_details=[{"product_id": 1, "component_id": 9, "quantity": 2,
+                           "unit_price": D("1.00")}],
+        production_orders=[{"production_order_id": 5, "order_detail_id": None, "order_date": T0,
+                            "product_id": 3, "quantity": 1, "status": "Planowane"}])
+    roots = spark.createDataFrame([(1,), (2,), (3,)], "product_id bigint")
+    outcome = cascade_delete_rows(t, "products", roots)
+    report = {r.root: (r.deleted, r.reason, r.order_details_deleted)
+              for r in outcome.report.collect()}
+    assert report == {1: (True, None, 1), 2: (True, None, 1),
+                      3: (False, "held_by_production_order", 0)}
+    left_lines = sorted((r.order_detail_id, r.product_id)
+                        for r in outcome.tables["order_details"].collect())
+    assert left_lines == [(2, 3)]
+    assert outcome.tables["products_details"].count() == 0
+    assert sorted(r.product_id for r in outcome.tables["products"].collect()) == [3]
