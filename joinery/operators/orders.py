@@ -536,3 +536,78 @@ FROM x
 WHERE (status = 'Opłacone' AND settled_total < price)
    OR (status IN ('Nowe', 'Realizowane') AND settled_total >= price AND price > 0)
 """
+
+
+# Collection and payment discipline --------------------------------------------------------------
+
+COLLECTION_COLUMNS = (
+    "year int, month int, orders_due bigint, collected bigint, on_time bigint, late bigint, "
+    "on_time_share double"
+)
+
+
+def collection_performance_by_period(t: Tables) -> DataFrame:
+    """Per calendar month of the planned ready date: orders due, collected, collected on time
+    (not after the planned ready date) and late, and the on-time share of collected orders."""
+    o = t.orders_once()
+    collected = F.col("collect_date").isNotNull()
+    on_time = collected & (F.col("collect_date") <= F.col("planed_ready_date"))
+    out = (o.groupBy(F.year("planed_ready_date").alias("year"),
+                     F.month("planed_ready_date").alias("month"))
+           .agg(F.count(F.lit(1)).alias("orders_due"),
+                F.count(F.when(collected, F.lit(1))).alias("collected"),
+                F.count(F.when(on_time, F.lit(1))).alias("on_time"))
+           .withColumn("late", F.col("collected") - F.col("on_time"))
+           .withColumn("on_time_share", F.when(F.col("collected") > 0,
+                                               F.col("on_time") / F.col("collected"))))
+    return conform(out, COLLECTION_COLUMNS)
+
+
+DISCIPLINE_COLUMNS = (
+    "customer_id bigint, customer_name string, orders_count bigint, settled_orders bigint, "
+    "avg_days_to_settle double, max_days_to_settle int"
+)
+
+
+def customer_payment_discipline(t: Tables) -> DataFrame:
+    """Per known customer with orders: how many orders are fully settled (settled payments reach
+    the price) and the calendar days from ordering to the last settled payment of those orders."""
+    settled = (t.payments_once().filter(F.col("status") == labels.PAYMENT_SETTLED)
+               .groupBy("order_id").agg(F.sum("price").alias("_settled"),
+                                        F.max("payment_date").alias("_last")))
+    per_order = (t.orders_once().join(settled, "order_id", "left")
+                 .withColumn("_done", F.col("_settled") >= F.col("price"))
+                 .withColumn("_days", F.when(F.col("_done"), day_boundaries(
+                     F.col("order_date"), F.col("_last")))))
+    per_customer = per_order.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders_count"),
+        F.count(F.when(F.col("_done"), F.lit(1))).alias("settled_orders"),
+        F.avg("_days").alias("avg_days_to_settle"), F.max("_days").alias("max_days_to_settle"))
+    names = customers_all(t).select("customer_id", "customer_name")
+    return conform(per_customer.join(names, "customer_id", "inner"), DISCIPLINE_COLUMNS)
+
+
+COLLECTION_PERFORMANCE_BY_PERIOD_SQL = """
+SELECT year(planed_ready_date) AS year, month(planed_ready_date) AS month, count(*) AS orders_due,
+       count(collect_date) AS collected,
+       count(*) FILTER (WHERE collect_date <= planed_ready_date) AS on_time,
+       count(collect_date) - count(*) FILTER (WHERE collect_date <= planed_ready_date) AS late,
+       CASE WHEN count(collect_date) > 0
+            THEN (count(*) FILTER (WHERE collect_date <= planed_ready_date)) / count(collect_date) END AS on_time_share
+FROM (SELECT DISTINCT * FROM customer_orders) GROUP BY ALL
+"""
+
+CUSTOMER_PAYMENT_DISCIPLINE_SQL = f"""
+WITH o AS (SELECT DISTINCT * FROM customer_orders),
+s AS (SELECT order_id, sum(price) AS settled, max(payment_date) AS last FROM (SELECT DISTINCT * FROM payments)
+      WHERE status = 'Zrealizowana' GROUP BY 1),
+x AS (SELECT o.customer_id, s.settled >= o.price AS done,
+             CASE WHEN s.settled >= o.price
+                  THEN datediff('day', CAST(o.order_date AS DATE), CAST(s.last AS DATE)) END AS days
+      FROM o LEFT JOIN s ON s.order_id = o.order_id),
+ca AS ({_CUSTOMERS_ALL})
+SELECT x.customer_id, ca.customer_name, count(*) AS orders_count,
+       count(*) FILTER (WHERE done) AS settled_orders, avg(days) AS avg_days_to_settle,
+       max(days) AS max_days_to_settle
+FROM x JOIN ca ON ca.customer_id = x.customer_id GROUP BY x.customer_id, ca.customer_name
+"""

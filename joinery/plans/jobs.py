@@ -122,6 +122,8 @@ top_customers_by_revenue = _report(orders.top_customers_by_revenue)
 cash_receipts_by_period = _report(orders.cash_receipts_by_period)
 price_mismatches = _report(orders.price_mismatches)
 paid_status_mismatches = _report(orders.paid_status_mismatches)
+collection_performance_by_period = _report(orders.collection_performance_by_period)
+customer_payment_discipline = _report(orders.customer_payment_discipline)
 available_products = _report(inventory.available_products)
 inventory_status = _report(inventory.inventory_status)
 stock_balance = _report(inventory.stock_balance)

@@ -27,6 +27,10 @@ CASES = {
                                  orders.TOP_CUSTOMERS_BY_REVENUE_SQL),
     "cash_receipts_by_period": (orders.cash_receipts_by_period, orders.CASH_RECEIPTS_BY_PERIOD_SQL),
     "paid_status_mismatches": (orders.paid_status_mismatches, orders.PAID_STATUS_MISMATCHES_SQL),
+    "collection_performance_by_period": (orders.collection_performance_by_period,
+                                         orders.COLLECTION_PERFORMANCE_BY_PERIOD_SQL),
+    "customer_payment_discipline": (orders.customer_payment_discipline,
+                                    orders.CUSTOMER_PAYMENT_DISCIPLINE_SQL),
     "available_products": (inventory.available_products, inventory.AVAILABLE_PRODUCTS_SQL),
     "inventory_status": (inventory.inventory_status, inventory.INVENTORY_STATUS_SQL),
     "stock_balance": (inventory.stock_balance, inventory.STOCK_BALANCE_SQL),
