@@ -14,7 +14,7 @@ from joinery.functions.frames import conform
 from joinery.operators.procedures import ADD_ORDER_LINES_SQL as _ADDED
 from joinery.operators.procedures import UPDATE_ORDER_STATUSES_SQL as _STATUSES
 from joinery.operators.procedures import (
-    Outcome, _new_lines, _line_rows, _update, add_order_lines, repriced_orders, settled_before,
+    Outcome, _new_lines, _line_rows, _update, repriced_orders, settled_before,
     update_order_statuses, BACKORDER)
 from joinery.operators.requests import calls
 from joinery.sources.tables import Tables
@@ -176,7 +176,7 @@ def mark_ready_lines(t: Tables, output: DataFrame | None = None) -> Outcome:
                        marked.withColumnRenamed("new_status", "status"))})
 
 
-__all__ = ["add_order_lines", "shortfall_production_orders", "stock_check_rejections",
+__all__ = ["shortfall_production_orders", "stock_check_rejections",
            "receive_production", "reprice_orders", "order_status_changes",
            "deduct_completed_orders", "mark_paid_orders", "mark_ready_lines"]
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joinery import labels
-from joinery.functions.frames import conform, cut
+from joinery.functions.frames import conform, cut, running_total
 from joinery.operators import procedures as P
 from joinery.operators.requests import calls
 from joinery.sources.tables import Tables
@@ -67,12 +67,37 @@ def _stock_fold(batches):
 
 
 def fold_stock(t: Tables, events: DataFrame) -> DataFrame:
-    """Run stock events (product_id, request_id, step, event, quantity) from stored stock."""
+    """Run stock events (product_id, request_id, step, event, quantity) from stored stock.
+
+    Until a product meets its first constrained event (a take or withdrawal larger than the
+    stock before it), every event simply adds or subtracts its quantity, so that head is settled
+    with a skew-safe running sum.  Only the rest is folded in order.
+    """
     start = t["products"].select("product_id", F.col("units_in_stock").alias("start_stock"))
-    ordered = (cut(events.join(start, "product_id", "inner"))
-               .repartition("product_id").sortWithinPartitions("product_id", "request_id", "step"))
-    return ordered.select(*[c.split()[0] for c in STOCK_EVENT_COLUMNS.split(", ")]).mapInPandas(
+    q = F.col("quantity")
+    ev = cut(events.join(start, "product_id", "inner")
+             .withColumn("_seq", F.col("request_id") * 4 + F.col("step"))
+             .withColumn("_delta", F.when(F.col("event") == "add", q).otherwise(-q)))
+    ev = running_total(ev, "product_id", "_seq", "_delta", "_net", inclusive=True)
+    ev = ev.withColumn("_before", F.col("start_stock") + F.col("_net") - F.col("_delta"))
+    constrained = F.col("event").isin("take", "withdraw") & (F.col("_before") < q)
+    first = ev.filter(constrained).groupBy("product_id").agg(F.min("_seq").alias("_first"))
+    ev = cut(ev.join(first, "product_id", "left"))
+    is_take = F.col("event") == "take"
+    head = ev.filter(F.col("_first").isNull() | (F.col("_seq") < F.col("_first"))).select(
+        "request_id", "step", "event", "product_id", F.lit(True).alias("ok"),
+        F.col("_before").alias("stock_before"),
+        (F.col("_before") + F.col("_delta")).alias("stock_after"),
+        F.when(is_take, q).alias("allocated"), F.when(is_take, F.lit(0)).cast("long")
+        .alias("shortfall"))
+    tail = ev.filter(F.col("_seq") >= F.col("_first"))
+    tail_start = (tail.filter(F.col("_seq") == F.col("_first"))
+                  .select("product_id", F.col("_before").alias("_tail_start")))
+    tail = (cut(tail.join(tail_start, "product_id").withColumn("start_stock", F.col("_tail_start")))
+            .repartition("product_id").sortWithinPartitions("product_id", "request_id", "step"))
+    folded = tail.select(*[c.split()[0] for c in STOCK_EVENT_COLUMNS.split(", ")]).mapInPandas(
         _stock_fold, STOCK_RESULT)
+    return conform(head, STOCK_RESULT).unionByName(folded)
 
 
 ORDER_EVENT_COLUMNS = (

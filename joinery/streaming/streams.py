@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from joinery import labels, schema
 from joinery.functions.frames import conform
 from joinery.operators import periods, procedures, triggers
-from joinery.operators.orders import paid_not_cancelled
 from joinery.operators.procedures import settled_before
 from joinery.sources.tables import Tables
 from joinery.streaming.runner import (StreamFolders, latest_per_key, read_batches,
@@ -274,4 +273,4 @@ def stream_sales_by_period(t: Tables, source: str, folders: StreamFolders,
 
 __all__ = ["stream_paid_orders", "stream_production_receipts", "stream_order_balances",
            "stream_ingest_requests", "stream_stock_allocation", "stream_status_changes",
-           "stream_sales_by_period", "stock_credits", "paid_not_cancelled"]
+           "stream_sales_by_period", "stock_credits"]

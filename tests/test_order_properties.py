@@ -86,3 +86,32 @@ def test_withdrawals_equal_one_call_at_a_time(spark, calls, stock):
         else:
             expected[i + 1] = (False, left[p], left[p])
     assert got == expected
+
+
+mixed = st.lists(st.tuples(st.sampled_from(["decrease_stock", "increase_stock", "add_order_line"]),
+                           st.sampled_from([1, 1, 1, 2]), st.integers(0, 8)),
+                 min_size=1, max_size=30)
+
+
+@SETTINGS
+@given(calls=mixed, stock=stocks)
+def test_replayed_stock_equals_one_call_at_a_time(spark, calls, stock):
+    from joinery.plans.replay import apply_requests
+    log = [request(i + 1, kind, T0, product_id=p, quantity=q, order_id=1,
+                   order_detail_id=100 + i) for i, (kind, p, q) in enumerate(calls)]
+    t = build_tables(spark, products=_products(stock), requests=log,
+                     customer_orders=[{"order_id": 1, "customer_id": 1, "order_date": T0,
+                                       "planed_ready_date": T0, "collect_date": None,
+                                       "discount": D("0.00"), "price": D("0.00"),
+                                       "status": "Nowe"}])
+    _, state = apply_requests(t)
+    got = {r.product_id: r.units_in_stock for r in state["products"].collect()}
+    left = dict(stock)
+    for kind, p, q in calls:
+        if kind == "increase_stock":
+            left[p] += q
+        elif kind == "decrease_stock" and left[p] >= q:
+            left[p] -= q
+        elif kind == "add_order_line":
+            left[p] -= min(q, max(left[p], 0))
+    assert got == left
