@@ -34,12 +34,29 @@ from joinery.streaming.runner import (StreamFolders, latest_per_key, read_batche
 PAID_COLUMNS = "order_id bigint, settled_total decimal(20,2), paid boolean"
 
 
+def once_per_call(calls: DataFrame, watermark: str | None) -> DataFrame:
+    """One row per request_id.
+
+    By default every request_id stays in the state store, so a copy delivered however late
+    counts once.  With ``watermark`` (a delay such as ``"7 days"`` on issued_at) state is dropped
+    once the watermark passes; copies later than that are no longer recognised, and calls later
+    than that are dropped, so use it only where redelivery and lateness are bounded.
+    """
+    if watermark is None:
+        return calls.dropDuplicates(["request_id"])
+    # Watermarks need a zoned timestamp; issued_at has none, so a cast copy carries it.
+    timed = calls.withColumn("_event_time", F.col("issued_at").cast("timestamp"))
+    return (timed.withWatermark("_event_time", watermark)
+            .dropDuplicatesWithinWatermark(["request_id"]).drop("_event_time"))
+
+
 def stream_paid_orders(t: Tables, source: str, folders: StreamFolders,
-                       files_per_batch: int | None = None) -> DataFrame:
+                       files_per_batch: int | None = None,
+                       watermark: str | None = None) -> DataFrame:
     """Per stored order with streamed payment calls: settled total and whether it is paid."""
     spark = t.spark
-    calls = (table_stream(spark, source, "requests", files_per_batch)
-             .filter(F.col("kind") == "register_payment").dropDuplicates(["request_id"])
+    calls = (once_per_call(table_stream(spark, source, "requests", files_per_batch)
+                           .filter(F.col("kind") == "register_payment"), watermark)
              .filter(F.col("amount").isNotNull())
              .withColumn("status", F.coalesce(F.col("status"), F.lit(labels.PAYMENT_SETTLED))))
     stored = (t.orders_once().select("order_id", "price")
@@ -131,14 +148,15 @@ def _malformed():
 
 
 def stream_ingest_requests(t: Tables, source: str, folders: StreamFolders,
-                           files_per_batch: int | None = None) -> DataFrame:
+                           files_per_batch: int | None = None,
+                           watermark: str | None = None) -> DataFrame:
     """Land the request log: malformed rows quarantined, one row per request_id landed."""
     spark = t.spark
     log = table_stream(spark, source, "requests", files_per_batch)
     quarantine, landed = folders.output("quarantine"), folders.output("landed")
     run_until_caught_up(log.filter(F.coalesce(_malformed(), F.lit(True))), folders,
                         lambda df, bid: write_batch(df, quarantine, bid), name="quarantine")
-    clean = log.filter(~F.coalesce(_malformed(), F.lit(True))).dropDuplicates(["request_id"])
+    clean = once_per_call(log.filter(~F.coalesce(_malformed(), F.lit(True))), watermark)
     run_until_caught_up(clean, folders, lambda df, bid: write_batch(df, landed, bid),
                         name="landed")
     return conform(read_batches(spark, landed, INGEST_COLUMNS), INGEST_COLUMNS)

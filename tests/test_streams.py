@@ -15,7 +15,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 from joinery.operators import periods, procedures, triggers
+from joinery.schema import REQUEST_KINDS
 from joinery.streaming import streams
 from joinery.streaming.runner import StreamFolders
 from tests.conftest import assert_same_rows, data_dir, rows_of
@@ -56,7 +59,7 @@ def test_request_streams_equal_batch(name, spark, tables):
                        lambda t: procedures.add_order_lines(t).report),
         "status": (streams.stream_status_changes, triggers.order_status_changes),
         "ingest": (streams.stream_ingest_requests,
-                   lambda t: t.requests_once()),
+                   lambda t: t.requests_once().filter(F.col("kind").isin(*REQUEST_KINDS))),
     }[name]
     got = _run_in_two_steps(spark, tables, "requests", "request_id", run)
     if name == "paid":
@@ -90,3 +93,14 @@ def test_sales_stream_equals_batch(spark, tables):
     got = _run_in_two_steps(spark, tables, "order_details", "order_id",
                             streams.stream_sales_by_period)
     assert_same_rows(got, rows_of(periods.sales_by_period(tables)))
+
+
+def test_paid_orders_with_watermark_equal_batch(spark, tables):
+    """With a watermark wider than the log's span, bounded state gives the same result."""
+    got = _run_in_two_steps(
+        spark, tables, "requests", "request_id",
+        lambda t, src, st_, n: streams.stream_paid_orders(t, src, st_, n, watermark="60 days"))
+    expected = rows_of(triggers.mark_paid_orders(tables).report.join(
+        tables.orders_once().select("order_id", "price"), "order_id").selectExpr(
+        "order_id", "settled_total", "settled_total >= price AS paid"))
+    assert_same_rows(got, expected)
