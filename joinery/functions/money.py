@@ -36,14 +36,23 @@ def floor_div(num: Column, den: Column) -> Column:
 def prorate(amount: Column, part: Column, whole: Column, precision: int = 18) -> Column:
     """amount × part / whole, rounded to cents half away from zero; NULL unless whole > 0.
 
-    All three are two-place decimals.  With n = amount·part and w = whole in cents, the rounded
-    result in cents is sign(n) · floor((2|n| + w) / 2w).
+    All three are two-place decimals.  The quotient is first taken in doubles: below 10¹² cents
+    its error is under 5·10⁻⁴ cent, so wherever it lies more than 10⁻³ cent from a half cent
+    the rounded double is the exact answer.  The remaining rows (near a half cent, or very
+    large) take the exact path on whole cents: with n = amount·part and w = whole in cents, the
+    result is sign(n) · floor((2|n| + w) / 2w).
     """
+    approx = amount.cast("double") * part.cast("double") / whole.cast("double") * F.lit(100.0)
+    near_half = F.abs(approx - F.floor(approx) - F.lit(0.5)) <= F.lit(1e-3)
+    safe = (F.abs(approx) < F.lit(1e12)) & ~near_half
+    fast = F.when(approx >= 0, F.floor(approx + F.lit(0.5))).otherwise(
+        -F.floor(-approx + F.lit(0.5)))
     n = cents(amount, 20) * cents(part, 20)
     w = cents(whole, 30)
     rounded = floor_div(F.abs(n) * 2 + w, w * 2)
-    signed = F.when(n < 0, -rounded).otherwise(rounded)
-    return F.when(whole > 0, from_cents(signed, precision))
+    exact = F.when(n < 0, -rounded).otherwise(rounded)
+    return F.when(whole > 0, F.when(safe, from_cents(fast, precision))
+                  .otherwise(from_cents(exact, precision)))
 
 
 def round_cents(value: Column, precision: int = 38) -> Column:

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from joinery.functions.frames import conform
+from joinery.functions.frames import conform, cut
 from joinery.functions.text import product_group
 from joinery.operators.orders import payment_rows
 from joinery.sources.tables import Tables
@@ -120,21 +120,28 @@ def fit_late_risk(features: DataFrame, max_iter: int = 50):
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
+    from pyspark import StorageLevel
+
     done = features.filter(F.col("collect_date").isNotNull()).withColumn(
         "label", (F.col("collect_date") > F.col("planed_ready_date")).cast("double"))
+    # The optimiser passes over the training rows once per iteration: keep them for the fit.
+    done = done.select("label", *RISK_FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(RISK_FEATURES), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
         LogisticRegression(maxIter=max_iter, regParam=0.01, featuresCol="features"),
     ])
-    return pipeline.fit(done)
+    try:
+        return pipeline.fit(done)
+    finally:
+        done.unpersist()
 
 
 def late_order_risk(t: Tables) -> DataFrame:
     """For every order not yet collected, the learned chance it is collected late."""
     from pyspark.ml.functions import vector_to_array
 
-    features = order_features(t)
+    features = cut(order_features(t))
     model = fit_late_risk(features)
     open_orders = features.filter(F.col("collect_date").isNull())
     scored = model.transform(open_orders).withColumn(

@@ -115,3 +115,26 @@ def test_replayed_stock_equals_one_call_at_a_time(spark, calls, stock):
         elif kind == "add_order_line":
             left[p] -= min(q, max(left[p], 0))
     assert got == left
+
+
+money = st.decimals(min_value=D("-99999.99"), max_value=D("9999999.99"), places=2,
+                    allow_nan=False, allow_infinity=False)
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(money.filter(lambda v: v >= 0), money,
+                               money.filter(lambda v: v > 0)), min_size=1, max_size=40))
+def test_prorate_rounds_exactly(spark, rows):
+    from decimal import ROUND_HALF_UP
+    from pyspark.sql import functions as F
+    from joinery.functions.money import prorate
+    # Constructed exact half cents: 1.00 × 0.01 / 2.00 = 0.005 and its negative.
+    rows = rows + [(D("1.00"), D("0.01"), D("2.00")), (D("1.00"), D("-0.01"), D("2.00")),
+                   (D("3.00"), D("0.05"), D("6.00"))]
+    df = spark.createDataFrame(rows, "a decimal(12,2), p decimal(18,2), w decimal(28,2)")
+    got = [r.v for r in df.select(prorate(F.col("a"), F.col("p"), F.col("w")).alias("v")).collect()]
+    expected = []
+    for a, p, w in rows:
+        q = a * p / w
+        expected.append((abs(q).quantize(D("0.01"), rounding=ROUND_HALF_UP)) * (1 if q >= 0 else -1))
+    assert got == expected
