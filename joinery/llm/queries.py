@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joinery.llm import packing, sharding, tokens
+from joinery.llm import packing, sharding, simhash, tokens
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -41,3 +41,9 @@ def shard_corpus(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.shard_documents(read(spark, folder, "documents"), shards=16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the group of near copies that it belongs to."""
+    found = simhash.near_duplicates(read(spark, folder, "documents"), shingle=3, distance=3)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
