@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joinery.llm import packing, sharding, simhash, tokens
+from joinery.llm import packing, sharding, simhash, tokens, vectors
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -47,3 +47,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near copies that it belongs to."""
     found = simhash.near_duplicates(read(spark, folder, "documents"), shingle=3, distance=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's number of near copies with the same label, and the group it belongs to."""
+    return vectors.near_vectors(read(spark, folder, "embeddings"), cosine=0.98)
