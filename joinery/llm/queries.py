@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joinery.llm import packing, sharding, simhash, tokens, vectors
+from joinery.llm import decontaminate, packing, sharding, simhash, tokens, vectors
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -52,3 +52,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding's number of near copies with the same label, and the group it belongs to."""
     return vectors.near_vectors(read(spark, folder, "embeddings"), cosine=0.98)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a passage of a benchmark item, also with words replaced."""
+    return decontaminate.contaminated(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
