@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joinery.llm import decontaminate, packing, sharding, simhash, tokens, vectors
+from joinery.llm import credentials, decontaminate, licenses, packing, sharding, simhash, tokens, vectors
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -57,3 +57,18 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a passage of a benchmark item, also with words replaced."""
     return decontaminate.contaminated(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets: how many of each plain kind, and where all of them stand."""
+    found = credentials.find_secrets(read(spark, folder, "documents"))
+    plain = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licence notices: fixed phrases, their places, all labels and a score."""
+    return licenses.detect_licences(read(spark, folder, "documents"))
