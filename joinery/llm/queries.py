@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joinery.llm import credentials, decontaminate, licenses, packing, sharding, simhash, tokens, vectors
+from joinery.llm import credentials, decontaminate, language, licenses, packing, scoring, sharding, simhash, tokens, vectors
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -72,3 +72,22 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's licence notices: fixed phrases, their places, all labels and a score."""
     return licenses.detect_licences(read(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the texts labelled as good, by cross-entropy difference."""
+    good = read(spark, folder, "labels").where("quality = 1").select("doc_id")
+    return scoring.score_documents(read(spark, folder, "documents"), good)
+
+
+def document_evidence(documents: DataFrame) -> DataFrame:
+    """Documents as texts with evidence: the declared language and, as their host, the source."""
+    return documents.select("doc_id", "text", language.declared_language("lang").alias("declared"),
+                            F.col("source").alias("host"), F.lit(None).cast("string").alias("suffix"))
+
+
+def text_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document and web page (one of doc_id and page_id is null) and its probability."""
+    pages = language.web_texts(read(spark, folder, "pages")).select("page_id", "text", "declared", "host", "suffix")
+    texts = document_evidence(read(spark, folder, "documents")).unionByName(pages, allowMissingColumns=True)
+    return language.identify(texts, ["doc_id", "page_id"])
