@@ -51,8 +51,7 @@ def blot_out_secrets(spark: SparkSession, documents: DataFrame, folder: str) ->
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Tokenise the documents and pack them into sequences of 1024 ids."""
-    pieces = packing.document_pieces(documents, tokenizer("byte_bpe_50k.json"), 0, 1024)
-    return packing.pack(pieces, tokens=1024, segments=512, loss=1024)
+    return packing.pack_documents(documents, tokenizer("byte_bpe_50k.json"), end_id=0, tokens=1024, segments=512)
 
 
 STAGES = [

@@ -20,26 +20,34 @@ from joinery.llm.tokens import token_ids
 
 POOL = 8192
 PIECES = "doc_id long, start long, ids binary, tokens long, loss long, doc_tokens long"
+PLACE = "sequence_id long, offset long"
 
 
-def document_pieces(documents: DataFrame, definition: str, end_id: int, length: int) -> DataFrame:
-    """Tokenise documents and cut each into pieces of at most ``length`` ids.
+def pack_documents(documents: DataFrame, definition: str, end_id: int, tokens: int, segments: int) -> DataFrame:
+    """Tokenise documents, cut them into pieces of at most ``tokens`` ids and pack the pieces.
 
-    Every id bears loss but a document's first, which nothing precedes.  A null text counts as empty
-    and gives the end id alone.  ``ids`` are little-endian 32-bit integers.
+    One row per piece: its document, first id there, ``ids`` (little-endian 32-bit integers), sizes, and
+    place.  Every id bears loss but a document's first, which nothing precedes.  A null text counts as
+    empty and gives the end id alone.
     """
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
-        for doc_id, ids in token_ids(batches, definition, end_id):
-            for start in range(0, len(ids), length):
-                piece = ids[start:start + length]
-                rows.append((doc_id, start, piece.tobytes(), len(piece), len(piece) - (start == 0), len(ids)))
-            if len(rows) >= 2000:
-                yield _batch(rows)
-                rows = []
-        yield _batch(rows)
+    limits = np.array([tokens, segments, tokens])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _packed(_pieces(token_ids(batches, definition, end_id), tokens), limits, POOL)
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, f"{PIECES}, {PLACE}")
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
+
+def _pieces(documents: Iterator[tuple], length: int) -> Iterator[pa.RecordBatch]:
+    rows = []
+    for doc_id, ids in documents:
+        for start in range(0, len(ids), length):
+            piece = ids[start:start + length]
+            rows.append((doc_id, start, piece.tobytes(), len(piece), len(piece) - (start == 0), len(ids)))
+        if len(rows) >= 1000:
+            yield _batch(rows)
+            rows = []
+    yield _batch(rows)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -58,24 +66,24 @@ def pack(examples: DataFrame, tokens: int, segments: int, loss: int, pool: int =
     tokens; an example that breaks a limit by itself gets a sequence of its own.  The same input files
     give the same sequences, also when a lost task runs again.
     """
-    added = {"sequence_id", "offset"}
-    kept = examples.drop(*added)
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), "sequence_id long", "offset long"])
+    kept = examples.drop("sequence_id", "offset")
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), PLACE])
     limits = np.array([tokens, segments, loss])
+    return kept.mapInArrow(lambda batches: _packed(batches, limits, pool), schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, waiting, count = TaskContext.get().partitionId() << 33, [], 0
-        for batch in batches:
-            waiting.append(batch)
-            count += batch.num_rows
-            if count >= pool:
-                out, used = _pack_pool(waiting, limits, first)
-                yield from out
-                first, waiting, count = first + used, [], 0
-        if count:
-            yield from _pack_pool(waiting, limits, first)[0]
 
-    return kept.mapInArrow(run, schema)
+def _packed(batches: Iterator[pa.RecordBatch], limits: np.ndarray, pool: int) -> Iterator[pa.RecordBatch]:
+    """Pack pool after pool; sequences are numbered from the task's own first number."""
+    first, waiting, count = TaskContext.get().partitionId() << 33, [], 0
+    for batch in batches:
+        waiting.append(batch)
+        count += batch.num_rows
+        if count >= pool:
+            out, used = _pack_pool(waiting, limits, first)
+            yield from out
+            first, waiting, count = first + used, [], 0
+    if count:
+        yield from _pack_pool(waiting, limits, first)[0]
 
 
 def _pack_pool(batches: list[pa.RecordBatch], limits: np.ndarray, first: int) -> tuple[list, int]:
@@ -89,7 +97,7 @@ def _pack_pool(batches: list[pa.RecordBatch], limits: np.ndarray, first: int) ->
     offset = before - np.repeat(before[starts], np.diff(starts, append=len(order)))
     out = rows.take(pa.array(order)).append_column("sequence_id", pa.array(first + bins[order])).append_column(
         "offset", pa.array(offset))
-    return out.to_batches(max_chunksize=2000), int(bins.max()) + 1
+    return out.to_batches(max_chunksize=1000), int(bins.max()) + 1
 
 
 def assign(demand: np.ndarray, limits: np.ndarray) -> np.ndarray:

@@ -30,8 +30,8 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of 1024 ids: one row per piece of a document."""
-    pieces = packing.document_pieces(read(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), 0, 1024)
-    packed = packing.pack(pieces, tokens=1024, segments=512, loss=1024)
+    packed = packing.pack_documents(read(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), end_id=0,
+                                    tokens=1024, segments=512)
     return packed.select("doc_id", "start", F.col("tokens").alias("length"),
                          F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 

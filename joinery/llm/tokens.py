@@ -7,9 +7,9 @@ read from a memory map without copying.  A table beside the files says where eac
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -19,37 +19,86 @@ from pyspark.sql import functions as F
 
 from joinery.session import new_output_dir
 
-#: Texts handed to the tokenizer together, and the characters of words one worker remembers.
+#: Texts handled together, and the characters of words that one worker remembers.
 TEXTS, WORD_CHARS = 256, 12_000_000
-#: Where white space is too long to be cut without regard to what follows it.
-_LONG_SPACE = re.compile(r"\s\s(?:\s|\Z)|\s\Z|\x00")
+_STOPS = {".", ","}
 _encoders: dict[int, Encoder] = {}
 
 
+class _Words(dict):
+    """The ids of words (each with the space or line break before it), found when first asked for.
+
+    A run of letters is never divided before its merges are applied, so it goes straight to the model;
+    everything else goes through the whole tokenizer.  ``spaced`` collects words that end in white space.
+    """
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer, self.model, self.chars, self.spaced = tokenizer, tokenizer.model, 0, set()
+        self.normal = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self.letters = _Letters(tokenizer.pre_tokenizer)
+        self.space = self.letters.written(" a")[:-1]
+
+    def __missing__(self, word: str) -> bytes:
+        first, core = word[:1], word[1:] if word[:1] == " " else word
+        if core[-1:] in _STOPS and core[:-1].isalpha() and "İ" not in core:  # its dot would join the stop
+            return self[word[:-1]] + self[core[-1]]
+        if first == "\n" and len(word) > 1 and not word[1].isspace():
+            return self[first] + self[word[1:]]
+        letters = self.normal(core) if core.isalpha() else ""
+        if letters.isalpha():
+            text = letters if letters.isascii() else letters.translate(self.letters)
+            parts = self.model.tokenize(self.space + text if first == " " else text)
+            found = pack(f"<{len(parts)}I", *[t.id for t in parts])
+        else:
+            found = self.whole(word)
+        if word[-1:].isspace():
+            self.spaced.add(word)
+        self[word] = found
+        self.chars += len(word)
+        return found
+
+    def whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4").tobytes()
+
+
+class _Letters(dict):
+    """How the tokenizer writes each letter for its model, for ``str.translate``."""
+
+    def __init__(self, rule):
+        super().__init__()
+        self.rule = rule
+
+    def written(self, text: str) -> str:
+        return "".join(part for part, _ in self.rule.pre_tokenize_str(text))
+
+    def __missing__(self, code: int) -> str:
+        self[code] = self.written(chr(code))
+        return self[code]
+
+
 class Encoder:
-    """A tokenizer that remembers the ids of words, as little-endian 32-bit integers.
+    """A byte-pair tokenizer that remembers the ids of words, as little-endian 32-bit integers.
 
-    Cutting before a space or line break never changes the ids, except within longer white space;
-    texts with such white space are encoded in one go.
+    Cutting a text before each space and line break doesn't change its ids, unless white space stands
+    before the cut; such texts are encoded in one go.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words: dict[str, bytes] = {}
-        self.chars = 0
+        self.words = _Words(self.tokenizer)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if self.chars > WORD_CHARS:
-            self.words, self.chars = {}, 0
-        cut = [[t] if _LONG_SPACE.search(t) else t.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
-               for t in texts]
-        new = list(set().union(*cut).difference(self.words))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.words[word] = np.array(found.ids, dtype="<u4").tobytes()
-            self.chars += len(word)
-        return [b"".join(map(self.words.__getitem__, words)) for words in cut]
+    def encode(self, text: str) -> bytes:
+        if self.words.chars > WORD_CHARS:
+            self.words = _Words(self.tokenizer)
+        if "\0" in text:
+            return self.words.whole(text)
+        words = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+        found = b"".join(map(self.words.__getitem__, words))
+        spaced = self.words.spaced
+        return self.words.whole(text) if spaced and not spaced.isdisjoint(words) else found
 
 
 def encoder(definition: str) -> Encoder:
@@ -66,9 +115,8 @@ def token_ids(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -
     for batch in batches:
         for i in range(0, batch.num_rows, TEXTS):
             part = batch.slice(i, TEXTS)
-            texts = [t or "" for t in part.column("text").to_pylist()]
-            for doc_id, ids in zip(part.column("doc_id").to_pylist(), coder.encode(texts)):
-                yield doc_id, np.frombuffer(ids + end, dtype="<u4")
+            for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
+                yield doc_id, np.frombuffer(coder.encode(text or "") + end, dtype="<u4")
 
 
 class _FileWriter:
