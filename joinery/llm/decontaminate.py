@@ -130,7 +130,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, min_words: int = 12
         "region", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
     texts = benchmark.select(F.col("item_id").cast("long"), F.col("text").alias("item"))
     pairs = hits.join(regions.select("region", "doc_id", "first", "words"), "region").join(texts, "item_id")
-    price = identity / (1 - identity)
+    price = round(identity / (1 - identity), 6)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,6 +159,6 @@ def _passage(words: np.ndarray, item: np.ndarray, shift: int, price: float) -> t
     equal = words[first:first + both] == item[first - shift:first - shift + both]
     total = np.concatenate([[0.0], np.cumsum(np.where(equal, 1.0, -price))])
     lowest = np.minimum.accumulate(total)
-    end = int(np.argmax(total - lowest))
-    start = int(np.flatnonzero(total[:end + 1] == lowest[end])[-1])
+    end = int(np.flatnonzero(total - lowest == (total - lowest).max())[-1])  # the longest of equally good ones
+    start = int(np.flatnonzero(total[:end + 1] == lowest[end])[0])
     return first + start, end - start, int(equal[start:end].sum())

@@ -60,7 +60,8 @@ def score_documents(documents: DataFrame, target_ids: DataFrame) -> DataFrame:
     """
     chosen = target_ids.where("doc_id IS NOT NULL").select("doc_id").distinct().withColumn("target", F.lit(True))
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    found = count_trigrams(texts.join(chosen, "doc_id", "left")).toArrow()
+    # Named so that the cost is in proportion at every size, not only where the ids are too many to broadcast.
+    found = count_trigrams(texts.join(chosen.hint("merge"), "doc_id", "left")).toArrow()
     grams, corpus, target = (found[c].to_numpy() for c in ("gram", "corpus", "target"))
     gain = losses(grams, corpus)
     gain = gain - losses(grams, target) if target.any() else np.zeros_like(gain)
