@@ -165,14 +165,15 @@ def weekly_units(t: Tables) -> DataFrame:
 
 
 def weekly_demand_forecast(t: Tables, horizon: int = 4, alpha: float = 0.1,
-                           as_of: dt.date | None = None, history_weeks: int = 52) -> DataFrame:
+                           as_of: dt.date | None = None) -> DataFrame:
     """Units per product for each of the next ``horizon`` weeks.
 
     Exponential smoothing of weekly units: weeks without orders count as zero, which the
     weighted sum handles without building a product × week grid.  The result is an expected
     value (what production and stock planning add up); demand is intermittent, so for a single
     product the most likely week is often zero.  Forecasts start at the week
-    after ``as_of`` (default: the week of the latest order); only weeks before it are used.
+    after ``as_of`` (default: the week of the latest order); all weeks before it are used, older
+    ones counting less and less.
     """
     weekly = weekly_units(t)
     if as_of is None:
@@ -181,10 +182,9 @@ def weekly_demand_forecast(t: Tables, horizon: int = 4, alpha: float = 0.1,
     else:
         start = F.date_add(F.to_date(F.date_trunc("week", F.lit(as_of))), 7)
     age = F.floor(F.datediff(start, F.col("week")) / 7) - 1
-    recent = weekly.withColumn("_age", age).filter(
-        (F.col("_age") >= 0) & (F.col("_age") < history_weeks))
+    past = weekly.withColumn("_age", age).filter(F.col("_age") >= 0)
     weight = F.lit(alpha) * F.pow(F.lit(1 - alpha), F.col("_age"))
-    level = recent.groupBy("product_id").agg(F.sum(F.col("units") * weight).alias("forecast_units"))
+    level = past.groupBy("product_id").agg(F.sum(F.col("units") * weight).alias("forecast_units"))
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("weeks_ahead")
     out = level.select("product_id", "forecast_units", steps).withColumn(
         "week_start", F.date_add(start, (F.col("weeks_ahead") - 1) * 7))

@@ -153,7 +153,7 @@ AVAILABILITY_COLUMNS = (
 def product_availability(t: Tables) -> DataFrame:
     """Each requested order line against stored stock alone; requests do not interact."""
     stock = t["products"].select("product_id", "units_in_stock")
-    req = (t.requests_once().filter(F.col("kind") == "add_order_line")
+    req = (t.requests_once(F.col("kind") == "add_order_line")
            .join(stock, "product_id", "left"))
     label = (F.when(F.col("units_in_stock") >= F.col("quantity"), F.lit(labels.AVAILABLE_FULL))
              .when(F.col("units_in_stock") > 0, F.lit(labels.AVAILABLE_PARTIAL))

@@ -27,13 +27,13 @@ from joinery.sources.tables import Tables
 
 def paid_not_cancelled(t: Tables) -> DataFrame:
     """Per order: the sum of its payments whose status is not exactly cancelled."""
-    return (t.payments_once().filter(F.col("status") != labels.PAYMENT_CANCELLED)
+    return (t.payments_once(F.col("status") != labels.PAYMENT_CANCELLED)
             .groupBy("order_id").agg(F.sum("price").alias("paid_amount")))
 
 
 def settled_totals(t: Tables) -> DataFrame:
     """Per order: the sum of its settled payments."""
-    return (t.payments_once().filter(F.col("status") == labels.PAYMENT_SETTLED)
+    return (t.payments_once(F.col("status") == labels.PAYMENT_SETTLED)
             .groupBy("order_id").agg(F.sum("price").alias("settled_total")))
 
 
@@ -84,7 +84,7 @@ def pending_orders(t: Tables) -> DataFrame:
     """Orders exactly new or in progress of known customers, earliest ready date first."""
     names = customer_directory(t).select(
         "customer_id", F.col("name_or_company").alias("customer_name"))
-    out = (t.orders_once().filter(F.col("status").isin(*labels.OPEN_ORDER_STATUSES))
+    out = (t.orders_once(F.col("status").isin(*labels.OPEN_ORDER_STATUSES))
            .join(names, "customer_id", "inner"))
     return conform(out, PENDING_COLUMNS).orderBy("planed_ready_date", "order_id")
 
@@ -190,7 +190,7 @@ REPORT_END = dt.datetime(2024, 6, 30)
 def orders_report(t: Tables, start: dt.datetime = REPORT_START,
                   end: dt.datetime = REPORT_END) -> DataFrame:
     """Orders with start ≤ order_date ≤ end (full timestamps), newest first, with line counts."""
-    orders = t.orders_once().filter(F.col("order_date").between(F.lit(start), F.lit(end)))
+    orders = t.orders_once(F.col("order_date").between(F.lit(start), F.lit(end)))
     lines = (t.lines_once("order_id").join(orders.select("order_id"), "order_id", "left_semi")
              .groupBy("order_id").agg(F.count(F.lit(1)).alias("total_items")))
     out = (orders.join(lines, "order_id", "left")
@@ -236,7 +236,7 @@ LAST_PAYMENT_COLUMNS = "order_id bigint, last_payment_date timestamp_ntz"
 
 def last_payment_dates(t: Tables) -> DataFrame:
     """Every order with the date of its latest settled payment (NULL when none)."""
-    last = (t.payments_once().filter(F.col("status") == labels.PAYMENT_SETTLED)
+    last = (t.payments_once(F.col("status") == labels.PAYMENT_SETTLED)
             .groupBy("order_id").agg(F.max("payment_date").alias("last_payment_date")))
     return conform(t.orders_once().join(last, "order_id", "left"), LAST_PAYMENT_COLUMNS)
 
@@ -272,7 +272,7 @@ LATE_COLUMNS = (
 
 def late_collections(t: Tables) -> DataFrame:
     """Orders collected after their planned ready date, with calendar days late."""
-    out = (t.orders_once().filter(F.col("collect_date") > F.col("planed_ready_date"))
+    out = (t.orders_once(F.col("collect_date") > F.col("planed_ready_date"))
            .withColumn("days_late", day_boundaries(F.col("planed_ready_date"), F.col("collect_date"))))
     return conform(out, LATE_COLUMNS)
 
@@ -572,7 +572,7 @@ DISCIPLINE_COLUMNS = (
 def customer_payment_discipline(t: Tables) -> DataFrame:
     """Per known customer with orders: how many orders are fully settled (settled payments reach
     the price) and the calendar days from ordering to the last settled payment of those orders."""
-    settled = (t.payments_once().filter(F.col("status") == labels.PAYMENT_SETTLED)
+    settled = (t.payments_once(F.col("status") == labels.PAYMENT_SETTLED)
                .groupBy("order_id").agg(F.sum("price").alias("_settled"),
                                         F.max("payment_date").alias("_last")))
     per_order = (t.orders_once().join(settled, "order_id", "left")

@@ -403,7 +403,7 @@ STRICT_PAYMENT_COLUMNS = (
 
 
 def settled_before(t: Tables) -> DataFrame:
-    return (t.payments_once().filter(F.col("status") == labels.PAYMENT_SETTLED)
+    return (t.payments_once(F.col("status") == labels.PAYMENT_SETTLED)
             .groupBy("order_id").agg(F.sum("price").alias("_stored_settled")))
 
 
@@ -550,16 +550,19 @@ INCREASE_COLUMNS = (
 
 
 def increase_stock(t: Tables) -> Outcome:
-    """Stock receipts per product; unknown products (50005) and bad quantities are refused."""
+    """Stock receipts per product; unknown products (50005) and bad quantities are refused.
+
+    Calls without a product are refused too, and have no row in the report per product.
+    """
     stock = t["products"].select("product_id", "units_in_stock", F.lit(True).alias("_prod"))
-    r = (calls(t, "increase_stock").filter(F.col("product_id").isNotNull())
-         .join(stock, "product_id", "left"))
+    r = calls(t, "increase_stock").join(stock, "product_id", "left")
     r = r.withColumn("reason", first_reason(
+        (F.col("product_id").isNull(), "missing_parameter"),
         (F.col("_prod").isNull(), "unknown_product"),
         (F.col("quantity").isNull() | (F.col("quantity") < 0), "bad_quantity")))
     r = r.withColumn("accepted", F.col("reason").isNull()).withColumn(
         "error_code", F.when(F.col("reason") == "unknown_product", F.lit(50005)))
-    per_product = r.groupBy("product_id").agg(
+    per_product = r.filter(F.col("product_id").isNotNull()).groupBy("product_id").agg(
         F.first("units_in_stock").alias("old_stock"),
         F.sum(F.when(F.col("accepted"), F.col("quantity")).otherwise(F.lit(0))).alias(
             "added_quantity"),
@@ -742,7 +745,7 @@ def cascade_delete(t: Tables, roots: DataFrame) -> Outcome:
 
 
 def order_roots_before(t: Tables, cutoff) -> DataFrame:
-    return t.orders_once().filter(F.col("order_date") < F.lit(cutoff)).select("order_id")
+    return t.orders_once(F.col("order_date") < F.lit(cutoff)).select("order_id")
 
 
 # Equivalent SQL (DuckDB): each states a procedure's per-call report ------------------------------

@@ -28,7 +28,7 @@ def with_file_position(df: DataFrame) -> DataFrame:
     sizes = tagged.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return (tagged.join(F.broadcast(offsets), "_file")
+    return (tagged.join(offsets, "_file")
             .withColumn("position", F.col("_off") + F.col("_row") + 1)
             .drop("_file", "_row", "_off"))
 
@@ -47,7 +47,7 @@ def dedupe_requests(t: Tables) -> DataFrame:
 
 def calls(t: Tables, kind: str) -> DataFrame:
     """Distinct calls of one kind (exact kind text)."""
-    return t.requests_once().filter(F.col("kind") == kind)
+    return t.requests_once(F.col("kind") == kind)
 
 
 def first_reason(*checks: tuple[Column, str]) -> Column:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from joinery import schema
 
@@ -65,15 +65,21 @@ class Tables(Mapping):
 
     # Copies removed -------------------------------------------------------------------------
 
-    def orders_once(self) -> DataFrame:
-        return self["customer_orders"].dropDuplicates(["order_id"])
+    # Rows with equal keys are copies, so ``where`` keeps or drops them together.  It comes first, which
+    # lets the file scan skip what isn't asked for.
 
-    def payments_once(self) -> DataFrame:
-        return self["payments"].dropDuplicates(["payment_id"])
+    def _once(self, name: str, key: str, where: Column | None) -> DataFrame:
+        rows = self[name]
+        return (rows if where is None else rows.filter(where)).dropDuplicates([key])
 
-    def requests_once(self) -> DataFrame:
-        return self.memo("requests_once",
-                         lambda: self["requests"].dropDuplicates(["request_id"]))
+    def orders_once(self, where: Column | None = None) -> DataFrame:
+        return self._once("customer_orders", "order_id", where)
+
+    def payments_once(self, where: Column | None = None) -> DataFrame:
+        return self._once("payments", "payment_id", where)
+
+    def requests_once(self, where: Column | None = None) -> DataFrame:
+        return self._once("requests", "request_id", where)
 
     def lines_once(self, partition_by: str | None = None) -> DataFrame:
         """Distinct order lines; ``partition_by`` co-locates them for a later join or window."""

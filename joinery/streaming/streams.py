@@ -3,9 +3,10 @@
 Two shapes are used:
 
 * **Running sums** (paid orders, production receipts, order balances): a streaming aggregation
-  whose state lives in the checkpoint's state store; each micro-batch's changed rows are written
-  as one batch folder, and the current value of a key is its row in the newest batch.  Sums do
-  not depend on arrival order.
+  whose state lives in the checkpoint's state store, kept by id alone; each micro-batch's changed
+  sums are written as one batch folder, and the current sum of a key is its row in the newest
+  batch.  Prices and ordered quantities are joined when the result is read, so a change in them
+  never starts a sum anew.  Sums do not depend on arrival order.
 * **Ordered replays** (stock allocation, status transitions, period sales): the outcome for a key
   depends on every earlier call in request_id order, so a late call can change rows already
   emitted.  Each micro-batch lands its rows, finds the keys it affects (products, orders,
@@ -62,18 +63,16 @@ def stream_paid_orders(t: Tables, source: str, folders: StreamFolders,
     stored = (t.orders_once().select("order_id", "price")
               .join(settled_before(t), "order_id", "left")
               .withColumn("_stored_settled", F.coalesce(F.col("_stored_settled"), F.lit(0))))
-    totals = (calls.join(stored, "order_id", "inner")
-              .groupBy("order_id", "price", "_stored_settled")
+    totals = (calls.join(stored.select("order_id"), "order_id", "inner")
+              .groupBy("order_id")
               .agg(F.sum(F.when(F.col("status") == labels.PAYMENT_SETTLED, F.col("amount"))
                          .otherwise(F.lit(0))).alias("_new")))
-    updates = totals.select(
-        "order_id", (F.col("_stored_settled") + F.col("_new")).cast("decimal(20,2)")
-        .alias("settled_total"),
-        ((F.col("_stored_settled") + F.col("_new")) >= F.col("price")).alias("paid"))
     path = folders.output("updates")
-    run_until_caught_up(updates, folders, lambda df, bid: write_batch(df, path, bid), "update")
-    return conform(latest_per_key(read_batches(spark, path, PAID_COLUMNS), ["order_id"]),
-                   PAID_COLUMNS)
+    run_until_caught_up(totals, folders, lambda df, bid: write_batch(df, path, bid), "update")
+    now = latest_per_key(read_batches(spark, path, "order_id bigint, _new decimal(20,2)"), ["order_id"])
+    settled = F.col("_stored_settled") + F.col("_new")
+    return conform(now.join(stored, "order_id").select(
+        "order_id", settled.alias("settled_total"), (settled >= F.col("price")).alias("paid")), PAID_COLUMNS)
 
 
 RECEIPT_COLUMNS = "production_order_id bigint, product_id bigint, received_quantity bigint, completed boolean"
@@ -94,10 +93,7 @@ def stream_production_receipts(t: Tables, source: str, folders: StreamFolders,
               .dropDuplicates(["production_id", "production_order_id"])
               .select("production_order_id", "quantity")
               .join(orders, "production_order_id", "inner"))
-    progress = (output.groupBy("production_order_id", "product_id", "_ordered")
-                .agg(F.sum("quantity").alias("received_quantity"))
-                .withColumn("completed", F.col("received_quantity") >= F.col("_ordered"))
-                .drop("_ordered"))
+    progress = output.groupBy("production_order_id").agg(F.sum("quantity").alias("received_quantity"))
     updates, credits = folders.output("updates"), folders.output("stock_credits")
     run_until_caught_up(progress, folders, lambda df, bid: write_batch(df, updates, bid),
                         "update", name="progress")
@@ -106,8 +102,10 @@ def stream_production_receipts(t: Tables, source: str, folders: StreamFolders,
         write_batch(df.groupBy("product_id").agg(F.sum("quantity").alias("credited")), credits, bid)
 
     run_until_caught_up(output, folders, credit, name="credits")
-    return conform(latest_per_key(read_batches(spark, updates, RECEIPT_COLUMNS),
-                                  ["production_order_id"]), RECEIPT_COLUMNS)
+    now = latest_per_key(read_batches(spark, updates, "production_order_id bigint, received_quantity bigint"),
+                         ["production_order_id"])
+    return conform(now.join(orders, "production_order_id").withColumn(
+        "completed", F.col("received_quantity") >= F.col("_ordered")), RECEIPT_COLUMNS)
 
 
 def stock_credits(spark: SparkSession, folders: StreamFolders) -> DataFrame:
@@ -128,15 +126,15 @@ def stream_order_balances(t: Tables, source: str, folders: StreamFolders,
     spark = t.spark
     orders = t.orders_once().select("order_id", F.col("price").alias("order_total"))
     payments = (table_stream(spark, source, "payments", files_per_batch)
-                .dropDuplicates(["payment_id"]).join(orders, "order_id", "inner"))
-    sums = (payments.groupBy("order_id", "order_total")
+                .dropDuplicates(["payment_id"]).join(orders.select("order_id"), "order_id", "inner"))
+    sums = (payments.groupBy("order_id")
             .agg(F.sum(F.when(F.col("status") != labels.PAYMENT_CANCELLED, F.col("price"))
-                       .otherwise(F.lit(0))).alias("paid_amount"))
-            .withColumn("outstanding_amount", F.col("order_total") - F.col("paid_amount")))
+                       .otherwise(F.lit(0))).alias("paid_amount")))
     path = folders.output("updates")
     run_until_caught_up(sums, folders, lambda df, bid: write_batch(df, path, bid), "update")
-    return conform(latest_per_key(read_batches(spark, path, BALANCE_COLUMNS), ["order_id"]),
-                   BALANCE_COLUMNS)
+    now = latest_per_key(read_batches(spark, path, "order_id bigint, paid_amount decimal(20,2)"), ["order_id"])
+    return conform(now.join(orders, "order_id").withColumn(
+        "outstanding_amount", F.col("order_total") - F.col("paid_amount")), BALANCE_COLUMNS)
 
 
 INGEST_COLUMNS = schema.TABLE_DDL["requests"]
@@ -169,7 +167,7 @@ ALLOCATION_COLUMNS = procedures.LINE_COLUMNS
 
 def _land(df: DataFrame, path: str, batch_id: int, partition_by: list[str]) -> DataFrame:
     write_batch(df, path, batch_id, partition_by)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)  # also when nothing has landed yet
 
 
 def stream_stock_allocation(t: Tables, source: str, folders: StreamFolders,
