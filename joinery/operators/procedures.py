@@ -197,9 +197,12 @@ def _validate_lines(t: Tables, rules: str) -> DataFrame:
     checks = [(F.col("product_id").isNull() | F.col("_prod").isNull(), "unknown_product"),
               (~_order_known(r), "unknown_order"),
               (bad_qty, "bad_quantity")]
+    missing = F.col("order_detail_id").isNull()
     if rules == STRICT:
-        checks += [(F.col("unit_price").isNull(), "missing_parameter"),
+        checks += [(missing | F.col("unit_price").isNull(), "missing_parameter"),
                    (F.col("units_in_stock") < F.col("quantity"), "insufficient_stock")]
+    else:
+        checks.append((missing, "missing_parameter"))
     r = r.withColumn("reason", first_reason(*checks))
     r = _claims(r, "order_detail_id", t["order_details"], F.col("reason").isNull())
     r = r.withColumn("reason", F.coalesce(F.col("reason"),
@@ -325,16 +328,20 @@ STATUS_COLUMNS = (
 )
 
 
-def update_order_statuses(t: Tables) -> Outcome:
-    """Status calls in order with no transition rules; every call reports old and new status."""
-    r = _join_orders(calls(t, "update_order_status"), t, BACKORDER)
+def _status_rows(t: Tables, rules: str) -> DataFrame:
+    r = _join_orders(calls(t, "update_order_status"), t, rules)
     reason = first_reason(
         (F.col("order_id").isNull() | F.col("status").isNull(), "missing_parameter"),
         (~_order_known(r), "unknown_order"))
-    r = cut(r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()))
+    return cut(r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()))
+
+
+def update_order_statuses(t: Tables, rules: str = BACKORDER) -> Outcome:
+    """Status calls in order with no transition rules; every call reports old and new status."""
+    r = _status_rows(t, rules)
     accepted = r.filter(F.col("accepted"))
     touched = accepted.select("order_id").distinct()
-    seeds = (known_orders(t, BACKORDER).join(touched, "order_id", "left_semi")
+    seeds = (known_orders(t, rules).join(touched, "order_id", "left_semi")
              .select("order_id", F.coalesce(F.col("_created_by"), F.lit(-1)).alias("request_id"),
                      "status", F.lit(True).alias("_seed")))
     events = seeds.unionByName(accepted.select("order_id", "request_id", "status",
@@ -345,11 +352,41 @@ def update_order_statuses(t: Tables) -> Outcome:
                .select("request_id", "old_status", F.col("status").alias("new_status")))
     report = cut(r.join(changes, "request_id", "left"))
     last = accepted.groupBy("order_id").agg(F.max_by("status", "request_id").alias("status"))
-    orders = _update(_orders_after_creation(t, BACKORDER), "order_id", last)
+    orders = _update(_orders_after_creation(t, rules), "order_id", last)
     return Outcome(report=conform(report, STATUS_COLUMNS),
                    tables={"customer_orders": orders}, rejected=_rejected(report))
 
 
+STRICT_STATUS_COLUMNS = STATUS_COLUMNS + ", units_deducted bigint"
+
+
+def update_order_statuses_strict(t: Tables) -> Outcome:
+    """Status calls that also take an order's stored lines from stock when they complete it.
+
+    Stock may go negative.  An order that is completed again is deducted again.
+    """
+    outcome = update_order_statuses(t, STRICT)
+    completed = outcome.report.filter(
+        F.col("accepted") & (F.col("new_status") == labels.ORDER_COMPLETED)
+        & ~F.col("old_status").eqNullSafe(labels.ORDER_COMPLETED))
+    times = completed.groupBy("order_id").agg(F.count("*").alias("_times"))
+    lines = (t.lines_once("order_id").join(times, "order_id")
+             .join(_flag(t["products"], "product_id", "_prod"), "product_id", "left_semi"))
+    lines = cut(lines.select("order_id", "product_id", "quantity", "_times"))
+    units = lines.groupBy("order_id").agg(F.sum("quantity").alias("_units"))
+    taken = lines.groupBy("product_id").agg(F.sum(F.col("quantity") * F.col("_times")).alias("_taken"))
+    per_call = completed.select("request_id", "order_id").join(units, "order_id").select(
+        "request_id", "_units")
+    report = outcome.report.join(per_call, "request_id", "left").withColumn(
+        "units_deducted", F.when(F.col("accepted"), F.coalesce("_units", F.lit(0))))
+    products = (t["products"].join(taken, "product_id", "left")
+                .withColumn("units_in_stock",
+                            F.col("units_in_stock") - F.coalesce(F.col("_taken"), F.lit(0)))
+                .drop("_taken"))
+    return Outcome(report=conform(report, STRICT_STATUS_COLUMNS),
+                   tables={**outcome.tables, "products": products}, rejected=outcome.rejected)
+
+
 # Payments ---------------------------------------------------------------------------------------
 
 PAYMENT_COLUMNS = (
@@ -443,16 +480,24 @@ PRODUCTION_COLUMNS = (
 )
 
 
-def _production_rows(t: Tables, rules: str) -> DataFrame:
+def _production_rows(t: Tables, rules: str, added_lines: DataFrame | None = None) -> DataFrame:
+    """Production-order calls with their validation outcome.
+
+    ``added_lines`` (order_detail_id, request_id) can be named by calls later than their own.
+    """
     products = _flag(t["products"], "product_id", "_prod")
-    lines = _flag(t["order_details"], "order_detail_id", "_line")
+    lines = _flag(t["order_details"], "order_detail_id", "_line").withColumn("_since", F.lit(-1))
+    if added_lines is not None:
+        lines = lines.unionByName(added_lines.select(
+            "order_detail_id", F.lit(True).alias("_line"), F.col("request_id").alias("_since")))
     r = (calls(t, "create_production_order").join(products, "product_id", "left")
          .join(lines, "order_detail_id", "left"))
     checks = []
     if rules == STRICT:
         checks.append((F.col("order_detail_id").isNull(), "missing_parameter"))
     checks += [(F.col("product_id").isNull() | F.col("_prod").isNull(), "unknown_product"),
-               (F.col("order_detail_id").isNotNull() & F.col("_line").isNull(), "unknown_line"),
+               (F.col("order_detail_id").isNotNull()
+                & (F.col("_line").isNull() | (F.col("_since") >= F.col("request_id"))), "unknown_line"),
                (F.col("quantity").isNull() | (F.col("quantity") < 0), "bad_quantity")]
     r = r.withColumn("reason", first_reason(*checks))
     r = _claims(r, "production_order_id", t["production_orders"], F.col("reason").isNull())
@@ -797,7 +842,8 @@ r AS (SELECT DISTINCT * FROM requests WHERE kind = 'add_order_line'),
 c AS (SELECT r.*, p.unit_price AS product_price, p.units_in_stock AS s0,
              CASE WHEN r.product_id IS NULL OR p.product_id IS NULL THEN 'unknown_product'
                   WHEN NOT ({_ORDER_OK}) THEN 'unknown_order'
-                  WHEN r.quantity IS NULL OR r.quantity < 0 THEN 'bad_quantity' END AS early
+                  WHEN r.quantity IS NULL OR r.quantity < 0 THEN 'bad_quantity'
+                  WHEN r.order_detail_id IS NULL THEN 'missing_parameter' END AS early
       FROM r LEFT JOIN products p ON p.product_id = r.product_id
       LEFT JOIN known k ON k.order_id = r.order_id),
 f AS (SELECT order_detail_id, min(request_id) AS first FROM c WHERE early IS NULL GROUP BY 1),
@@ -836,6 +882,16 @@ SELECT x.request_id, x.order_id, x.reason IS NULL AS accepted, x.reason, ch.old_
 FROM x LEFT JOIN (SELECT * FROM ch WHERE NOT seed) ch ON ch.request_id = x.request_id
 """
 
+UPDATE_ORDER_STATUSES_STRICT_SQL = f"""
+WITH s AS ({UPDATE_ORDER_STATUSES_SQL.replace(CREATE_ORDERS_SQL, CREATE_ORDERS_STRICT_SQL)}),
+u AS (SELECT order_id, sum(quantity) AS units FROM (SELECT DISTINCT * FROM order_details)
+      WHERE product_id IN (SELECT product_id FROM products) GROUP BY order_id)
+SELECT s.*, CASE WHEN NOT accepted THEN NULL
+                 WHEN new_status = 'Zakończone' AND old_status IS DISTINCT FROM 'Zakończone'
+                 THEN coalesce(units, 0) ELSE 0 END AS units_deducted
+FROM s LEFT JOIN u ON u.order_id = s.order_id
+"""
+
 REGISTER_PAYMENTS_SQL = f"""
 WITH {_known(CREATE_ORDERS_SQL)},
 r AS (SELECT DISTINCT * FROM requests WHERE kind = 'register_payment'),
@@ -988,7 +1044,7 @@ r AS (SELECT DISTINCT * FROM requests WHERE kind = 'add_order_line'),
 c AS (SELECT r.*, CASE WHEN r.product_id IS NULL OR p.product_id IS NULL THEN 'unknown_product'
                        WHEN NOT ({_ORDER_OK}) THEN 'unknown_order'
                        WHEN r.quantity IS NULL OR r.quantity < 0 THEN 'bad_quantity'
-                       WHEN r.unit_price IS NULL THEN 'missing_parameter'
+                       WHEN r.unit_price IS NULL OR r.order_detail_id IS NULL THEN 'missing_parameter'
                        WHEN p.units_in_stock < r.quantity THEN 'insufficient_stock' END AS early
       FROM r LEFT JOIN products p ON p.product_id = r.product_id
       LEFT JOIN known k ON k.order_id = r.order_id),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from joinery.operators import (analytics, customers, integrity, inventory, orders, periods,
                                procedures, production, requests, triggers)
 from joinery.operators.procedures import Outcome
-from joinery.plans import catalog, export, ingest
+from joinery.plans import backorder, catalog, export, ingest
 from joinery.session import new_output_dir
 from joinery.sources.sinks import write_table, write_tables
 from joinery.sources.tables import Tables
@@ -172,6 +172,8 @@ create_production_orders = _writing(procedures.create_production_orders,
                                     "create_production_orders")
 create_production_orders_strict = _writing(procedures.create_production_orders_strict,
                                            "create_production_orders_strict")
+update_order_statuses_strict = _writing(procedures.update_order_statuses_strict,
+                                        "update_order_statuses_strict")
 register_payments = _writing(procedures.register_payments, "register_payments")
 register_payments_strict = _writing(procedures.register_payments_strict,
                                     "register_payments_strict")
@@ -239,5 +241,5 @@ def _replay_job(rules: str, name: str):
     return job
 
 
-apply_requests_backorder = _replay_job(procedures.BACKORDER, "apply_requests_backorder")
+apply_requests_backorder = _writing(backorder.apply_requests_backorder, "apply_requests_backorder")
 apply_requests_strict = _replay_job(procedures.STRICT, "apply_requests_strict")

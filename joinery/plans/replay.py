@@ -227,49 +227,6 @@ def _apply_stock(t: Tables, folded: DataFrame) -> DataFrame:
     return P._update(t["products"], "product_id", final)
 
 
-def _replay_backorder(t, orders_created, line_rows, new_lines, new_production, payment_rows):
-    accepted = line_rows.filter(F.col("accepted"))
-    takes = accepted.select("product_id", "request_id", F.lit(1).alias("step"),
-                            F.lit("take").alias("event"), "quantity")
-    folded = cut(fold_stock(t, _stock_events(t, P.BACKORDER, takes)))
-    base_key = P._max_key(t["production_orders"].select("production_order_id").unionByName(
-        new_production.select("production_order_id")), "production_order_id")
-    shortfalls = (folded.filter((F.col("event") == "take") & (F.col("shortfall") > 0))
-                  .join(accepted.select("request_id", "order_detail_id", "issued_at"),
-                        "request_id")
-                  .select((F.lit(base_key) + F.col("request_id")).alias("production_order_id"),
-                          "order_detail_id", F.col("issued_at").alias("order_date"),
-                          "product_id", F.col("shortfall").alias("quantity"),
-                          F.lit(labels.PRODUCTION_PLANNED).alias("status")))
-    production_orders = _close_statuses(
-        t, P._append(P._append(t["production_orders"], new_production), shortfalls))
-    # Order status: the last status-setting call per order wins; a payment sets paid.
-    seeds = P.known_orders(t, P.BACKORDER).select(
-        "order_id", F.coalesce(F.col("_created_by"), F.lit(-1)).alias("request_id"), "status")
-    updates = (calls(t, "update_order_status").join(
-        P.update_order_statuses(t).report.filter(F.col("accepted")).select("request_id"),
-        "request_id").select("order_id", "request_id", "status"))
-    paid = payment_rows.filter(F.col("accepted")).select(
-        "order_id", "request_id", F.lit(labels.ORDER_PAID).alias("status"))
-    last = (seeds.unionByName(updates).unionByName(paid).groupBy("order_id")
-            .agg(F.max_by("status", "request_id").alias("status")))
-    orders = orders_created.tables["customer_orders"]
-    repriced = P.repriced_orders(t.replace(customer_orders=orders), new_lines).select(
-        "order_id", F.col("new_price").alias("price"))
-    orders = P._update(P._update(orders, "order_id", last), "order_id", repriced)
-    new_payments = payment_rows.filter(F.col("accepted")).select(
-        "payment_id", "order_id", F.col("amount").alias("price"),
-        F.col("event_date").alias("payment_date"),
-        F.coalesce(F.col("status"), F.lit(labels.PAYMENT_SETTLED)).alias("status"))
-    return {
-        "customer_orders": orders,
-        "order_details": P._append(t["order_details"], new_lines),
-        "payments": P._append(t["payments"], new_payments),
-        "production_orders": production_orders,
-        "products": _apply_stock(t, folded),
-    }
-
-
 def _replay_strict(t, orders_created, line_rows, new_lines, production_rows, new_production,
                    payment_rows):
     known = P.known_orders(t, P.STRICT)

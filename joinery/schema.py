@@ -59,6 +59,12 @@ TABLE_DDL = {
 TABLES = tuple(TABLE_DDL)
 DOMAIN_TABLES = tuple(t for t in TABLES if t != "requests")
 
+# Production output recorded while the calls came in: read beside the log, not one of the stored tables.
+OUTPUT_LOG = (
+    "output_id BIGINT, after_request_id BIGINT, recorded_at TIMESTAMP_NTZ, production_id BIGINT, "
+    "production_order_id BIGINT, quantity BIGINT, status STRING"
+)
+
 # Primary keys; two tables have composite keys.
 PRIMARY_KEYS = {
     "customers": ("customer_id",),
@@ -167,7 +173,7 @@ def columns(declaration: str) -> StructType:
 
 def struct(table: str) -> StructType:
     """The declared schema of a stored table as a StructType."""
-    return columns(TABLE_DDL[table])
+    return columns(OUTPUT_LOG if table == "output_records" else TABLE_DDL[table])
 
 
 def required_columns(table: str) -> list[str]:

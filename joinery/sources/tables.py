@@ -40,7 +40,7 @@ class Tables(Mapping):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if self.path is None or name not in schema.TABLE_DDL:
+            if self.path is None or name not in (*schema.TABLES, "output_records"):
                 raise KeyError(name)
             self._frames[name] = read_table(self.spark, self.path, name)
         return self._frames[name]

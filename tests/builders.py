@@ -10,7 +10,7 @@ from joinery.sources.tables import Tables
 
 def build_tables(spark: SparkSession, **rows: list[dict]) -> Tables:
     frames = {}
-    for name in schema.TABLES:
+    for name in (*schema.TABLES, "output_records"):
         struct = schema.struct(name)
         data = [tuple(r.get(f.name) for f in struct.fields) for r in rows.get(name, [])]
         frames[name] = spark.createDataFrame(data, struct)
