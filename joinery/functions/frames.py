@@ -29,9 +29,12 @@ def cut(df: DataFrame) -> DataFrame:
 
 
 def running_total(df: DataFrame, key: str, order: str, value: Column | str, out: str,
-                  inclusive: bool = False, slices: int | None = None) -> DataFrame:
+                  inclusive: bool = False, slices: int | None = None,
+                  ties: tuple[str, ...] = ()) -> DataFrame:
     """Add ``out``: per ``key``, the sum of ``value`` over rows earlier in ``order``.
 
+    Rows with the same ``order`` follow each other by the columns of ``ties``.
+
     A plain window partitioned by ``key`` would put a hot key (say one product with a third of
     all requests) into one task.  Instead the ``order`` range is cut into ``slices`` slices:
     running sums are taken within each (key, slice), slice totals are summed per key (a small
@@ -51,7 +54,7 @@ def running_total(df: DataFrame, key: str, order: str, value: Column | str, out:
         "_slice", F.floor((F.col(order) - F.lit(int(lo))) / F.lit(width)).cast("long"))
     tagged = tagged.repartition(key, "_slice")
     frame_end = Window.currentRow if inclusive else -1
-    within = Window.partitionBy(key, "_slice").orderBy(order).rowsBetween(
+    within = Window.partitionBy(key, "_slice").orderBy(order, *ties).rowsBetween(
         Window.unboundedPreceding, frame_end)
     tagged = tagged.withColumn("_within", F.coalesce(F.sum("_v").over(within), F.lit(0)))
     totals = tagged.groupBy(key, "_slice").agg(F.sum("_v").alias("_t"))

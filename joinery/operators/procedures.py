@@ -19,16 +19,13 @@ Order in the batch matters in three places, each handled without a per-row loop
   request_id per key, joined back;
 * running stock and payment totals: a skew-safe running sum
   (:func:`joinery.functions.frames.running_total`);
-* all-or-nothing stock withdrawals: products whose withdrawals all fit are settled by the running
-  sum; only the tail after a product's first refusal is folded in request_id order inside
-  ``mapInPandas``, one product at a time, streaming through Arrow batches.
+* all-or-nothing stock withdrawals: an ordered log per product (:mod:`joinery.operators.stock`).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +33,7 @@ from joinery import labels, schema
 from joinery.functions.frames import conform, cut, running_total
 from joinery.functions.money import round_cents
 from joinery.operators.orders import priced_orders
+from joinery.operators import stock
 from joinery.operators.production import production_days_for
 from joinery.operators.requests import calls, first_reason
 from joinery.sources.tables import Tables
@@ -189,7 +187,8 @@ def _line_rows(t: Tables, rules: str) -> DataFrame:
     return t.memo(("line_rows", rules), lambda: cut(_validate_lines(t, rules)))
 
 
-def _validate_lines(t: Tables, rules: str) -> DataFrame:
+def _checked_lines(t: Tables, rules: str) -> DataFrame:
+    """Order-line calls with the first failing check that needs neither stock nor other lines."""
     products = t["products"].select("product_id", F.lit(True).alias("_prod"),
                                     F.col("unit_price").alias("_product_price"), "units_in_stock")
     r = _join_orders(calls(t, "add_order_line"), t, rules).join(products, "product_id", "left")
@@ -199,11 +198,20 @@ def _validate_lines(t: Tables, rules: str) -> DataFrame:
               (bad_qty, "bad_quantity")]
     missing = F.col("order_detail_id").isNull()
     if rules == STRICT:
-        checks += [(missing | F.col("unit_price").isNull(), "missing_parameter"),
-                   (F.col("units_in_stock") < F.col("quantity"), "insufficient_stock")]
-    else:
-        checks.append((missing, "missing_parameter"))
-    r = r.withColumn("reason", first_reason(*checks))
+        missing = missing | F.col("unit_price").isNull()
+    return r.withColumn("reason", first_reason(*checks, (missing, "missing_parameter")))
+
+
+def _validate_lines(t: Tables, rules: str) -> DataFrame:
+    r = _checked_lines(t, rules)
+    if rules == STRICT:
+        short = F.when(F.col("units_in_stock") < F.col("quantity"), F.lit("insufficient_stock"))
+        r = r.withColumn("reason", F.coalesce("reason", short))
+    return _first_claims(t, r)
+
+
+def _first_claims(t: Tables, r: DataFrame) -> DataFrame:
+    """Give each line id to the first valid call that asks for it."""
     r = _claims(r, "order_detail_id", t["order_details"], F.col("reason").isNull())
     r = r.withColumn("reason", F.coalesce(F.col("reason"),
                                           F.when(F.col("_dup"), F.lit("duplicate_key"))))
@@ -624,67 +632,23 @@ DECREASE_COLUMNS = (
     "request_id bigint, product_id bigint, quantity bigint, accepted boolean, reason string, "
     "error_code int, stock_before bigint, stock_after bigint"
 )
-_FOLD_SCHEMA = "request_id bigint, _ok boolean, stock_before bigint, stock_after bigint"
-
-
-def _fold_withdrawals(batches):
-    """All-or-nothing withdrawals in request_id order, per product, across Arrow batches.
-
-    Rows arrive sorted by (product_id, request_id); ``_start`` is the product's stock before
-    its first row here.  Only a running balance is held, never a whole product.
-    """
-    product, balance = None, None
-    for pdf in batches:
-        ok, before, after = [], [], []
-        for pid, start, qty in zip(pdf["product_id"], pdf["_start"], pdf["quantity"]):
-            if pid != product:
-                product, balance = pid, int(start)
-            before.append(balance)
-            if balance >= qty:
-                balance -= int(qty)
-                ok.append(True)
-            else:
-                ok.append(False)
-            after.append(balance)
-        yield pd.DataFrame({"request_id": pdf["request_id"], "_ok": ok,
-                            "stock_before": before, "stock_after": after})
 
 
 def decrease_stock(t: Tables) -> Outcome:
     """Withdrawals applied all-or-nothing per product in request_id order.
 
-    A withdrawal larger than the remaining stock is refused (50004) and takes nothing.  Calls
-    before a product's first refusal are settled with a running sum; only the rest is folded.
+    A withdrawal larger than the remaining stock is refused (50004) and takes nothing.
     """
-    stock = t["products"].select("product_id", F.col("units_in_stock").alias("_s0"),
-                                 F.lit(True).alias("_prod"))
-    r = calls(t, "decrease_stock").join(stock, "product_id", "left")
-    r = r.withColumn("reason", first_reason(
-        (F.col("product_id").isNull() | F.col("_prod").isNull(), "unknown_product"),
-        (F.col("quantity").isNull() | (F.col("quantity") < 0), "bad_quantity")))
-    r = cut(r)
-    valid = running_total(r.filter(F.col("reason").isNull()), "product_id", "request_id",
-                          "quantity", "_upto", inclusive=True)
-    fits = F.col("_s0") - F.col("_upto") >= 0
-    first_refusal = (valid.filter(~fits).groupBy("product_id")
-                     .agg(F.min("request_id").alias("_first_refusal")))
-    valid = valid.join(first_refusal, "product_id", "left")
-    head = valid.filter(F.col("_first_refusal").isNull()
-                        | (F.col("request_id") < F.col("_first_refusal")))
-    head = head.select("request_id", F.lit(True).alias("_ok"),
-                       (F.col("_s0") - F.col("_upto") + F.col("quantity")).alias("stock_before"),
-                       (F.col("_s0") - F.col("_upto")).alias("stock_after"))
-    tail = valid.filter(F.col("request_id") >= F.col("_first_refusal"))
-    starts = (tail.filter(F.col("request_id") == F.col("_first_refusal"))
-              .select("product_id",
-                      (F.col("_s0") - F.col("_upto") + F.col("quantity")).alias("_start")))
-    tail = (cut(tail.select("product_id", "request_id", "quantity").join(starts, "product_id"))
-            .repartition("product_id").sortWithinPartitions("product_id", "request_id"))
-    folded = tail.mapInPandas(_fold_withdrawals, _FOLD_SCHEMA)
-    outcome = head.unionByName(folded)
-    report = r.join(outcome, "request_id", "left")
-    report = report.withColumn("reason", F.coalesce(
-        F.col("reason"), F.when(~F.col("_ok"), F.lit("insufficient_stock"))))
+    r = calls(t, "decrease_stock").join(_flag(t["products"], "product_id", "_prod"), "product_id", "left")
+    r = cut(r.withColumn("reason", first_reason(
+        (F.col("_prod").isNull(), "unknown_product"),
+        (F.col("quantity").isNull() | (F.col("quantity") < 0), "bad_quantity"))))
+    log = r.where("reason IS NULL").select(
+        "product_id", "request_id", F.lit(0).cast("long").alias("output_id"), "quantity",
+        F.lit(stock.WITHDRAW).alias("event"))
+    results = stock.run_stock_log(log, t["products"]).drop("product_id", "output_id")
+    report = r.join(results, "request_id", "left").withColumn("reason", F.coalesce(
+        F.col("reason"), F.when(~F.col("granted"), F.lit("insufficient_stock"))))
     report = cut(report.withColumn("accepted", F.col("reason").isNull())
                  .withColumn("error_code",
                              F.when(F.col("reason") == "unknown_product", F.lit(50003))
@@ -883,7 +847,7 @@ FROM x LEFT JOIN (SELECT * FROM ch WHERE NOT seed) ch ON ch.request_id = x.reque
 """
 
 UPDATE_ORDER_STATUSES_STRICT_SQL = f"""
-WITH s AS ({UPDATE_ORDER_STATUSES_SQL.replace(CREATE_ORDERS_SQL, CREATE_ORDERS_STRICT_SQL)}),
+WITH s AS ({UPDATE_ORDER_STATUSES_SQL.replace(_known(CREATE_ORDERS_SQL), _known(CREATE_ORDERS_STRICT_SQL))}),
 u AS (SELECT order_id, sum(quantity) AS units FROM (SELECT DISTINCT * FROM order_details)
       WHERE product_id IN (SELECT product_id FROM products) GROUP BY order_id)
 SELECT s.*, CASE WHEN NOT accepted THEN NULL

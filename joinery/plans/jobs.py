@@ -13,10 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joinery.operators import (analytics, customers, integrity, inventory, orders, periods,
-                               procedures, production, requests, triggers)
+from joinery.operators import (accounts, analytics, customers, integrity, inventory, orders, periods,
+                               procedures, production, readiness, repair, requests, triggers)
 from joinery.operators.procedures import Outcome
-from joinery.plans import backorder, catalog, export, ingest
+from joinery.plans import alternate, backorder, catalog, export, ingest, strict
 from joinery.session import new_output_dir
 from joinery.sources.sinks import write_table, write_tables
 from joinery.sources.tables import Tables
@@ -153,6 +153,7 @@ shared_emails = _report(integrity.shared_emails)
 approx_customers_by_period = _report(analytics.approx_customers_by_period)
 payment_delay_quantiles = _report(analytics.payment_delay_quantiles)
 approx_top_products = _report(analytics.approx_top_products)
+order_ready_dates = _report(readiness.order_ready_dates)
 late_order_risk = _report(analytics.late_order_risk)
 weekly_demand_forecast = _report(analytics.weekly_demand_forecast)
 shortfall_production_orders = _report(triggers.shortfall_production_orders)
@@ -184,6 +185,9 @@ receive_production = _writing(triggers.receive_production, "receive_production")
 deduct_completed_orders = _writing(triggers.deduct_completed_orders, "deduct_completed_orders")
 mark_paid_orders = _writing(triggers.mark_paid_orders, "mark_paid_orders")
 mark_ready_lines = _writing(triggers.mark_ready_lines, "mark_ready_lines")
+customer_accounts = _writing(accounts.customer_accounts, "customer_accounts")
+repair_references = _writing(repair.repair_references, "repair_references")
+load_alternate_schema = _writing(alternate.load_alternate_schema, "load_alternate_schema")
 
 
 def cascade_delete(spark: SparkSession, path: str) -> DataFrame:
@@ -228,18 +232,5 @@ stream_sales_by_period = _stream_job(lambda *a: _streams().stream_sales_by_perio
 
 # Replays ----------------------------------------------------------------------------------------
 
-def _replay_job(rules: str, name: str):
-    def job(spark: SparkSession, path: str) -> DataFrame:
-        from joinery.plans.replay import apply_requests
-        summary, state = apply_requests(_tables(spark, path), rules)
-        folder = new_output_dir(spark, name)
-        write_tables(state, f"{folder}/tables")
-        write_table(summary, f"{folder}/summary")
-        return spark.read.parquet(f"{folder}/summary")
-    job.__name__ = name
-    job.__doc__ = f"Replay the whole request log under the {rules} rules and write every table."
-    return job
-
-
 apply_requests_backorder = _writing(backorder.apply_requests_backorder, "apply_requests_backorder")
-apply_requests_strict = _replay_job(procedures.STRICT, "apply_requests_strict")
+apply_requests_strict = _writing(strict.apply_requests_strict, "apply_requests_strict")

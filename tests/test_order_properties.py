@@ -8,6 +8,7 @@ from decimal import Decimal as D
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from joinery.operators import stock as stock_log
 from joinery.functions.frames import running_total
 from joinery.operators import procedures
 from tests.builders import build_tables, request
@@ -88,33 +89,29 @@ def test_withdrawals_equal_one_call_at_a_time(spark, calls, stock):
     assert got == expected
 
 
-mixed = st.lists(st.tuples(st.sampled_from(["decrease_stock", "increase_stock", "add_order_line"]),
+mixed = st.lists(st.tuples(st.sampled_from([stock_log.WITHDRAW, stock_log.ADD, stock_log.TAKE]),
                            st.sampled_from([1, 1, 1, 2]), st.integers(0, 8)),
                  min_size=1, max_size=30)
 
 
 @SETTINGS
 @given(calls=mixed, stock=stocks)
-def test_replayed_stock_equals_one_call_at_a_time(spark, calls, stock):
-    from joinery.plans.replay import apply_requests
-    log = [request(i + 1, kind, T0, product_id=p, quantity=q, order_id=1,
-                   order_detail_id=100 + i) for i, (kind, p, q) in enumerate(calls)]
-    t = build_tables(spark, products=_products(stock), requests=log,
-                     customer_orders=[{"order_id": 1, "customer_id": 1, "order_date": T0,
-                                       "planed_ready_date": T0, "collect_date": None,
-                                       "discount": D("0.00"), "price": D("0.00"),
-                                       "status": "Nowe"}])
-    _, state = apply_requests(t)
-    got = {r.product_id: r.units_in_stock for r in state["products"].collect()}
-    left = dict(stock)
-    for kind, p, q in calls:
-        if kind == "increase_stock":
+def test_stock_log_equals_one_event_at_a_time(spark, calls, stock):
+    log = spark.createDataFrame(
+        [(i, 0, kind, p, q) for i, (kind, p, q) in enumerate(calls)],
+        "request_id long, output_id long, event string, product_id long, quantity long")
+    products = build_tables(spark, products=_products(stock))["products"]
+    got = {r.request_id: r.stock_after for r in stock_log.run_stock_log(log, products, slice_rows=5).collect()}
+    left, expected = dict(stock), {}
+    for i, (kind, p, q) in enumerate(calls):
+        if kind == stock_log.ADD:
             left[p] += q
-        elif kind == "decrease_stock" and left[p] >= q:
-            left[p] -= q
-        elif kind == "add_order_line":
+        elif kind == stock_log.TAKE:
             left[p] -= min(q, max(left[p], 0))
-    assert got == left
+        elif left[p] >= q:
+            left[p] -= q
+        expected[i] = left[p]
+    assert got == expected
 
 
 money = st.decimals(min_value=D("-99999.99"), max_value=D("9999999.99"), places=2,
