@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joinery import labels, schema
-from joinery.functions.frames import conform
+from joinery.functions.frames import conform, cut
 from joinery.operators import periods, procedures, triggers
 from joinery.operators.procedures import settled_before
 from joinery.sources.tables import Tables
@@ -174,14 +174,13 @@ def stream_stock_allocation(t: Tables, source: str, folders: StreamFolders,
                             files_per_batch: int | None = None) -> DataFrame:
     """Allocate stock to order-line calls in request_id order, however late they arrive.
 
-    Each micro-batch recomputes the products it affects: products of its own line calls, of
-    landed lines whose order it creates, and of landed lines claiming the same line ids.
+    Each micro-batch recomputes the products it affects: those of its own line calls and of landed lines
+    whose order it creates, and those of landed lines that ask for the same line ids.  The newest batch of
+    ``production_orders`` holds every shortfall's production order once.
     """
     spark = t.spark
     landed, results, touched = (folders.output("landed"), folders.output("results"),
                                 folders.output("touched"))
-    shortfalls = folders.output("shortfall_production_orders")
-    base_key = procedures._max_key(t["production_orders"], "production_order_id")
 
     def handle(batch: DataFrame, batch_id: int):
         batch = batch.filter(F.col("kind").isin("add_order_line", "create_order"))
@@ -189,31 +188,36 @@ def stream_stock_allocation(t: Tables, source: str, folders: StreamFolders,
         lines = log.filter(F.col("kind") == "add_order_line")
         new_lines = batch.filter(F.col("kind") == "add_order_line")
         new_orders = batch.filter(F.col("kind") == "create_order").select("order_id")
-        affected = (new_lines.select("product_id")
-                    .unionByName(lines.join(new_orders, "order_id", "left_semi").select("product_id"))
-                    .unionByName(lines.join(new_lines.select("order_detail_id"), "order_detail_id",
-                                            "left_semi").select("product_id"))
-                    .filter(F.col("product_id").isNotNull()).distinct())
-        subset = (log.filter(F.col("kind") == "create_order")
-                  .unionByName(lines.join(affected, "product_id", "left_semi"))
-                  .unionByName(new_lines.filter(F.col("product_id").isNull())))
+        changed = new_lines.unionByName(lines.join(new_orders, "order_id", "left_semi"))
+        affected = cut(changed.select("product_id").unionByName(
+            lines.join(changed.select("order_detail_id"), "order_detail_id", "left_semi").select("product_id"))
+            .filter(F.col("product_id").isNotNull()).distinct())
+        own = lines.join(affected, "product_id", "left_semi")
+        rivals = lines.join(own.select("order_detail_id"), "order_detail_id", "left_semi")
+        subset = cut(log.filter(F.col("kind") == "create_order").unionByName(own).unionByName(rivals)
+                     .unionByName(new_lines.filter(F.col("product_id").isNull()))
+                     .dropDuplicates(["request_id"]))
         outcome = procedures.add_order_lines(t.replace(requests=subset))
-        keyed = outcome.report.join(subset.select("request_id", "product_id", "order_detail_id",
-                                                  "issued_at"), "request_id")
-        write_batch(keyed, results, batch_id)
+        settled = subset.join(affected, "product_id", "left_semi").unionByName(
+            subset.filter(F.col("product_id").isNull()), allowMissingColumns=True)
+        write_batch(outcome.report.join(settled.select("request_id", "product_id", "order_detail_id",
+                                                       "issued_at"), "request_id"), results, batch_id)
         write_batch(affected, touched, batch_id)
-        write_batch(keyed.filter(F.col("shortfall") > 0).select(
-            "request_id", (F.lit(base_key) + F.col("request_id")).alias("production_order_id"),
-            "order_detail_id", F.col("issued_at").alias("order_date"), "product_id",
-            F.col("shortfall").alias("quantity"),
-            F.lit(labels.PRODUCTION_PLANNED).alias("status")), shortfalls, batch_id)
 
     stream = table_stream(spark, source, "requests", files_per_batch)
     run_until_caught_up(stream, folders, handle)
-    rows = read_batches(spark, results, ALLOCATION_COLUMNS + ", product_id bigint")
+    rows = read_batches(spark, results, ALLOCATION_COLUMNS + ", product_id bigint, order_detail_id bigint, "
+                        "issued_at timestamp_ntz")
     known = rows_of_latest_batch(rows.filter(F.col("product_id").isNotNull()),
                                  read_batches(spark, touched, "product_id bigint"), ["product_id"])
     unknown = latest_per_key(rows.filter(F.col("product_id").isNull()), ["request_id"])
+    base_key = procedures._max_key(t["production_orders"], "production_order_id")
+    newest = rows.agg(F.max("batch")).first()[0]
+    write_batch(known.filter(F.col("shortfall") > 0).select(
+        (F.lit(base_key) + F.col("request_id")).alias("production_order_id"), "order_detail_id",
+        F.col("issued_at").alias("order_date"), "product_id", F.col("shortfall").alias("quantity"),
+        F.lit(labels.PRODUCTION_PLANNED).alias("status")),
+        folders.output("production_orders"), -1 if newest is None else newest)
     return conform(known.unionByName(unknown, allowMissingColumns=True), ALLOCATION_COLUMNS)
 
 

@@ -24,8 +24,10 @@ from joinery.streaming.runner import StreamFolders
 from tests.conftest import assert_same_rows, data_dir, rows_of
 
 
-def _split(table: str, key: str, parts: int = 3) -> list[pa.Table]:
+def _split(table: str, key: str, change=None, parts: int = 3) -> list[pa.Table]:
     data = pq.read_table(os.path.join(data_dir(), f"{table}.parquet"))
+    if change:
+        data = change(data)
     keys = data.column(key).to_pylist()
     chunks = []
     for p in range(parts):
@@ -36,10 +38,10 @@ def _split(table: str, key: str, parts: int = 3) -> list[pa.Table]:
     return chunks
 
 
-def _run_in_two_steps(spark, tables, table, key, run):
+def _run_in_two_steps(spark, tables, table, key, run, change=None):
     source = tempfile.mkdtemp(prefix="stream-src-")
     state = StreamFolders(tempfile.mkdtemp(prefix="stream-state-"))
-    chunks = _split(table, key)
+    chunks = _split(table, key, change)
     for i, chunk in enumerate(chunks[:2]):
         pq.write_table(chunk, os.path.join(source, f"{table}_{i:02d}.parquet"))
     run(tables, source, state, 1)
@@ -72,6 +74,35 @@ def test_request_streams_equal_batch(name, spark, tables):
     assert_same_rows(got, expected)
 
 
+def test_allocation_when_products_compete_for_line_ids(spark, tables):
+    """Line ids are made to repeat, so calls for different products ask for one id in different batches."""
+    few = 3000
+
+    def share_ids(data: pa.Table) -> pa.Table:
+        ids = pa.array([None if n is None else -(n % few) for n in data.column("order_detail_id").to_pylist()],
+                       pa.int64())
+        return data.set_column(data.column_names.index("order_detail_id"), "order_detail_id", ids)
+
+    shared = tables["requests"].withColumn("order_detail_id", -(F.col("order_detail_id") % few))
+    batch = procedures.add_order_lines(tables.replace(requests=shared))
+    folders = []
+
+    def run(t, source, state, files):
+        folders.append(state)
+        return streams.stream_stock_allocation(t, source, state, files)
+
+    got = _run_in_two_steps(spark, tables, "requests", "request_id", run, share_ids)
+    expected = rows_of(batch.report)
+    assert_same_rows(got, expected)
+    assert "duplicate_key" in {r[2] for r in expected}
+    made = spark.read.parquet(folders[0].output("production_orders"))
+    newest = made.agg(F.max("batch")).first()[0]
+    assert_same_rows(
+        rows_of(made.where(F.col("batch") == newest).select("order_detail_id", "quantity")),
+        rows_of(batch.tables["production_orders"].join(tables["production_orders"], "production_order_id",
+                                                       "left_anti").select("order_detail_id", "quantity")))
+
+
 def test_production_receipts_equal_batch(spark, tables):
     got = _run_in_two_steps(spark, tables, "production_details", "production_order_id",
                             streams.stream_production_receipts)
