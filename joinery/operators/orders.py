@@ -112,16 +112,17 @@ REVENUE_COLUMNS = (
 )
 
 
-def revenue_lines(t: Tables) -> DataFrame:
+def revenue_lines(t: Tables, products: DataFrame | None = None) -> DataFrame:
     """Lines with their share of the stored order price, plus the order date.
 
-    Lines are co-located by order once; the dedupe, the per-order window and the join to the
-    order headers all reuse that partitioning, and products join by broadcast when small.
+    ``products`` gives each product_id the columns that the lines take on, by default its name.  It is
+    joined first; one shuffle by order then serves the dedupe, the sum per order and the order headers.
     """
-    products = t["products"].select("product_id", F.col("name").alias("product_name"))
+    if products is None:
+        products = t["products"].select("product_id", F.col("name").alias("product_name"))
     orders = t.orders_once().select("order_id", "order_date", "price")
-    lines = (with_line_total(t.lines_once("order_id"))
-             .join(products, "product_id", "inner").join(orders, "order_id", "inner"))
+    lines = t["order_details"].join(products, "product_id").repartition("order_id").dropDuplicates()
+    lines = with_line_total(lines).join(orders, "order_id")
     order_sum = F.sum("line_total").over(Window.partitionBy("order_id"))
     return lines.withColumn(
         "net_line_total",

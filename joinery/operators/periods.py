@@ -29,7 +29,7 @@ def sales_by_period(t: Tables) -> DataFrame:
     An order counts once in every group it touches; net revenue uses the per-line rounded
     shares of the stored order price, so it can exceed gross.
     """
-    lines = revenue_lines(t).join(product_group_of(t), "product_id", "inner")
+    lines = revenue_lines(t, product_group_of(t))
     out = (lines.groupBy("product_group", *period_parts(F.col("order_date")))
            .agg(F.count_distinct("order_id").alias("orders_count"),
                 F.sum("quantity").alias("total_quantity"),
@@ -81,7 +81,7 @@ def gross_margin_by_period(t: Tables) -> DataFrame:
     """Net revenue, cost of goods at today's unit cost and margin per group and month."""
     costs = product_cost_rows(t).select(
         "product_id", "total_unit_cost", product_group(F.col("name")).alias("product_group"))
-    out = (revenue_lines(t).join(costs, "product_id", "inner")
+    out = (revenue_lines(t, costs)
            .groupBy("product_group", F.year("order_date").alias("year"),
                     F.month("order_date").alias("month"))
            .agg(F.sum("net_line_total").alias("net_revenue"),
