@@ -708,13 +708,22 @@ def cascade_plan(t: Tables, table: str,
     return doomed, blocked, vias
 
 
+def reprice_after_loss(orders: DataFrame, lines: DataFrame, lost: DataFrame) -> DataFrame:
+    """``orders`` with new prices, from the lines that remain, for those that lost lines (order_id)."""
+    lost = lost.select("order_id").distinct()
+    touched = orders.dropDuplicates(["order_id"]).join(lost, "order_id", "left_semi")
+    left = lines.join(lost, "order_id", "left_semi").dropDuplicates()
+    return _update(orders, "order_id", priced_orders(touched, left).select(
+        "order_id", F.col("order_total").alias("price")))
+
+
 def cascade_delete_rows(t: Tables, table: str, roots: DataFrame) -> Outcome:
     """Delete rows of ``table`` (``roots``: a frame of its key) with their cascading children.
 
     A root is refused when it, or any row it would cascade to, still has a child under a
     blocking reference; the nearest blocker names the reason.  Refused roots delete nothing.
     The report has one row per root: ``root``, ``deleted``, ``reason`` and the number of
-    distinct rows deleted per cascaded table.
+    distinct rows deleted per cascaded table.  Remaining orders that lose lines are repriced.
     """
     (key,) = schema.PRIMARY_KEYS[table]
     doomed, blocked, vias = cascade_plan(t, table, roots)
@@ -733,6 +742,8 @@ def cascade_delete_rows(t: Tables, table: str, roots: DataFrame) -> Outcome:
             remaining = remaining.join(
                 rows.filter(F.col("_via") == via).select(via).distinct(), via, "left_anti")
         tables[name] = remaining
+        if name == "order_details" and "customer_orders" not in doomed:
+            tables["customer_orders"] = reprice_after_loss(t["customer_orders"], remaining, rows)
     return Outcome(report=report.withColumnRenamed("_root", "root"), tables=tables,
                    rejected=report.filter(~F.col("deleted")).select(
                        F.col("_root").alias("root"), "reason"))

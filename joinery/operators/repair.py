@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from joinery import schema
 from joinery.functions.frames import conform, cut
 from joinery.operators.integrity import row_key
-from joinery.operators.orders import priced_orders
-from joinery.operators.procedures import Outcome, _update
+from joinery.operators.procedures import Outcome, reprice_after_loss
 from joinery.sources.tables import Tables
 
 REMOVED_COLUMNS = "table_name string, row_key string, rows_removed bigint, orphan_before boolean"
@@ -44,13 +43,8 @@ def repair_references(t: Tables) -> Outcome:
         judged[table] = cut(rows) if any(table == child for child, *_ in schema.FOREIGN_KEYS) else rows
     kept = {name: rows.where("NOT _lost").drop("_lost", "_orphan") for name, rows in judged.items()}
     removed = {name: rows.where("_lost") for name, rows in judged.items()}
-
-    lost_lines = removed["order_details"].select("order_id").distinct()
-    orders = kept["customer_orders"].dropDuplicates(["order_id"]).join(lost_lines, "order_id", "left_semi")
-    lines = kept["order_details"].join(lost_lines, "order_id", "left_semi").dropDuplicates()
-    prices = priced_orders(orders, lines).select("order_id", F.col("order_total").alias("price"))
-    kept["customer_orders"] = _update(kept["customer_orders"], "order_id", prices)
-
+    kept["customer_orders"] = reprice_after_loss(
+        kept["customer_orders"], kept["order_details"], removed["order_details"])
     report = reduce(DataFrame.unionByName, [
         rows.groupBy(row_key(name).alias("row_key")).agg(
             F.count("*").alias("rows_removed"), F.max("_orphan").alias("orphan_before"))

@@ -199,3 +199,7 @@ def test_cascade_delete_of_products_follows_reference_rules(spark):
     assert left_lines == [(2, 3)]
     assert outcome.tables["products_details"].count() == 0
     assert sorted(r.product_id for r in outcome.tables["products"].collect()) == [3]
+    (order,) = outcome.tables["customer_orders"].collect()
+    line = _line(2, 1, 3, 5)
+    total = line["quantity"] * line["unit_price"]
+    assert order.price == total - round(total * order.discount / 100, 2)

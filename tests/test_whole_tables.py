@@ -9,7 +9,7 @@ import pytest
 
 from joinery import schema
 from joinery.operators.accounts import customer_accounts
-from joinery.operators.orders import customer_balances
+from joinery.operators.orders import customer_balances, order_totals
 from joinery.operators.repair import repair_references
 from joinery.plans.alternate import load_alternate_schema
 from joinery.sources.tables import Tables
@@ -75,6 +75,13 @@ def test_repair_removes_until_every_reference_holds(small):
     assert {e[3] for e in expected} == {True, False}
     for name in rows:
         assert outcome.tables[name].count() == len(left[name])
+    lost = ({r["order_id"] for r in rows["order_details"] if r not in left["order_details"]}
+            & {r["order_id"] for r in left["customer_orders"]})
+    totals = {r.order_id: r.order_total for r in order_totals(
+        small.replace(order_details=outcome.tables["order_details"])).collect()}
+    assert {r.order_id: r.price for r in outcome.tables["customer_orders"].collect()} == {
+        r["order_id"]: totals[r["order_id"]] if r["order_id"] in lost else r["price"]
+        for r in left["customer_orders"]}
 
 
 def _key(table, row):
