@@ -130,12 +130,11 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, min_words: int = 12
         "region", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
     texts = benchmark.select(F.col("item_id").cast("long"), F.col("text").alias("item"))
     pairs = hits.join(regions.select("region", "doc_id", "first", "words"), "region").join(texts, "item_id")
-    price = round(identity / (1 - identity), 6)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, shifts = batch.column("words"), batch.column("shift").to_pylist()
-            found = [_passage(np.asarray(words[i].values), word_codes(item).view("i8"), shifts[i], price)
+            found = [_passage(np.asarray(words[i].values), word_codes(item).view("i8"), shifts[i], identity)
                      for i, item in enumerate(batch.column("item").to_pylist())]
             first, n, equal = (np.array(x, "i8") for x in zip(*found)) if found else [np.zeros(0, "i8")] * 3
             yield pa.record_batch([batch.column("doc_id"), batch.column("item_id"),
@@ -149,16 +148,21 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, min_words: int = 12
         "doc_id", "item_id", "x.first_word", "x.n_words", "x.n_equal")
 
 
-def _passage(words: np.ndarray, item: np.ndarray, shift: int, price: float) -> tuple[int, int, int]:
-    """Where the best common passage starts, its length and number of equal words.
+def _passage(words: np.ndarray, item: np.ndarray, shift: int, identity: float) -> tuple[int, int, int]:
+    """Where the common passage with the most equal words starts, its length and number of equal words.
 
-    ``item`` lies ``shift`` words into ``words``.  An equal word earns 1 and another costs ``price``.
+    ``item`` lies ``shift`` words into ``words``.  Of the stretches in which at least ``identity`` of the
+    words are equal, the longest one for each end is looked at: it starts at the first place where the
+    surplus of equal words is no higher than at the end.
     """
     first = max(0, shift)
     both = min(len(words), shift + len(item)) - first
     equal = words[first:first + both] == item[first - shift:first - shift + both]
-    total = np.concatenate([[0.0], np.cumsum(np.where(equal, 1.0, -price))])
-    lowest = np.minimum.accumulate(total)
-    end = int(np.flatnonzero(total - lowest == (total - lowest).max())[-1])  # the longest of equally good ones
-    start = int(np.flatnonzero(total[:end + 1] == lowest[end])[0])
-    return first + start, end - start, int(equal[start:end].sum())
+    if not equal.any():
+        return first, 0, 0
+    count = np.concatenate([[0], np.cumsum(equal)])
+    surplus = np.round(count - identity * np.arange(len(count)), 6)
+    starts = np.searchsorted(-np.minimum.accumulate(surplus), -surplus)
+    end = int(np.argmax(count - count[starts]))
+    inside = starts[end] + np.flatnonzero(equal[starts[end]:end])  # other words at the borders don't belong to it
+    return first + int(inside[0]), int(inside[-1] - inside[0]) + 1, len(inside)

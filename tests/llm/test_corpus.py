@@ -186,6 +186,17 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
         (1, 1, 100, 40, 40), (2, 1, 9, 40, 36), (4, 1, 0, 16, 16), (8, 2, 0, 30, 30)}
 
 
+def test_short_passages_are_found_wherever_words_were_replaced(spark):
+    rng = random.Random(9)
+    items = {i: ["".join(rng.choices("abcdefghij", k=5)) for _ in range(n)] for i, n in enumerate([20] + 40 * [15] + 40 * [20])}
+    gone = {i: rng.sample(range(1, len(item) - 1), 3) for i, item in items.items()} | {0: [6, 10, 14]}
+    docs = [(i, " ".join("other" if at in gone[i] else word for at, word in enumerate(item))) for i, item in items.items()]
+    bench = spark.createDataFrame([(i, " ".join(item)) for i, item in items.items()], "item_id long, text string")
+    found = decontaminate.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.n_words, r.n_equal) for r in found} == {
+        (i, i, 0, len(item), len(item) - 3) for i, item in items.items()}
+
+
 def test_secrets_and_linked_parts(spark, empty):
     key = "Qw3rTyUiOp" * 4  # made-up opaque string
     docs = [(1, 'x password = "hunter2hunter2" y'), (2, "token=api_key:12345678"), (3, f"see {key} here"),
