@@ -30,7 +30,11 @@ _words: dict[str, int] = {}
 
 def word_codes(text: str | None) -> np.ndarray:
     """A 64-bit code for each word; case and punctuation don't count."""
-    words = _WORD.findall((text or "").lower())
+    return codes(_WORD.findall((text or "").lower()))
+
+
+def codes(words: list[str]) -> np.ndarray:
+    """A 64-bit code for each of ``words``."""
     if len(_words) > 1_000_000:
         _words.clear()
     for word in set(words).difference(_words):

@@ -1,55 +1,102 @@
 """Score documents by cross-entropy difference between two language models.
 
-Both models are interpolated trigram models over bytes, with one vocabulary and the same smoothing:
-one of the target texts, one of the whole corpus.  A document's score is the mean over its bytes of the
-loss under the corpus model less the loss under the target model: above 0, it reads more like the target.
+Both models are interpolated bigram models over words and punctuation, with one vocabulary and the same
+smoothing: one of the target texts, one of the whole corpus.  A document's score is the mean over its
+words of the loss under the corpus model less the loss under the target model: above 0, it reads more
+like the target.  Counts stay in tables and are joined to the documents' own word pairs, so the models
+grow with the corpus.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from joinery.llm.bytegrams import SIZE, slices, trigrams
+from joinery.functions.frames import cut
+from joinery.llm.bytegrams import slices
+from joinery.llm.decontaminate import codes
 
+_TOKEN = re.compile(r"\w+|[^\w\s]+")
 
-def count_trigrams(documents: DataFrame) -> DataFrame:
-    """(gram, corpus, target): how often each trigram occurs in all texts and where ``target`` is true."""
+
+def word_pairs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every word with the one before it: (pair, first, last, text), codes and the text's position.
+
+    Code 0 stands before and after each text, so a text of n words has n + 1 pairs.
+    """
+    words = [_TOKEN.findall(text.decode("utf-8", "replace")) for text in texts]
+    found = codes([word for own in words for word in own])
+    sizes = np.fromiter(map(len, words), "i8", len(words))
+    line = np.insert(found, np.concatenate([[0], np.cumsum(sizes)]), 0)
+    first, last = line[:-1], line[1:]
+    pair = (first * np.uint64(0x9E3779B97F4A7C15)) ^ (first >> np.uint64(31)) ^ last
+    return pair * np.uint64(0xD6E8FEB86659FD93), first, last, np.repeat(np.arange(len(words)), sizes + 1)
+
+
+def count_pairs(documents: DataFrame) -> DataFrame:
+    """(pair, first, last, corpus, target): how often each pair occurs in all texts and where ``target`` is true."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, SIZE), "u4")
         for batch in batches:
             for part, texts in slices(batch):
-                grams, starts = trigrams(texts)
-                np.add.at(counts[0], grams, 1)
+                pair, first, last, owner = word_pairs(texts)
                 wanted = part.column("target").fill_null(False).to_numpy(zero_copy_only=False)
-                np.add.at(counts[1], grams[np.repeat(wanted, np.diff(starts, append=len(grams)))], 1)
-        seen = np.flatnonzero(counts[0])
-        yield pa.record_batch([pa.array(seen, pa.int32()), pa.array(counts[0, seen], pa.int64()),
-                               pa.array(counts[1, seen], pa.int64())], names=["gram", "corpus", "target"])
+                kinds, at, kind, n = np.unique(pair, return_index=True, return_inverse=True, return_counts=True)
+                target = np.bincount(kind[wanted[owner]], minlength=len(kinds))
+                yield pa.record_batch([kinds.view("i8"), first[at].view("i8"), last[at].view("i8"), n, target],
+                                      names=["pair", "first", "last", "corpus", "target"])
 
-    return documents.select("text", "target").mapInArrow(run, "gram int, corpus long, target long").groupBy("gram").agg(
+    return documents.select("text", "target").mapInArrow(
+        run, "pair long, first long, last long, corpus long, target long").groupBy("pair", "first", "last").agg(
         F.sum("corpus").alias("corpus"), F.sum("target").alias("target"))
 
 
-def losses(grams: np.ndarray, counts: np.ndarray, weight: float = 8.0) -> np.ndarray:
-    """The loss (in nats) of every possible trigram's last byte after its first two.
+def document_pairs(documents: DataFrame) -> DataFrame:
+    """(row, doc_id, n_bytes, pair, n): each document's distinct pairs and how often it has them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in slices(batch):
+                pair, _, _, owner = word_pairs(texts)
+                own = pair + owner.astype("u8") * np.uint64(0xA0761D6478BD642F)
+                _, at, n = np.unique(own, return_index=True, return_counts=True)
+                order = np.argsort(at)
+                at, n = at[order], n[order]
+                rows = pa.array(owner[at])
+                sizes = pa.array(map(len, texts), pa.int64())
+                yield pa.record_batch([part.column("row").take(rows), part.column("doc_id").take(rows), sizes.take(rows),
+                                       pa.array(pair[at].view("i8")), pa.array(n)], names=["row", "doc_id", "n_bytes", "pair", "n"])
+
+    return documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
+        run, "row long, doc_id long, n_bytes long, pair long, n long")
+
 
-    Each order is smoothed with the next lower one, which counts as ``weight`` observations; below
-    single bytes all are equally likely.
+def pair_gains(counts: DataFrame) -> DataFrame:
+    """(pair, gain): the loss (in nats) of a pair's last word after its first in the corpus, less that in the target.
+
+    Each order is smoothed with the next lower one, which weighs as much as there are different words
+    after the first (Witten-Bell); below single words all of the vocabulary are equally likely.
     """
-    chance = np.full(256, 1 / 256)
-    for order in (1, 2, 3):
-        shape = (256,) * order
-        seen = np.bincount(grams & (256 ** order - 1), counts, 256 ** order).astype("f4").reshape(shape)
-        total = seen.sum(axis=-1, keepdims=True)
-        seen += np.float32(weight) * chance.astype("f4")
-        seen /= total + np.float32(weight)
-        chance = seen
-    return -np.log(chance, out=chance).ravel()
+    models = ("corpus", "target")
+    heads = counts.groupBy("first").agg(*[x for m in models for x in (
+        F.sum(m).alias(f"{m}_after"), F.count_if(F.col(m) > 0).alias(f"{m}_kinds"))])
+    words = counts.groupBy("last").agg(*[F.sum(m).alias(f"{m}_word") for m in models])
+    whole = words.agg(F.count("*").alias("size"), *[x for m in models for x in (
+        F.sum(f"{m}_word").alias(m), F.count_if(F.col(f"{m}_word") > 0).alias(f"{m}_kinds"))]).first()
+    if not whole["target"]:
+        return counts.select("pair", F.lit(0.0).alias("gain"))
+
+    def chance(m: str) -> Column:
+        kinds = whole[f"{m}_kinds"]
+        word = (F.col(f"{m}_word") + kinds / whole["size"]) / float(whole[m] + kinds)
+        after = (F.col(m) + F.col(f"{m}_kinds") * word) / (F.col(f"{m}_after") + F.col(f"{m}_kinds"))
+        return F.when(F.col(f"{m}_after") > 0, after).otherwise(word)
+
+    return counts.join(words, "last").join(heads, "first").select(
+        "pair", (F.log(chance("target")) - F.log(chance("corpus"))).alias("gain"))
 
 
 def score_documents(documents: DataFrame, target_ids: DataFrame) -> DataFrame:
@@ -61,19 +108,6 @@ def score_documents(documents: DataFrame, target_ids: DataFrame) -> DataFrame:
     chosen = target_ids.where("doc_id IS NOT NULL").select("doc_id").distinct().withColumn("target", F.lit(True))
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     # Named so that the cost is in proportion at every size, not only where the ids are too many to broadcast.
-    found = count_trigrams(texts.join(chosen.hint("merge"), "doc_id", "left")).toArrow()
-    grams, corpus, target = (found[c].to_numpy() for c in ("gram", "corpus", "target"))
-    gain = losses(grams, corpus)
-    gain = gain - losses(grams, target) if target.any() else np.zeros_like(gain)
-    shared = documents.sparkSession.sparkContext.broadcast(gain)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, parts in slices(batch):
-                grams, starts = trigrams(parts)
-                n = np.diff(starts, append=len(grams))
-                total = np.add.reduceat(shared.value[grams].astype("f8"), starts)
-                yield pa.record_batch([part.column("doc_id"), pa.array(n - 2), pa.array(total / n)],
-                                      names=["doc_id", "n_bytes", "score"])
-
-    return texts.mapInArrow(run, "doc_id long, n_bytes long, score double")
+    counts = cut(count_pairs(texts.join(chosen.hint("merge"), "doc_id", "left")))
+    return document_pairs(texts).join(pair_gains(counts), "pair").groupBy("row", "doc_id", "n_bytes").agg(
+        (F.sum(F.col("n") * F.col("gain")) / F.sum("n")).alias("score")).select("doc_id", "n_bytes", "score")

@@ -229,6 +229,17 @@ def test_scores_tell_held_out_texts_apart(spark, empty):
     assert scoring.score_documents(empty, data).count() == 0
 
 
+def test_scores_tell_phrases_apart_that_are_spelt_alike(spark):
+    rng = random.Random(5)
+    phrases = ["stone bridge", "garden wall", "winter light", "copper table"]
+    swapped = ["stone wall", "garden bridge", "winter table", "copper light"]
+    made = lambda own: " ".join(rng.choice(own) for _ in range(30))
+    rows = [made(phrases) for _ in range(40)] + [made(swapped) for _ in range(40)]
+    data = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in scoring.score_documents(data, data.where("doc_id < 20").select("doc_id")).collect()}
+    assert min(scores[i] for i in range(20, 40)) > 0.1 and max(scores[i] for i in range(40, 80)) < -0.1
+
+
 def test_languages_from_text_and_other_evidence(spark):
     rng = random.Random(7)
     german = "der die und nicht schöne straße über garten wasser licht grün stein"
