@@ -218,6 +218,42 @@ def test_licences(spark, empty):
     assert licenses.detect_licences(empty).count() == 0
 
 
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: 1. Redistributions of source code must retain the above copyright notice. 2. Redistributions in
+binary form must reproduce it in the documentation and/or other materials provided with the distribution. """
+FSF = "as published by the Free Software Foundation, either version"
+NOTICES = [
+    ("mit", "SPDX-License-Identifier: MIT"), ("apache-2,mit", "// SPDX-License-Identifier: (MIT OR Apache-2.0)"), ("isc", "SPDX-License-Identifier: ISC"),
+    ("gpl-3", "GPL-3.0-only"), ("lgpl-2.1", "LGPL-2.1-only"), ("agpl-3", "AGPL-3.0-only"), ("mpl-2", "MPL-2.0"), ("zlib", "SPDX-License-Identifier: Zlib"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\")"),
+    ("bsd-2", BSD + "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS"), ("bsd", BSD[:160]),
+    ("bsd-3", BSD + "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products"),
+    ("bsd-4", BSD + "3. All advertising materials mentioning features or use of this software must display this: 4. Neither the name of the "
+     "holder nor the names of its contributors may be used to endorse or promote products"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that"),
+    ("0bsd", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. THE SOFTWARE"),
+    ("gpl-3", f"under the terms of the GNU General Public License {FSF} 3 of the License"), ("gpl-2", f"the GNU General Public License {FSF} 2 of"),
+    ("lgpl-2.1", f"the GNU Lesser General Public License {FSF} 2.1 of"), ("lgpl-3", f"the GNU Lesser General Public License {FSF} 3 of"),
+    ("agpl-3", f"the GNU Affero General Public License {FSF} 3 of"), ("lgpl-2", "GNU Library General Public License"), ("gfdl", "GNU Free Documentation License"),
+    ("apache-2", "Licensed under the Apache License, Version 2.0 (the \"License\")"), ("apache-1.1", "The Apache Software License, Version 1.1"),
+    ("mpl-2", "subject to the terms of the Mozilla Public License, v. 2.0."), ("mpl-1.1", "the Mozilla Public License Version 1.1"),
+    ("epl-2", "the terms of the Eclipse Public License 2.0"), ("epl-1", "the Eclipse Public License v1.0"), ("cddl", "the Common Development and Distribution License"),
+    ("cpl", "the Common Public License"), ("eupl", "SPDX-License-Identifier: EUPL-1.2"), ("artistic-2", "the Artistic License 2.0"), ("artistic", "the Artistic License"),
+    ("bsl", "Distributed under the Boost Software License, Version 1.0."), ("wtfpl", "SPDX-License-Identifier: WTFPL"), ("ofl", "licensed under the SIL Open Font License"),
+    ("zlib", "The origin of this software must not be misrepresented; you must not claim"), ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ("psf", "Python Software Foundation License"), ("odbl", "made available under the Open Database License"), ("busl", "Business Source License 1.1"),
+    ("sspl", "the Server Side Public License"), ("cc0", "CC0 1.0 Universal"), ("cc-by", "CC BY 4.0"), ("cc-by-sa", "CC BY-SA 4.0"), ("cc-by-nd", "CC BY-ND 4.0"),
+    ("cc-by-nc,cc-by-nc-sa", "CC-BY-NC-SA-4.0"), ("cc-by-nc,cc-by-nc-nd", "CC BY-NC-ND 4.0"), ("cc-by-nc", "CC BY-NC 4.0"), ("public-domain", "This work is in the public domain."),
+    ("", "Wir gehen mit dem Hund."), ("", "the ISC conference had no licence desk"),
+]
+
+
+def test_real_notices_of_every_licence(spark):
+    data = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(NOTICES)], "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in licenses.detect_licences(data).collect()}
+    assert [(found[i], text) for i, (_, text) in enumerate(NOTICES)] == NOTICES
+
+
 def test_scores_tell_held_out_texts_apart(spark, empty):
     rng = random.Random(6)
     good = [prose(rng, 40) for _ in range(60)]
