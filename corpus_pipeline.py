@@ -23,7 +23,7 @@ def _without(documents: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents whose language can't be told: no letters, or no language more likely than not."""
+    """Leave out documents whose language can't be told: no letters, or none of the known ones more likely than not."""
     found = language.identify(document_evidence(documents), ["doc_id"])
     kept = _without(documents, found.where("language IS NULL OR probability < 0.5").select("doc_id"))
     return kept.where(F.col("doc_id").isNotNull() | F.col("text").rlike(r"\p{L}"))

@@ -3,7 +3,8 @@
 How likely the text is in each language comes from byte trigrams.  To this are added the language that
 the markup declares, the one its address suffix suggests, and how common each language is at the text's
 host.  The last is counted over the whole corpus and smoothed: a host with few texts leans on its suffix,
-and a suffix with few on the corpus.
+and a suffix with few on the corpus.  A text may also be in none of the languages: then single bytes
+explain it better than any language's trigrams do.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,14 +29,24 @@ SUFFIXES = {"at": "de", "au": "en", "br": "pt", "cl": "es", "cn": "zh", "co": "e
             "ua": "uk", "uk": "en", "us": "en"}
 #: How often a declared language and a country suffix are right, and how many texts a wider prior counts as.
 DECLARED, SUFFIX, PRIOR = 0.95, 0.7, 20.0
+#: The share of texts expected to be in no known language.
+UNKNOWN = 0.001
 #: Bytes that say something new: longer texts weigh no more than so many independent trigrams.
 WEIGHT = 40.0
 _LETTERS = bytes(b if chr(b).isalpha() or b > 127 else 32 for b in range(256))
 
 
+def _plain(texts: list[bytes]) -> list[bytes]:
+    return [t.lower().translate(_LETTERS) for t in texts]
+
+
+def _hashed(grams: np.ndarray) -> np.ndarray:
+    return (grams * np.uint32(2654435769)) >> np.uint32(16)
+
+
 def _features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    grams, starts = trigrams([t.lower().translate(_LETTERS) for t in texts])
-    return (grams * np.uint32(2654435769)) >> np.uint32(16), starts
+    grams, starts = trigrams(_plain(texts))
+    return _hashed(grams), starts
 
 
 def declared_language(column: str) -> Column:
@@ -52,15 +64,17 @@ def web_texts(pages: DataFrame) -> DataFrame:
 
 
 def fit_languages(texts: DataFrame) -> tuple[list[str], np.ndarray]:
-    """The languages declared anywhere and, for each, the log likelihood of every feature.
+    """The languages declared anywhere and, for each, the log likelihood of every feature; in a last row, that
+    of text in no language.
 
     All texts with a declared language count; a code has two letters, so there are at most 676.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, np.ndarray] = {}
+        counts: dict[str, np.ndarray] = {"": np.zeros(256, "i8")}  # of single bytes
         for batch in batches:
             for part, parts in slices(batch):
                 features, starts = _features(parts)
+                counts[""] += np.bincount(np.frombuffer(b" ".join(_plain(parts)), "u1"), minlength=256)
                 names = np.array(part.column("declared").to_pylist())
                 owners = np.repeat(names, np.diff(starts, append=len(features)))
                 for name in np.unique(names):
@@ -72,19 +86,33 @@ def fit_languages(texts: DataFrame) -> tuple[list[str], np.ndarray]:
 
     found = texts.where("declared IS NOT NULL").select("text", "declared").mapInArrow(
         run, "name string, feature int, n long").groupBy("name", "feature").agg(F.sum("n").alias("n")).toArrow()
+    single = found.filter(pc.equal(found["name"], ""))
+    found = found.filter(pc.not_equal(found["name"], ""))
     names = sorted(found["name"].unique().to_pylist())
     counts = np.zeros((len(names), FEATURES), "f4")
     row = np.searchsorted(names, np.array(found["name"].to_pylist())) if names else np.zeros(0, int)
     counts[row, found["feature"].to_numpy()] = found["n"].to_numpy()
     shared = (counts.sum(axis=0) + 0.5) / (counts.sum() + 0.5 * FEATURES)
-    return names, np.log((counts + 1000 * shared) / (counts.sum(axis=1, keepdims=True) + 1000)).astype("f4")
+    known = (counts + 1000 * shared) / (counts.sum(axis=1, keepdims=True) + 1000)
+    return names, np.log(np.vstack([known, _no_language(single["feature"].to_numpy(), single["n"].to_numpy())])).astype("f4")
+
+
+def _no_language(seen: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """How likely every feature is where bytes follow each other by chance, or all features are equally likely."""
+    share = np.bincount(seen, n, 256) / max(n.sum(), 1)
+    used = np.flatnonzero(share).astype("u4")
+    grams = (used[:, None, None] << 16 | used[:, None] << 8 | used).ravel()
+    own = share[used]
+    chance = np.bincount(_hashed(grams), (own[:, None, None] * own[:, None] * own).ravel(), FEATURES)
+    return (chance + 1 / FEATURES) / 2
 
 
 def identify(texts: DataFrame, keys: list[str]) -> DataFrame:
     """``keys``, ``language`` and ``probability`` per row of ``text``, ``declared``, ``host``, ``suffix``.
 
     Any of these may be null and then says nothing.  A text without letters has no language and probability
-    0; so have all if no row declares a language.
+    0; so have all if no row declares a language.  A text in none of the languages gets the likeliest one
+    with a low probability.
     """
     names, table = fit_languages(texts)
     if not names:
@@ -108,7 +136,7 @@ def identify(texts: DataFrame, keys: list[str]) -> DataFrame:
     rows = rows.withColumn("total", total).withColumn("top", F.array_max("total"))
     chance = 1 / F.aggregate("total", F.lit(0.0), lambda s, x: s + F.exp(x - F.col("top")))
     return rows.select(*keys, F.when(F.col("top").isNotNull(), F.element_at(codes, best(F.col("total")) + 1)).alias("language"),
-                       F.coalesce(chance, F.lit(0.0)).alias("probability"))
+                       F.coalesce(chance * F.col("known"), F.lit(0.0)).alias("probability"))
 
 
 def _priors(hosts: DataFrame, n: int) -> DataFrame:
@@ -130,7 +158,8 @@ def _priors(hosts: DataFrame, n: int) -> DataFrame:
 
 
 def _text_evidence(texts: DataFrame, keys: list[str], shared) -> DataFrame:
-    """Replace ``text`` by ``likely``: its log likelihood per language, empty if it has no letters."""
+    """Replace ``text`` by ``likely``, its log likelihood per language (empty if it has no letters), and
+    ``known``, the probability that it is in any of them."""
     fields = texts.drop("text").schema
     kept = fields.names
 
@@ -142,9 +171,10 @@ def _text_evidence(texts: DataFrame, keys: list[str], shared) -> DataFrame:
                 n = np.diff(starts, append=len(features))
                 means = np.stack([np.add.reduceat(own[features].astype("f8"), starts) / n for own in table], axis=1)
                 weighed = means * np.minimum(n, WEIGHT)[:, None]
-                said = [row if text.translate(_LETTERS).strip() else [] for row, text in zip(weighed.tolist(), parts)]
-                yield pa.record_batch([part.column(c) for c in kept] + [pa.array(said, pa.list_(pa.float64()))],
-                                      names=[*kept, "likely"])
+                known = 1 / (1 + UNKNOWN / (1 - UNKNOWN) * np.exp(np.minimum(weighed[:, -1] - weighed[:, :-1].max(axis=1), 600)))
+                said = [row if text.translate(_LETTERS).strip() else [] for row, text in zip(weighed[:, :-1].tolist(), parts)]
+                yield pa.record_batch([part.column(c) for c in kept] + [pa.array(said, pa.list_(pa.float64())), pa.array(known)],
+                                      names=[*kept, "likely", "known"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-    return texts.mapInArrow(run, f"{schema}, likely array<double>")
+    return texts.mapInArrow(run, f"{schema}, likely array<double>, known double")
