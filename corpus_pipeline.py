@@ -17,9 +17,9 @@ from joinery.llm import credentials, decontaminate, language, packing, simhash
 from joinery.llm.queries import document_evidence, read, tokenizer
 
 
-def _without(documents: DataFrame, ids: DataFrame) -> DataFrame:
+def _without(documents: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
     """Documents whose id is not among ``ids``, which are stored first so that Spark knows their size."""
-    return documents.join(cut(ids.where("doc_id IS NOT NULL").distinct()), "doc_id", "left_anti").select(*documents.columns)
+    return documents.join(cut(ids.where(F.col(key).isNotNull()).distinct()), key, "left_anti").select(*documents.columns)
 
 
 def keep_languages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -30,12 +30,17 @@ def keep_languages(spark: SparkSession, documents: DataFrame, folder: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies; repeated rows stay once."""
-    found = cut(simhash.near_duplicates(documents, shingle=3, distance=3))
-    kept = _without(documents, found.where("doc_id <> component_id").select("doc_id"))
-    repeated = cut(found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*documents.columns)
-    return _without(kept, repeated).union(once)
+    """Keep the document with the smallest id of each group of near copies; repeated rows stay once.
+
+    Rows are compared under numbers of their own, so that different texts under one id all stay.
+    """
+    rows = cut(documents.withColumn("row", F.monotonically_increasing_id()))
+    named = rows.where("doc_id IS NOT NULL")
+    found = cut(simhash.near_duplicates(named.select(F.col("row").alias("doc_id"), "text"), shingle=3, distance=3).select(
+        F.col("doc_id").alias("row"), "component_id"))
+    first = found.join(named.select("row", "doc_id"), "row").groupBy("component_id").agg(
+        F.min(F.struct("doc_id", "row")).alias("first")).select("first.row")
+    return _without(rows, found.select("row").join(first, "row", "left_anti"), "row").select(*documents.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -19,3 +19,12 @@ def test_texts_in_no_known_language_are_left_out(spark):
     rows += [(100 + i, text, None, "a") for i, text in enumerate(letters + signs)]
     kept = corpus_pipeline.keep_languages(spark, spark.createDataFrame(rows, DOCS), "")
     assert sorted(r.doc_id for r in kept.collect()) == list(range(90))
+
+
+def test_different_texts_under_one_id_both_stay(spark):
+    rng = random.Random(3)
+    one, two, three = (" ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(60)) for _ in range(3))
+    rows = [(3, one), (5, one), (5, two), (5, two), (6, two), (7, three), (7, one), (None, one)]
+    data = spark.createDataFrame([(i, text, "en", "a") for i, text in rows], DOCS)
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, data, "").collect()]
+    assert sorted(kept, key=str) == sorted([(3, one), (5, two), (7, three), (None, one)], key=str)
