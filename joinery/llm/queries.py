@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joinery.llm import credentials, decontaminate, language, licenses, packing, scoring, sharding, simhash, tokens, vectors
+from joinery.llm import (credentials, decontaminate, infill, language, licenses, packing, scoring, sharding, simhash, tokens,
+                         urls, vectors)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -91,3 +92,21 @@ def text_languages(spark: SparkSession, folder: str) -> DataFrame:
     pages = language.web_texts(read(spark, folder, "pages")).select("page_id", "text", "declared", "host", "suffix")
     texts = document_evidence(read(spark, folder, "documents")).unionByName(pages, allowMissingColumns=True)
     return language.identify(texts, ["doc_id", "page_id"])
+
+
+#: Hand-kept rules for web addresses.  Of those that fit, the longest decides.
+SITE_RULES = (("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
+              ("block", "net", "/es/"), ("block", "net", "/fr/"))
+
+
+def judge_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep every web page, by its address: hand-kept rules first, then what is learnt from them."""
+    return urls.judge_urls(read(spark, folder, "pages"), SITE_RULES)
+
+
+def infill_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: how it was cut, and checksums of it and of the text restored."""
+    made = infill.fill_in_middle(read(spark, folder, "documents"), seed=7, cut=100, suffix_first=50)
+    return made.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(infill.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
