@@ -214,6 +214,11 @@ def _streams():
     return streams
 
 
+def _ledgers():
+    from joinery.streaming import ledgers
+    return ledgers
+
+
 stream_paid_orders = _stream_job(lambda *a: _streams().stream_paid_orders(*a),
                                  "stream_paid_orders")
 stream_production_receipts = _stream_job(lambda *a: _streams().stream_production_receipts(*a),
@@ -222,9 +227,9 @@ stream_order_balances = _stream_job(lambda *a: _streams().stream_order_balances(
                                     "stream_order_balances")
 stream_ingest_requests = _stream_job(lambda *a: _streams().stream_ingest_requests(*a),
                                      "stream_ingest_requests")
-stream_stock_allocation = _stream_job(lambda *a: _streams().stream_stock_allocation(*a),
+stream_stock_allocation = _stream_job(lambda *a: _ledgers().stream_stock_allocation(*a),
                                       "stream_stock_allocation")
-stream_status_changes = _stream_job(lambda *a: _streams().stream_status_changes(*a),
+stream_status_changes = _stream_job(lambda *a: _ledgers().stream_status_changes(*a),
                                     "stream_status_changes")
 stream_sales_by_period = _stream_job(lambda *a: _streams().stream_sales_by_period(*a),
                                      "stream_sales_by_period")

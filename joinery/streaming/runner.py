@@ -17,6 +17,11 @@ from joinery import schema
 from joinery.session import new_output_dir
 
 
+#: Without batches that have no data, a stream with timers ends once it has caught up.
+KEYED_STATE = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+               "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+
 @dataclass(frozen=True)
 class StreamFolders:
     """Where one stream keeps its checkpoint and its output."""
@@ -57,15 +62,24 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
 
 
 def run_until_caught_up(stream: DataFrame, folders: StreamFolders, handler,
-                        output_mode: str = "append", name: str = "main") -> None:
+                        output_mode: str = "append", name: str = "main", keyed: bool = False) -> None:
     """Run ``handler(batch_df, batch_id)`` over everything available, then stop.
 
-    Restarting with the same folders resumes after the last committed batch.
+    Restarting with the same folders resumes after the last committed batch.  ``keyed`` streams hold state
+    of their own per key, which only the RocksDB store can keep.
     """
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
-             .option("checkpointLocation", f"{folders.checkpoint}/{name}")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    conf = stream.sparkSession.conf
+    usual = {name: conf.get(name) for name in KEYED_STATE}
+    for name, value in KEYED_STATE.items() if keyed else ():
+        conf.set(name, value)
+    try:
+        query = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
+                 .option("checkpointLocation", f"{folders.checkpoint}/{name}")
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        for name, value in usual.items():
+            conf.set(name, value)
 
 
 def read_batches(spark: SparkSession, path: str, ddl: str) -> DataFrame:
@@ -78,6 +92,13 @@ def read_batches(spark: SparkSession, path: str, ddl: str) -> DataFrame:
         return spark.createDataFrame([], f"{ddl}, batch int")
 
 
+def batch_stream(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """What another stream writes to ``path`` batch by batch, read as a stream (also before it has written anything)."""
+    if not read_batches(spark, path, ddl).inputFiles():
+        write_batch(spark.createDataFrame([], ddl), path, -1)
+    return spark.readStream.schema(ddl).parquet(path)
+
+
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of the newest batch for each key."""
     newest = df.groupBy(*keys).agg(F.max("batch").alias("_newest"))
@@ -92,4 +113,4 @@ def rows_of_latest_batch(rows: DataFrame, touched: DataFrame, keys: list[str]) -
 
 
 __all__ = ["StreamFolders", "table_stream", "write_batch", "run_until_caught_up",
-           "read_batches", "latest_per_key", "rows_of_latest_batch"]
+           "read_batches", "batch_stream", "latest_per_key", "rows_of_latest_batch"]

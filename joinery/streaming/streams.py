@@ -7,12 +7,12 @@ Two shapes are used:
   sums are written as one batch folder, and the current sum of a key is its row in the newest
   batch.  Prices and ordered quantities are joined when the result is read, so a change in them
   never starts a sum anew.  Sums do not depend on arrival order.
-* **Ordered replays** (stock allocation, status transitions, period sales): the outcome for a key
-  depends on every earlier call in request_id order, so a late call can change rows already
-  emitted.  Each micro-batch lands its rows, finds the keys it affects (products, orders,
-  months) and recomputes exactly those keys with the batch operator over the landed log; the
-  current rows of a key are those of the newest batch that recomputed it.  The landed log is
-  partitioned so that recomputing a key reads only its part.
+* **Recomputed months** (period sales): each micro-batch lands its rows by the month of their order
+  and recomputes exactly the months it affects; the current rows of a month are those of the newest
+  batch that recomputed it.
+
+Outcomes that depend on the order of calls (stock allocation, status transitions) are in
+:mod:`joinery.streaming.ledgers`.
 
 Redelivered copies count once: by a deduplicating state store where the stream itself must be
 clean, and by the batch operators' own copy rules where the log is replayed.
@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joinery import labels, schema
-from joinery.functions.frames import conform, cut
-from joinery.operators import periods, procedures, triggers
+from joinery.functions.frames import conform
+from joinery.operators import periods
 from joinery.operators.procedures import settled_before
 from joinery.sources.tables import Tables
 from joinery.streaming.runner import (StreamFolders, latest_per_key, read_batches,
@@ -160,96 +160,7 @@ def stream_ingest_requests(t: Tables, source: str, folders: StreamFolders,
     return conform(read_batches(spark, landed, INGEST_COLUMNS), INGEST_COLUMNS)
 
 
-# Ordered replays --------------------------------------------------------------------------------
-
-ALLOCATION_COLUMNS = procedures.LINE_COLUMNS
-
-
-def _land(df: DataFrame, path: str, batch_id: int, partition_by: list[str]) -> DataFrame:
-    write_batch(df, path, batch_id, partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path)  # also when nothing has landed yet
-
-
-def stream_stock_allocation(t: Tables, source: str, folders: StreamFolders,
-                            files_per_batch: int | None = None) -> DataFrame:
-    """Allocate stock to order-line calls in request_id order, however late they arrive.
-
-    Each micro-batch recomputes the products it affects: those of its own line calls and of landed lines
-    whose order it creates, and those of landed lines that ask for the same line ids.  The newest batch of
-    ``production_orders`` holds every shortfall's production order once.
-    """
-    spark = t.spark
-    landed, results, touched = (folders.output("landed"), folders.output("results"),
-                                folders.output("touched"))
-
-    def handle(batch: DataFrame, batch_id: int):
-        batch = batch.filter(F.col("kind").isin("add_order_line", "create_order"))
-        log = _land(batch, landed, batch_id, ["kind"]).drop("batch").dropDuplicates(["request_id"])
-        lines = log.filter(F.col("kind") == "add_order_line")
-        new_lines = batch.filter(F.col("kind") == "add_order_line")
-        new_orders = batch.filter(F.col("kind") == "create_order").select("order_id")
-        changed = new_lines.unionByName(lines.join(new_orders, "order_id", "left_semi"))
-        affected = cut(changed.select("product_id").unionByName(
-            lines.join(changed.select("order_detail_id"), "order_detail_id", "left_semi").select("product_id"))
-            .filter(F.col("product_id").isNotNull()).distinct())
-        own = lines.join(affected, "product_id", "left_semi")
-        rivals = lines.join(own.select("order_detail_id"), "order_detail_id", "left_semi")
-        subset = cut(log.filter(F.col("kind") == "create_order").unionByName(own).unionByName(rivals)
-                     .unionByName(new_lines.filter(F.col("product_id").isNull()))
-                     .dropDuplicates(["request_id"]))
-        outcome = procedures.add_order_lines(t.replace(requests=subset))
-        settled = subset.join(affected, "product_id", "left_semi").unionByName(
-            subset.filter(F.col("product_id").isNull()), allowMissingColumns=True)
-        write_batch(outcome.report.join(settled.select("request_id", "product_id", "order_detail_id",
-                                                       "issued_at"), "request_id"), results, batch_id)
-        write_batch(affected, touched, batch_id)
-
-    stream = table_stream(spark, source, "requests", files_per_batch)
-    run_until_caught_up(stream, folders, handle)
-    rows = read_batches(spark, results, ALLOCATION_COLUMNS + ", product_id bigint, order_detail_id bigint, "
-                        "issued_at timestamp_ntz")
-    known = rows_of_latest_batch(rows.filter(F.col("product_id").isNotNull()),
-                                 read_batches(spark, touched, "product_id bigint"), ["product_id"])
-    unknown = latest_per_key(rows.filter(F.col("product_id").isNull()), ["request_id"])
-    base_key = procedures._max_key(t["production_orders"], "production_order_id")
-    newest = rows.agg(F.max("batch")).first()[0]
-    write_batch(known.filter(F.col("shortfall") > 0).select(
-        (F.lit(base_key) + F.col("request_id")).alias("production_order_id"), "order_detail_id",
-        F.col("issued_at").alias("order_date"), "product_id", F.col("shortfall").alias("quantity"),
-        F.lit(labels.PRODUCTION_PLANNED).alias("status")),
-        folders.output("production_orders"), -1 if newest is None else newest)
-    return conform(known.unionByName(unknown, allowMissingColumns=True), ALLOCATION_COLUMNS)
-
-
-CHANGE_COLUMNS = triggers.CHANGE_COLUMNS
-
-
-def stream_status_changes(t: Tables, source: str, folders: StreamFolders,
-                          files_per_batch: int | None = None) -> DataFrame:
-    """One row per real status transition, with late calls taking their place by request_id.
-
-    Each micro-batch recomputes the orders named by its status and creation calls.
-    """
-    spark = t.spark
-    landed, results, touched = (folders.output("landed"), folders.output("results"),
-                                folders.output("touched"))
-
-    def handle(batch: DataFrame, batch_id: int):
-        batch = batch.filter(F.col("kind").isin("update_order_status", "create_order"))
-        log = _land(batch, landed, batch_id, ["kind"]).drop("batch").dropDuplicates(["request_id"])
-        affected = batch.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
-        subset = log.join(affected, "order_id", "left_semi")
-        changes = triggers.order_status_changes(t.replace(requests=subset))
-        write_batch(changes, results, batch_id)
-        write_batch(affected, touched, batch_id)
-
-    stream = table_stream(spark, source, "requests", files_per_batch)
-    run_until_caught_up(stream, folders, handle)
-    rows = read_batches(spark, results, CHANGE_COLUMNS)
-    current = rows_of_latest_batch(rows, read_batches(spark, touched, "order_id bigint"),
-                                   ["order_id"])
-    return conform(current, CHANGE_COLUMNS)
-
+# Period sales -----------------------------------------------------------------------------------
 
 SALES_COLUMNS = periods.SALES_COLUMNS
 
@@ -272,7 +183,7 @@ def stream_sales_by_period(t: Tables, source: str, folders: StreamFolders,
         dated = batch.join(months, "order_id", "inner")
         affected = dated.select("order_year", "order_month").distinct()
         write_batch(dated, landed, batch_id, ["order_year", "order_month"])
-        lines = (spark.read.parquet(landed).join(F.broadcast(affected),
+        lines = (spark.read.schema(dated.schema).parquet(landed).join(F.broadcast(affected),
                                                  ["order_year", "order_month"], "left_semi")
                  .select(*schema.struct("order_details").fieldNames()))
         sales = periods.sales_by_period(t.replace(order_details=lines))
@@ -292,5 +203,4 @@ def stream_sales_by_period(t: Tables, source: str, folders: StreamFolders,
 
 
 __all__ = ["stream_paid_orders", "stream_production_receipts", "stream_order_balances",
-           "stream_ingest_requests", "stream_stock_allocation", "stream_status_changes",
-           "stream_sales_by_period", "stock_credits"]
+           "stream_ingest_requests", "stream_sales_by_period", "stock_credits"]

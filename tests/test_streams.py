@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from joinery.operators import periods, procedures, triggers
 from joinery.schema import REQUEST_KINDS
-from joinery.streaming import streams
+from joinery.streaming import ledgers, streams
 from joinery.streaming.runner import StreamFolders
 from tests.conftest import assert_same_rows, data_dir, rows_of
 
@@ -57,9 +57,9 @@ def test_request_streams_equal_batch(name, spark, tables):
         "paid": (streams.stream_paid_orders,
                  lambda t: triggers.mark_paid_orders(t).report.selectExpr(
                      "order_id", "settled_total", "status_after = 'Opłacone' AS paid")),
-        "allocation": (streams.stream_stock_allocation,
+        "allocation": (ledgers.stream_stock_allocation,
                        lambda t: procedures.add_order_lines(t).report),
-        "status": (streams.stream_status_changes, triggers.order_status_changes),
+        "status": (ledgers.stream_status_changes, triggers.order_status_changes),
         "ingest": (streams.stream_ingest_requests,
                    lambda t: t.requests_once().filter(F.col("kind").isin(*REQUEST_KINDS))),
     }[name]
@@ -89,7 +89,7 @@ def test_allocation_when_products_compete_for_line_ids(spark, tables):
 
     def run(t, source, state, files):
         folders.append(state)
-        return streams.stream_stock_allocation(t, source, state, files)
+        return ledgers.stream_stock_allocation(t, source, state, files)
 
     got = _run_in_two_steps(spark, tables, "requests", "request_id", run, share_ids)
     expected = rows_of(batch.report)
