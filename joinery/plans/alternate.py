@@ -5,6 +5,7 @@ It keeps customers in one table, stock apart from products, and one line per ord
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -118,3 +119,34 @@ def load_alternate_schema(t: Tables) -> Outcome:
         report=conform(counts, LOAD_COLUMNS),
         tables={name: rows.where("reason IS NULL").drop("reason") for name, rows in judged.items()}
         | {f"rejected_{name}": rows.where("reason IS NOT NULL") for name, rows in judged.items()})
+
+
+DORMANT_COLUMNS = "customer_id bigint, deleted boolean, orders_deleted bigint, lines_deleted bigint"
+
+
+def delete_dormant_customers(t: Tables, since: dt.datetime = dt.datetime(2024, 1, 1)) -> Outcome:
+    """Delete the loaded schema's customers without an order placed at or after ``since``.
+
+    Their orders and the lines of these go with them.  A customer with an order that was paid for, if only in part, stays
+    with everything.  The report has one row per customer without such an order; ``kept_customers`` are those that stayed.
+    """
+    loaded = load_alternate_schema(t).tables
+    customers, orders, lines = loaded["customers"], loaded["orders"], loaded["order_details"]
+    paid = loaded["payments"].select("order_id").distinct().withColumn("_paid", F.lit(True))
+    per_order = orders.join(lines.groupBy("order_id").agg(F.count("*").alias("_lines")), "order_id", "left").join(
+        paid, "order_id", "left")
+    totals = per_order.groupBy("customer_id").agg(
+        F.max("order_date").alias("_last"), F.count("*").alias("_orders"), F.sum("_lines").alias("_lines"),
+        F.max("_paid").alias("_held"))
+    judged = cut(customers.select("customer_id").join(totals, "customer_id", "left").where(
+        F.col("_last").isNull() | (F.col("_last") < F.lit(since))).withColumn("deleted", F.col("_held").isNull()))
+    count = lambda name: F.when(F.col("deleted"), F.coalesce(name, F.lit(0))).otherwise(0)
+    gone = judged.where("deleted").select("customer_id")
+    gone_orders = orders.join(gone, "customer_id", "left_semi").select("order_id")
+    return Outcome(
+        report=conform(judged.withColumn("orders_deleted", count("_orders")).withColumn("lines_deleted", count("_lines")),
+                       DORMANT_COLUMNS),
+        tables={"customers": customers.join(gone, "customer_id", "left_anti"),
+                "orders": orders.join(gone, "customer_id", "left_anti"),
+                "order_details": lines.join(gone_orders, "order_id", "left_anti"),
+                "kept_customers": customers.join(judged.where("NOT deleted"), "customer_id", "left_semi")})

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joinery.operators import (accounts, analytics, customers, integrity, inventory, orders, periods,
-                               procedures, production, readiness, repair, requests, triggers)
+                               procedures, production, readiness, repair, requests, triggers, workstations)
 from joinery.operators.procedures import Outcome
-from joinery.plans import alternate, backorder, catalog, export, ingest, strict
-from joinery.session import new_output_dir
+from joinery.plans import alternate, backorder, catalog, export, functions, ingest, month_end, strict, whole_orders
+from joinery.session import new_output_dir, work_dir
 from joinery.sources.sinks import write_table, write_tables
+from joinery.sources.store import Store
 from joinery.sources.tables import Tables
 
 DELETE_BEFORE = dt.datetime(2021, 4, 1)
@@ -68,7 +69,6 @@ def register_views(spark: SparkSession, path: str) -> DataFrame:
 
 def export_period_reports(spark: SparkSession, path: str) -> DataFrame:
     """Publish the three period reports partitioned by year."""
-    from joinery.session import work_dir
     return export.export_period_reports(_tables(spark, path),
                                         f"{work_dir(spark)}/joinery-reports")
 
@@ -154,6 +154,8 @@ approx_customers_by_period = _report(analytics.approx_customers_by_period)
 payment_delay_quantiles = _report(analytics.payment_delay_quantiles)
 approx_top_products = _report(analytics.approx_top_products)
 order_ready_dates = _report(readiness.order_ready_dates)
+production_plan = _report(workstations.production_plan)
+register_functions = _report(functions.function_results)
 late_order_risk = _report(analytics.late_order_risk)
 weekly_demand_forecast = _report(analytics.weekly_demand_forecast)
 shortfall_production_orders = _report(triggers.shortfall_production_orders)
@@ -187,6 +189,7 @@ mark_paid_orders = _writing(triggers.mark_paid_orders, "mark_paid_orders")
 mark_ready_lines = _writing(triggers.mark_ready_lines, "mark_ready_lines")
 customer_accounts = _writing(accounts.customer_accounts, "customer_accounts")
 repair_references = _writing(repair.repair_references, "repair_references")
+delete_dormant_customers = _writing(alternate.delete_dormant_customers, "delete_dormant_customers")
 load_alternate_schema = _writing(alternate.load_alternate_schema, "load_alternate_schema")
 
 
@@ -198,6 +201,20 @@ def cascade_delete(spark: SparkSession, path: str) -> DataFrame:
     return persist_outcome(spark, "cascade_delete", outcome)
 
 
+def place_whole_orders(spark: SparkSession, path: str) -> DataFrame:
+    """Take the log's new orders together with their lines, each order whole or not at all."""
+    t, folder = _tables(spark, path), new_output_dir(spark, "place_whole_orders")
+    store = Store.create(t, f"{folder}/store", ["customer_orders", "order_details"])
+    report, rejected = whole_orders.take_orders(store, t, "orders")
+    write_table(rejected, f"{folder}/rejected")
+    return report
+
+
+def month_end_run(spark: SparkSession, path: str) -> DataFrame:
+    """Close December 2024: repair, apply the month's calls and output, report sales and stock per group."""
+    return month_end.month_end_run(_tables(spark, path), f"{work_dir(spark)}/joinery-month-end")
+
+
 # Streams ----------------------------------------------------------------------------------------
 
 def _stream_job(fn, name: str):
