@@ -12,8 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joinery.functions.frames import cut
+from joinery.llm.rows import free_name, numbered
 from joinery.llm.spans import matches, positions
 
+# Capitals, small letters and digits, and no part of a web address or file name.
+_MIXED = r"(?<![A-Za-z0-9+/=_.-])(?!//)(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])(?=[A-Za-z+/]*[0-9])"
 #: Kind, role in a credential, whether strong, least length of the first group, and pattern.
 KINDS = (
     ("assign", "secret", True, 8,
@@ -22,7 +25,7 @@ KINDS = (
     ("hex", "secret", True, 32, r"([0-9a-f]{32,})"),
     ("id", "public", False, 3,
      r"""(?i:(?:access|account|client|user)[_-]?(?:id|name|key_?id))["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@-]+)"""),
-    ("opaque", "secret", False, 40, r"(?<![A-Za-z0-9+/=_-])([A-Za-z0-9+/]{40,}={0,2})(?![A-Za-z0-9+/=_-])"),
+    ("opaque", "secret", False, 40, _MIXED + r"([A-Za-z0-9+/]{40,}={0,2})(?!\.?[A-Za-z0-9+/=_-])"),
     ("endpoint", "public", False, 8, r"""\b((?:https?|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp|ftp)://[^\s"'<>]+)"""),
 )
 #: Parts at most so many characters apart belong to one scope.
@@ -67,7 +70,8 @@ def _linked(parts: DataFrame, scope: int) -> DataFrame:
             "row", F.struct("kind", "start", "end", "strong").alias(name),
             F.explode(F.sequence(F.floor(first / scope), F.floor(last / scope))).alias("stretch"))
 
-    near = (F.col("a.start") - F.col("b.end") <= scope) & (F.col("b.start") - F.col("a.end") <= scope)
+    apart = F.greatest(F.col("a.start") - F.col("b.end"), F.col("b.start") - F.col("a.end"))
+    near = apart.between(0, scope)  # a part within its partner says nothing new
     pairs = side("secret", "a", scope).join(side("public", "b", 0), ["row", "stretch"]).where(near)
     return pairs.select("row", F.explode(F.array("a", "b")).alias("x")).where("NOT x.strong").select(
         "row", "x.kind", "x.start", "x.end").distinct()
@@ -78,10 +82,12 @@ def redact(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
 
     All other columns and documents stay as they are.
     """
-    found = find_secrets(documents).where(F.size("spans") > 0).groupBy("doc_id", "text_hash").agg(
-        F.first("spans").alias("_spans")).withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
-    joined = documents.join(found, documents["doc_id"].eqNullSafe(found["_id"])
-                            & (F.xxhash64(documents["text"]) == found["_hash"]), "left")
+    rows, number = numbered(documents)
+    spans = free_name(rows, "spans")
+    # Stored first, so that Spark knows how few they are and needn't shuffle the texts.
+    found = cut(find_secrets(rows.select(F.col(number).alias("doc_id"), "text")).where(F.size("spans") > 0).select(
+        F.col("doc_id").alias(number), F.col("spans").alias(spans)))
+    joined = rows.join(found, number, "left")
 
     def replace(state: Column, span: Column) -> Column:
         fresh = span["start"] >= state["at"]
@@ -89,10 +95,11 @@ def redact(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
                         F.when(fresh, F.concat(state["out"], between, F.lit(mark))).otherwise(state["out"]).alias("out"))
 
-    clean = F.aggregate("_spans", F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out")), replace,
+    clean = F.aggregate(spans, F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out")), replace,
                         lambda s: F.concat(s["out"], F.substring(F.col("text"), (s["at"] + 1).cast("int"), F.length("text"))))
-    joined = joined.withColumn("text", F.when(F.col("_spans").isNotNull(), clean).otherwise(F.col("text")))
+    hit = F.col(spans).isNotNull()
+    joined = joined.withColumn("text", F.when(hit, clean).otherwise(F.col("text")))
     if "n_chars" in documents.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("_spans").isNotNull(), F.length("text").cast(
+        joined = joined.withColumn("n_chars", F.when(hit, F.length("text").cast(
             documents.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
     return joined.select(*documents.columns)

@@ -22,10 +22,12 @@ def slot_of(*columns: str, slots: int = SLOTS) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(slots)).cast("int")
 
 
-def slot_sizes(records: DataFrame) -> DataFrame:
-    """(virtual_slot, bytes, records) from records with ``virtual_slot`` and ``size``."""
-    return records.groupBy("virtual_slot").agg(
-        F.sum("size").alias("bytes"), F.count("*").alias("records"))
+def slot_sizes(records: DataFrame, slots: int = SLOTS) -> DataFrame:
+    """(virtual_slot, bytes, records) from records with ``virtual_slot`` and ``size``; empty slots count too, so that
+    a map made from them has a shard for every later record."""
+    held = records.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("records"))
+    every = records.sparkSession.range(slots).select(F.col("id").cast("int").alias("virtual_slot"))
+    return every.join(held, "virtual_slot", "left").fillna(0)
 
 
 def plan_slots(sizes: DataFrame, shards: int) -> DataFrame:

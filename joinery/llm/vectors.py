@@ -40,13 +40,11 @@ class Index:
     def probes(self, x: np.ndarray, lists: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
         """(row, list) for every later list whose border with the row's own list is within reach.
 
-        A neighbour lies within ``radius``, but in a direction of its own: across a given border it
-        moves by about radius / sqrt(dimensions), and four times that is searched.
+        A neighbour lies within ``radius``, and may lie straight across the border.
         """
-        reach = radius * min(1.0, 4 / np.sqrt(x.shape[1]))
         far = ((x ** 2).sum(1)[:, None] + (self.centres ** 2).sum(1) - 2 * x @ self.centres.T)
         apart = np.linalg.norm(self.centres[lists][:, None] - self.centres[None], axis=2)
-        near = far - far[np.arange(len(x)), lists][:, None] <= 2 * apart * reach
+        near = far - far[np.arange(len(x)), lists][:, None] <= 2 * apart * radius
         return np.nonzero(near & (np.arange(len(self.centres)) > lists[:, None]))
 
 

@@ -11,6 +11,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from joinery.functions.components import connected_components
 from joinery.llm import (credentials, decontaminate, language, licenses, packing, scoring, sharding, simhash,
@@ -171,6 +172,35 @@ def test_near_vectors_equal_all_pairs(spark):
     assert vectors.near_vectors(data.limit(0)).count() == 0
 
 
+def test_no_link_is_lost_where_vectors_vary_in_few_directions(spark):
+    rng = np.random.default_rng(8)
+    base = rng.normal(size=(150, 4))
+    x = np.zeros((600, 256))
+    x[:, :4] = np.repeat(base, 4, axis=0) + rng.normal(size=(600, 4)) * 0.12
+    x[:, 4] = 1
+    data = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    assert {r.vec_id: r.n_links for r in vectors.near_vectors(data, list_rows=12).collect()} == dict(enumerate(near.tolist()))
+
+
+def test_web_addresses_are_no_secrets(spark):
+    path = "docs/Guide2/install/linux/packages/and/more/of/them/index"
+    key = "aB3" * 14  # made up for the test
+    texts = [f"See https://example.com/{path}.html for help.", f"https://example.com/{path} and https://example.org/{path}/x",
+             f"https://host/{path}?a=b near client_id: abc", f"client_id: abc key {key}.", f"key {key} alone"]
+    data = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, texts[r.doc_id][s.start:s.end]) for s in r.spans] for r in credentials.find_secrets(data).collect()}
+    assert found == {0: [], 1: [], 2: [], 3: [("id", "client_id: abc"), ("opaque", key)], 4: []}
+
+
+def test_a_stored_slot_map_places_later_documents(spark):
+    records = lambda a, b: spark.range(a, b).select("id", F.lit(10).cast("long").alias("size"), sharding.slot_of("id").alias("virtual_slot"))
+    first = sharding.plan_slots(sharding.slot_sizes(records(0, 500)), 4)
+    assert first.count() == sharding.SLOTS
+    assert sharding.positions(records(500, 1500), first, ["id"]).where("shard IS NOT NULL").count() == 1000
+
+
 def test_benchmark_passages_are_found_with_replaced_words(spark):
     rng = random.Random(4)
     made = lambda n: ["".join(rng.choices("abcdefghij", k=5)) for _ in range(n)]
