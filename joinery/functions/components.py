@@ -26,7 +26,7 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
             pairs.select("hi", "lo"))
         least = both.groupBy("node").agg(F.min("other").alias("root")).select(
             F.col("node").alias("lo"), F.least("node", "root").alias("root"))
-        larger = pairs.join(least, "lo").select("hi", F.col("root").alias("lo"))
+        larger = pairs.join(least, "lo").select("hi", F.col("root").alias("lo")).distinct()
         least = larger.groupBy("hi").agg(F.min("lo").alias("root"))
         smaller = larger.join(least, "hi").select(F.col("lo").alias("hi"), F.col("root").alias("lo"))
         pairs = smaller.where("hi > lo").union(least).distinct().checkpoint()
