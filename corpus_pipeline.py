@@ -3,8 +3,8 @@
 Each stage takes (spark, documents, folder of the tables) and returns the documents that it keeps, with
 the same columns; the last returns the packed pieces.  A document is left out if it has no
 recognisable language, if a near copy with a smaller id stays, or if it holds a benchmark passage.
-Secrets are blotted out.  Documents without an id can't be named by a decision and stay, unless they
-have no language.
+Secrets are blotted out.  Each stage numbers the rows for itself, so documents without an id, or with one that
+others share, are judged like all others.
 """
 
 from __future__ import annotations
@@ -15,38 +15,43 @@ from pyspark.sql import functions as F
 from joinery.functions.frames import cut
 from joinery.llm import credentials, decontaminate, language, packing, simhash
 from joinery.llm.queries import document_evidence, read, tokenizer
+from joinery.llm.rows import numbered
 
 
-def _without(documents: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Documents whose id is not among ``ids``, which are stored first so that Spark knows their size."""
-    return documents.join(cut(ids.where(F.col(key).isNotNull()).distinct()), key, "left_anti").select(*documents.columns)
+def _without(rows: DataFrame, number: str, numbers: DataFrame, documents: DataFrame) -> DataFrame:
+    """The documents less the rows numbered in ``numbers``, which are stored first so that Spark knows their size."""
+    return rows.join(cut(numbers.distinct()), number, "left_anti").select(*documents.columns)
 
 
 def keep_languages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents whose language can't be told: no letters, or none of the known ones more likely than not."""
-    found = language.identify(document_evidence(documents), ["doc_id"])
-    kept = _without(documents, found.where("language IS NULL OR probability < 0.5").select("doc_id"))
-    return kept.where(F.col("doc_id").isNotNull() | F.col("text").rlike(r"\p{L}"))
+    """Leave out documents whose language can't be told: no letters, or none of the known ones more likely than not.
 
+    The known languages are those that documents declare; if none does, all stay.
+    """
+    rows, number = numbered(documents)
+    evidence = document_evidence(rows.select(F.col(number).alias("doc_id"), "text", "lang", "source"))
+    if evidence.where("declared IS NOT NULL").isEmpty():
+        return rows.select(*documents.columns)
+    found = language.identify(evidence, ["doc_id"]).where("language IS NULL OR probability < 0.5")
+    return _without(rows, number, found.select(F.col("doc_id").alias(number)), documents)
 
-def drop_near_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies; repeated rows stay once.
 
-    Rows are compared under numbers of their own, so that different texts under one id all stay.
-    """
-    rows = cut(documents.withColumn("row", F.monotonically_increasing_id()))
-    named = rows.where("doc_id IS NOT NULL")
-    found = cut(simhash.near_duplicates(named.select(F.col("row").alias("doc_id"), "text"), shingle=3, distance=3).select(
-        F.col("doc_id").alias("row"), "component_id"))
-    first = found.join(named.select("row", "doc_id"), "row").groupBy("component_id").agg(
-        F.min(F.struct("doc_id", "row")).alias("first")).select("first.row")
-    return _without(rows, found.select("row").join(first, "row", "left_anti"), "row").select(*documents.columns)
+def drop_near_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of near copies; those without an id come last."""
+    rows, number = numbered(documents)
+    found = cut(simhash.near_duplicates(rows.select(F.col(number).alias("doc_id"), "text"), shingle=3, distance=3).select(
+        F.col("doc_id").alias(number), "component_id"))
+    ids = rows.select(F.col(number).alias("_number"), "doc_id")
+    first = found.join(ids, found[number] == ids["_number"]).groupBy("component_id").agg(F.min(F.struct(
+        F.col("doc_id").isNull().alias("nameless"), "doc_id", number)).alias("first")).select(F.col(f"first.{number}"))
+    return _without(rows, number, found.select(number).join(first, number, "left_anti"), documents)
 
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that hold a passage of a benchmark item."""
-    found = decontaminate.contaminated(documents, read(spark, folder, "benchmark"))
-    return _without(documents, found.select("doc_id"))
+    rows, number = numbered(documents)
+    found = decontaminate.contaminated(rows.select(F.col(number).alias("doc_id"), "text"), read(spark, folder, "benchmark"))
+    return _without(rows, number, found.select(F.col("doc_id").alias(number)), documents)
 
 
 def blot_out_secrets(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
