@@ -12,12 +12,12 @@ SIZE = 1 << 24
 SLICE = 4_000_000
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """The batch in parts of bounded text size (at least one row each), with the texts' bytes."""
     texts = batch.column(column).cast(pa.large_binary()).fill_null(b"").to_pylist()
     first, size = 0, 0
     for i, text in enumerate(texts):
-        if size + len(text) > SLICE and i > first:
+        if size + len(text) > limit and i > first:
             yield batch.slice(first, i - first), texts[first:i]
             first, size = i, 0
         size += len(text)

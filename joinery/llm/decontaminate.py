@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joinery.functions.frames import cut
+from joinery.llm.memory import tidy
 
 #: Word positions that each mask picks.  Together they hit every passage of 15 words in which any three
 #: words were replaced.
@@ -35,7 +36,7 @@ def word_codes(text: str | None) -> np.ndarray:
 
 def codes(words: list[str]) -> np.ndarray:
     """A 64-bit code for each of ``words``."""
-    if len(_words) > 1_000_000:
+    if len(_words) > 200_000:
         _words.clear()
     for word in set(words).difference(_words):
         _words[word] = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
@@ -103,11 +104,13 @@ def hit_regions(documents: DataFrame, wanted: np.ndarray, margin: int = 64) -> D
                 first = max(0, own[0] - margin)
                 yield first, codes[first:own[-1] + SPAN + margin].view("i8"), own - first, found.view("i8")
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
         for batch in batches:
             rows = [(doc.as_py(), *region) for doc, text in zip(batch.column("doc_id"), batch.column("text"))
                     for region in regions(word_codes(text.as_py()), table)]
+            _words.clear()  # the worker goes on to other jobs
             columns = list(zip(*rows)) or [()] * 5
             yield pa.record_batch([pa.array(c, kind) for c, kind in zip(columns, (
                 pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int64())))],

@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 
 from joinery.functions.frames import cut
 from joinery.llm.bytegrams import slices, trigrams
+from joinery.llm.memory import tidy
 
+#: Bytes of text looked at together; each takes some 50 more for as long.
+SLICE = 1_000_000
 #: Trigrams are hashed to so many features.
 FEATURES = 1 << 16
 #: Country suffixes and the language that most of their texts are in.
@@ -69,10 +72,11 @@ def fit_languages(texts: DataFrame) -> tuple[list[str], np.ndarray]:
 
     All texts with a declared language count; a code has two letters, so there are at most 676.
     """
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {"": np.zeros(256, "i8")}  # of single bytes
         for batch in batches:
-            for part, parts in slices(batch):
+            for part, parts in slices(batch, limit=SLICE):
                 features, starts = _features(parts)
                 counts[""] += np.bincount(np.frombuffer(b" ".join(_plain(parts)), "u1"), minlength=256)
                 names = np.array(part.column("declared").to_pylist())
@@ -150,7 +154,7 @@ def _priors(hosts: DataFrame, n: int) -> DataFrame:
         return F.zip_with(own, wider, lambda x, w: x + PRIOR * w / size)
 
     everywhere = counted([]).select(F.transform("votes", lambda x: x + 1.0).alias("all"))
-    suffixes = counted(["suffix"]).crossJoin(F.broadcast(everywhere)).select(
+    suffixes = counted(["suffix"]).withColumn("all", everywhere.scalar()).select(
         F.col("suffix").alias("_suffix"), smooth("votes", "all").alias("wider"))
     own = counted(["suffix", "host"])
     return own.join(suffixes, own["suffix"].eqNullSafe(suffixes["_suffix"])).select(
@@ -163,10 +167,11 @@ def _text_evidence(texts: DataFrame, keys: list[str], shared) -> DataFrame:
     fields = texts.drop("text").schema
     kept = fields.names
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
         for batch in batches:
-            for part, parts in slices(batch):
+            for part, parts in slices(batch, limit=SLICE):
                 features, starts = _features(parts)
                 n = np.diff(starts, append=len(features))
                 means = np.stack([np.add.reduceat(own[features].astype("f8"), starts) / n for own in table], axis=1)

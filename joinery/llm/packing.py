@@ -16,24 +16,28 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from joinery.llm.tokens import token_ids
+from joinery.llm.memory import tidy
+from joinery.llm.tokens import WORD_CHARS, token_ids
 
 POOL = 8192
 PIECES = "doc_id long, start long, ids binary, tokens long, loss long, doc_tokens long"
 PLACE = "sequence_id long, offset long"
 
 
-def pack_documents(documents: DataFrame, definition: str, end_id: int, tokens: int, segments: int) -> DataFrame:
+def pack_documents(documents: DataFrame, definition: str, end_id: int, tokens: int, segments: int,
+                   remember: int = WORD_CHARS, pool: int = POOL) -> DataFrame:
     """Tokenise documents, cut them into pieces of at most ``tokens`` ids and pack the pieces.
 
     One row per piece: its document, first id there, ``ids`` (little-endian 32-bit integers), sizes, and
     place.  Every id bears loss but a document's first, which nothing precedes.  A null text counts as
-    empty and gives the end id alone.
+    empty and gives the end id alone.  ``remember`` and ``pool`` bound the memory for words (see
+    ``token_ids``) and for pieces that are packed together.
     """
     limits = np.array([tokens, segments, tokens])
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _packed(_pieces(token_ids(batches, definition, end_id), tokens), limits, POOL)
+        return _packed(_pieces(token_ids(batches, definition, end_id, remember), tokens), limits, pool)
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, f"{PIECES}, {PLACE}")
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from joinery.functions.components import connected_components
 from joinery.functions.frames import cut
 from joinery.llm.groups import Forest, compare_groups, tiles
+from joinery.llm.memory import tidy
 from joinery.session import work_dir
 
 BITS = 64
@@ -49,6 +50,7 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 def fingerprints(documents: DataFrame, shingle: int = 3) -> DataFrame:
     """(doc_id, fp) of every document; a null text counts as empty."""
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(t.as_py(), shingle) for t in batch.column("text")]

@@ -88,10 +88,10 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words = _Words(self.tokenizer)
+        self.words, self.remember = _Words(self.tokenizer), WORD_CHARS
 
     def encode(self, text: str) -> bytes:
-        if self.words.chars > WORD_CHARS:
+        if self.words.chars > self.remember:
             self.words = _Words(self.tokenizer)
         if "\0" in text:
             return self.words.whole(text)
@@ -109,9 +109,13 @@ def encoder(definition: str) -> Encoder:
     return _encoders[key]
 
 
-def token_ids(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[tuple]:
-    """(row, ids) for rows of (doc_id, text): ids as 32-bit integers, the end id last."""
+def token_ids(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, remember: int = WORD_CHARS) -> Iterator[tuple]:
+    """(row, ids) for rows of (doc_id, text): ids as 32-bit integers, the end id last.
+
+    Words of ``remember`` characters in all are kept with their ids; fewer take less memory and more time.
+    """
     coder, end = encoder(definition), np.array([end_id], dtype="<u4").tobytes()
+    coder.remember = remember
     for batch in batches:
         for i in range(0, batch.num_rows, TEXTS):
             part = batch.slice(i, TEXTS)
