@@ -60,8 +60,12 @@ def blot_out_secrets(spark: SparkSession, documents: DataFrame, folder: str) ->
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences of 1024 ids."""
-    return packing.pack_documents(documents, tokenizer("byte_bpe_50k.json"), end_id=0, tokens=1024, segments=512)
+    """Tokenise the documents and pack them into sequences of 1024 ids.
+
+    Workers still hold memory from the stages before, so this takes less of it than packing alone would.
+    """
+    return packing.pack_documents(documents, tokenizer("byte_bpe_50k.json"), end_id=0, tokens=1024, segments=512,
+                                  remember=1_000_000, pool=4096)
 
 
 STAGES = [
