@@ -12,6 +12,12 @@ from joinery.functions.frames import conform
 from joinery.operators import orders
 from joinery.sources.tables import Tables
 
+
+def _of_product(column: str, function: str) -> str:
+    """A product's value, as a lookup by key alone: Spark turns it into a plain join."""
+    return f"(SELECT MAX(p.{column}) FROM products p WHERE p.product_id = {function}.product_id)"
+
+
 #: Each function's parameters and what it returns.  Those about one order or product look it up in a view.
 FUNCTIONS = {
     "discount_amount": """(discount DECIMAL(5,2), price DECIMAL(12,2)) RETURNS DECIMAL(12,2)
@@ -21,12 +27,13 @@ FUNCTIONS = {
     "last_payment_date": """(order_id BIGINT) RETURNS TIMESTAMP_NTZ
         RETURN (SELECT MAX(p.paid) FROM known_last_payments p WHERE p.order_id = last_payment_date.order_id)""",
     "availability": f"""(product_id BIGINT, quantity BIGINT) RETURNS STRING
-        RETURN (SELECT CASE WHEN x.stock >= availability.quantity THEN '{labels.AVAILABLE_FULL}'
-                            WHEN x.stock > 0 THEN '{labels.AVAILABLE_PARTIAL}' ELSE '{labels.AVAILABLE_NONE}' END
-                FROM (SELECT MAX(p.units_in_stock) AS stock FROM products p WHERE p.product_id = availability.product_id) x)""",
-    "production_days": """(product_id BIGINT, quantity BIGINT) RETURNS INT
-        RETURN (SELECT CASE WHEN x.rate <= 0 THEN 0 ELSE (production_days.quantity + x.rate - 1) DIV x.rate END
-                FROM (SELECT MAX(p.units_per_day) AS rate FROM products p WHERE p.product_id = production_days.product_id) x)""",
+        RETURN CASE WHEN {_of_product("units_in_stock", "availability")} >= quantity THEN '{labels.AVAILABLE_FULL}'
+                    WHEN {_of_product("units_in_stock", "availability")} > 0 THEN '{labels.AVAILABLE_PARTIAL}'
+                    ELSE '{labels.AVAILABLE_NONE}' END""",
+    "production_days": f"""(product_id BIGINT, quantity BIGINT) RETURNS INT
+        RETURN CASE WHEN {_of_product("units_per_day", "production_days")} <= 0 THEN 0
+                    ELSE (quantity + {_of_product("units_per_day", "production_days")} - 1)
+                         DIV {_of_product("units_per_day", "production_days")} END""",
     "orders_report": """(start_date TIMESTAMP_NTZ, end_date TIMESTAMP_NTZ)
         RETURNS TABLE (order_id BIGINT, order_date TIMESTAMP_NTZ, status STRING, price DECIMAL(12,2), discount DECIMAL(3,2),
                        total_items BIGINT)
