@@ -3,6 +3,8 @@
 A :class:`Store` keeps each table in buckets of its key.  A change writes new files only for the buckets that it
 touches, and then one small commit file that names them for all tables together.  Readers go by the commits, so they
 see a change in every table or in none; a job that dies halfway leaves nothing that they would read.
+
+A change can also start from an earlier commit.  The commits between are then no longer part of the store's history.
 """
 
 from __future__ import annotations
@@ -17,10 +19,11 @@ from joinery import schema
 from joinery.operators.changes import changed_table
 from joinery.sources.tables import Tables
 
-COMMITS = "commit bigint, feed string, table_name string, buckets int, bucket int, path string, rows bigint"
+COMMITS = "commit bigint, base bigint, upto bigint, feed string, table_name string, buckets int, bucket int, path string, rows bigint"
 #: Rows that a bucket of a new table holds on average.
 BUCKET_ROWS = 500_000
 FEED = "_changes"
+REPORT = "_report"
 
 
 class Store:
@@ -29,13 +32,19 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
 
+    @staticmethod
+    def exists(spark: SparkSession, root: str) -> bool:
+        """Whether a store was created under ``root``."""
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/commits/_SUCCESS")
+        return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
     @classmethod
     def create(cls, t: Tables, root: str, names: list[str], buckets: int | None = None) -> "Store":
         """A store with the tables ``names`` of ``t``; a table gets ``buckets`` of them, or as many as its rows need."""
         store = cls(t.spark, root)
         counts = {name: buckets or t[name].count() // BUCKET_ROWS + 1 for name in names}
         entries = [entry for name, n in counts.items() for entry in store._write(name, t[name], n, range(n))]
-        store._commit(0, "", entries)
+        store._commit(0, None, None, "", entries)
         return store
 
     def _write(self, name: str, rows: DataFrame, buckets: int, touched) -> list[tuple]:
@@ -47,8 +56,8 @@ class Store:
         sizes = {r["bucket"]: r["count"] for r in written.groupBy("bucket").count().collect()}
         return [(name, buckets, b, f"{path}/bucket={b}", sizes.get(b, 0)) for b in touched]
 
-    def _commit(self, number: int, feed: str, entries: list[tuple]) -> None:
-        self.spark.createDataFrame([(number, feed, *entry) for entry in entries], COMMITS).coalesce(1).write.mode(
+    def _commit(self, number: int, base: int | None, upto: int | None, feed: str, entries: list[tuple]) -> None:
+        self.spark.createDataFrame([(number, base, upto, feed, *entry) for entry in entries], COMMITS).coalesce(1).write.mode(
             "append").parquet(f"{self.root}/commits")
 
     def commits(self) -> DataFrame:
@@ -58,50 +67,77 @@ class Store:
         """Whether the change named ``feed`` is in the store."""
         return not self.commits().where(F.col("feed") == feed).isEmpty()
 
-    def _current(self, name: str) -> list:
+    def history(self, at: int | None = None) -> list:
+        """The commits (commit, upto) that led to the store as it is, or as it was after commit ``at``, oldest first."""
+        steps = []
+        for entry in self.commits().select("commit", "base", "upto").distinct().orderBy("commit").collect():
+            while steps and entry["base"] is not None and steps[-1]["commit"] > entry["base"]:
+                steps.pop()
+            steps.append(entry)
+            if entry["commit"] == at:
+                break
+        return steps
+
+    def _entries(self, at: int | None = None) -> DataFrame:
+        return self.commits().where(F.col("commit").isin([step["commit"] for step in self.history(at)]))
+
+    def _current(self, name: str, at: int | None = None) -> list:
         """The newest entry of each bucket."""
         entry = F.max_by(F.struct("buckets", "path", "rows"), "commit").alias("x")
-        found = self.commits().where(F.col("table_name") == name).groupBy("bucket").agg(entry)
+        found = self._entries(at).where(F.col("table_name") == name).groupBy("bucket").agg(entry)
         return found.select("bucket", "x.*").orderBy("bucket").collect()
 
-    def read(self, name: str, buckets: set[int] | None = None) -> DataFrame:
-        """A table as of the last commit, or only some of its buckets."""
-        paths = [e["path"] for e in self._current(name) if e["rows"] and (buckets is None or e["bucket"] in buckets)]
+    def read(self, name: str, buckets: set[int] | None = None, at: int | None = None) -> DataFrame:
+        """A table as of the last commit or commit ``at``, or only some of its buckets."""
+        paths = [e["path"] for e in self._current(name, at) if e["rows"] and (buckets is None or e["bucket"] in buckets)]
         if not paths:
             return self.spark.createDataFrame([], schema.struct(name))
         return self.spark.read.schema(schema.struct(name)).parquet(*paths)
 
-    def tables(self) -> Tables:
-        """All tables of the store as of the last commit."""
-        names = self.commits().select("table_name").where("buckets > 0").distinct().collect()
-        return Tables(self.spark, {name: self.read(name) for (name,) in names})
+    def tables(self, at: int | None = None) -> Tables:
+        """All tables of the store as of the last commit, or commit ``at``."""
+        names = self.commits().where("buckets > 0").select("table_name").distinct().collect()
+        return Tables(self.spark, {name: self.read(name, at=at) for (name,) in names})
+
+    def reports(self, ddl: str) -> DataFrame:
+        """The reports of all changes that led to the store as it is."""
+        paths = [r["path"] for r in self._entries().where(F.col("table_name") == REPORT).select("path").collect()]
+        return self.spark.read.schema(ddl).parquet(*paths) if paths else self.spark.createDataFrame([], ddl)
 
     def feed(self, name: str, table: str) -> DataFrame:
         """The changes of one table that were applied under ``name``."""
         path = self.commits().where((F.col("feed") == name) & (F.col("table_name") == f"{table}{FEED}")).first()["path"]
         return self.spark.read.parquet(path)
 
-    def apply(self, feed: str, changes: Mapping[str, DataFrame]) -> dict[str, list[int]]:
+    def apply(self, feed: str, changes: Mapping[str, DataFrame], base: int | None = None, upto: int | None = None,
+              report: DataFrame | None = None) -> dict[str, list[int]]:
         """Apply the changes of some tables (see :mod:`joinery.operators.changes`) in one commit, and keep them.
 
+        The changes are made to the tables as of commit ``base``, the last one by default; what came after it no longer
+        counts.  ``upto`` (any number, such as the last event applied) and ``report`` are kept with the commit.
         Returns the buckets written of each table.  A feed that was applied before, known by its name, changes nothing.
         """
         if self.applied(feed):
             return {}
         number = self.commits().agg(F.max("commit")).first()[0] + 1
+        base = self.history()[-1]["commit"] if base is None else base
         entries, written = [], {}
+        if report is not None:
+            path = f"{self.root}/{REPORT}/{uuid.uuid4().hex}"
+            report.write.parquet(path)
+            entries.append((REPORT, 0, 0, path, 0))
         for name, rows in changes.items():
             path = f"{self.root}/{name}{FEED}/{uuid.uuid4().hex}"
             rows.write.parquet(path)
             rows = self.spark.read.parquet(path)
-            key, buckets = schema.PRIMARY_KEYS[name][0], self._current(name)[0]["buckets"]
+            key, buckets = schema.PRIMARY_KEYS[name][0], self._current(name, base)[0]["buckets"]
             ends = rows.select(F.explode(F.array_compact(F.array("before", "after"))).alias("x"))
             written[name] = sorted(r[0] for r in ends.select(_bucket(F.col(f"x.{key}"), buckets)).distinct().collect())
             entries.append((f"{name}{FEED}", 0, 0, path, 0))
             if written[name]:
-                now = changed_table(self.read(name, set(written[name])), rows)
+                now = changed_table(self.read(name, set(written[name]), base), rows)
                 entries += self._write(name, now, buckets, written[name])
-        self._commit(number, feed, entries)
+        self._commit(number, base, upto, feed, entries)
         return written
 
 

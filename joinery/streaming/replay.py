@@ -1,0 +1,110 @@
+"""Stored tables kept current while calls and production output keep arriving, in whatever order.
+
+The tables are in a :class:`~joinery.sources.store.Store`, where every commit holds all events up to some call.  New
+events are applied to the last commit.  A late one is applied to the newest commit before its place, and all events
+after it once more: what they reported before no longer counts.  Readers see the events of a commit in all tables or
+in none, and never fewer events than before.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from joinery import schema
+from joinery.functions.frames import cut
+from joinery.operators.changes import table_changes
+from joinery.plans.strict import REPORT_COLUMNS, apply_requests_strict
+from joinery.sources.store import Store
+from joinery.sources.tables import Tables
+from joinery.streaming.runner import StreamFolders, read_batches, run_until_caught_up, table_stream, write_batch
+
+#: The tables that events change.
+CHANGING = ("products", "customer_orders", "order_details", "payments", "production_orders", "production_details")
+SOURCES = ("requests", "output_records")
+#: The call that an event is, or follows.
+_PLACE = "coalesce(requests.request_id, output_records.after_request_id)"
+
+
+def _event_stream(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
+    """Both logs as one stream with a column for each, so that one batch brings them forward together."""
+    def one(name: str) -> DataFrame:
+        rows = table_stream(spark, path, name, files_per_batch)
+        return rows.select(*[F.struct("*").alias(name) if name == other else
+                             F.lit(None).cast(schema.struct(other)).alias(other) for other in SOURCES])
+    return reduce(DataFrame.unionByName, map(one, SOURCES))
+
+
+def _holding(rows: DataFrame, *keys: DataFrame) -> DataFrame:
+    """The rows that have a key of any of the one-column frames ``keys``."""
+    found = []
+    for own in keys:
+        found.append(rows.join(own.distinct(), own.columns[0], "left_semi"))
+        rows = rows.join(own.distinct(), own.columns[0], "left_anti")
+    return reduce(DataFrame.unionByName, found)
+
+
+def concerned(t: Tables) -> Tables:
+    """The tables with only those orders, lines, payments and production that the events of ``t`` can touch.
+
+    They are stored first, as the replay reads them many times.
+    """
+    calls, output = t["requests"], t["output_records"]
+    orders, made = calls.select("order_id"), calls.select("production_order_id").union(output.select("production_order_id"))
+    production = cut(_holding(t["production_orders"], made))
+    return t.replace(
+        customer_orders=cut(_holding(t["customer_orders"], orders)),
+        order_details=cut(_holding(t["order_details"], orders, calls.select("order_detail_id").union(
+            production.select("order_detail_id")))),
+        payments=cut(_holding(t["payments"], orders, calls.select("payment_id"))), production_orders=production,
+        production_details=cut(_holding(t["production_details"], output.select("production_order_id"))))
+
+
+def _apply(t: Tables, store: Store, feed: str, base, upto: int, events: DataFrame) -> None:
+    """Apply the events after commit ``base`` up to call ``upto``, in one commit."""
+    events = events.where(f"{_PLACE} <= {upto}")
+    if base["upto"] is not None:
+        events = events.where(f"{_PLACE} > {base['upto']}")
+    logs = {name: cut(events.where(F.col(name).isNotNull()).select(f"{name}.*")) for name in SOURCES}
+    before = concerned(t.replace(**{name: store.read(name, at=base["commit"]) for name in CHANGING}, **logs))
+    outcome = apply_requests_strict(before)
+    changes = {name: table_changes(before[name], outcome.tables[name], schema.PRIMARY_KEYS[name][0]) for name in CHANGING}
+    store.apply(feed, changes, base["commit"], upto, outcome.report)
+
+
+def stream_apply_requests(t: Tables, path: str, folders: StreamFolders, files_per_batch: int | None = None) -> DataFrame:
+    """Apply calls and recorded output under the strict rules as they arrive; returns one row per event.
+
+    ``t`` holds the tables before the first event.  Once all has arrived, rows and tables (see :func:`current_tables`)
+    equal those of :func:`~joinery.plans.strict.apply_requests_strict`, however the events were ordered and batched.
+    """
+    spark, landed, root = t.spark, folders.output("events"), folders.output("store")
+    ddl = ", ".join(f"{name} {schema.struct(name).simpleString()}" for name in SOURCES)
+    store = Store(spark, root) if Store.exists(spark, root) else Store.create(t, root, list(CHANGING))
+    key = F.struct(F.expr(_PLACE).alias("request_id"), F.coalesce("output_records.output_id", F.lit(0)).alias("output_id"))
+
+    def handle(batch: DataFrame, number: int) -> None:
+        write_batch(batch, landed, number)
+        events = read_batches(spark, landed, ddl).where(F.col("batch") <= number)
+        new = events.groupBy(key.alias("key")).agg(F.min("batch").alias("batch")).where(F.col("batch") == number)
+        first, highest = new.agg(F.min("key.request_id"), F.max("key.request_id")).first()
+        if first is None:
+            return
+        last = store.history()[-1]["upto"]
+        late = last is not None and first <= last
+        for upto in ([last] if late else []) + ([highest] if last is None or highest > last else []):
+            feed = f"batch {number} up to {upto}"
+            if not store.applied(feed):
+                base = [step for step in store.history() if step["upto"] is None or step["upto"] < min(first, upto)][-1]
+                _apply(t, store, feed, base, upto, events)
+            first = upto + 1
+
+    run_until_caught_up(_event_stream(spark, path, files_per_batch), folders, handle)
+    return store.reports(REPORT_COLUMNS)
+
+
+def current_tables(t: Tables, folders: StreamFolders) -> Tables:
+    """The tables as the stream has left them so far."""
+    return t.replace(**{name: Store(t.spark, folders.output("store")).read(name) for name in CHANGING})
