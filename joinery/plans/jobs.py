@@ -252,13 +252,6 @@ stream_sales_by_period = _stream_job(lambda *a: _streams().stream_sales_by_perio
                                      "stream_sales_by_period")
 
 
-def stream_apply_requests(spark: SparkSession, path: str) -> DataFrame:
-    """Keep the tables current under the strict rules while calls and production output arrive."""
-    from joinery.streaming import replay
-    from joinery.streaming.runner import StreamFolders
-    return replay.stream_apply_requests(_tables(spark, path), path, StreamFolders.fresh(spark, "stream_apply_requests"))
-
-
 # Replays ----------------------------------------------------------------------------------------
 
 apply_requests_backorder = _writing(backorder.apply_requests_backorder, "apply_requests_backorder")
