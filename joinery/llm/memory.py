@@ -9,6 +9,14 @@ from functools import wraps
 import pyarrow as pa
 
 
+def release() -> None:
+    """Give memory that is not in use back to the machine."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def tidy(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
     """Let ``run``, which turns batches into others, give its memory back to the machine at the end of a task."""
     @wraps(run)
@@ -16,9 +24,6 @@ def tidy(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
         try:
             yield from run(batches)
         finally:
-            pa.default_memory_pool().release_unused()
-            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
-            if trim:
-                trim(0)
+            release()
 
     return tidied

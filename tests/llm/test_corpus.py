@@ -5,11 +5,15 @@ All texts are made up for the tests, credentials and copied passages included.
 
 from __future__ import annotations
 
+import math
 import random
 import re
+import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -306,6 +310,40 @@ def test_scores_tell_phrases_apart_that_are_spelt_alike(spark):
     assert min(scores[i] for i in range(20, 40)) > 0.1 and max(scores[i] for i in range(40, 80)) < -0.1
 
 
+def test_scores_do_not_depend_on_how_counting_is_dealt_out(spark, texts, monkeypatch):
+    """Against both models written down plainly; null and shared ids keep their rows."""
+    rows = [*texts.items(), (None, "the house"), (None, None), (3, "the river of stone")]
+    data = spark.createDataFrame(rows, "doc_id long, text string")
+    pairs = lambda text: [*zip(line := ["", *re.findall(r"\w+|[^\w\s]+", text or ""), ""], line[1:])]
+    models = [[pair for i, text in rows if i is None and every or i is not None and (every or i < 20) for pair in pairs(text)]
+              for every in (True, False)]
+    size = len({last for _, last in models[0]})
+
+    def loss(model):
+        n, words, after = Counter(model), Counter(last for _, last in model), Counter(first for first, _ in set(model))
+        word = lambda last: (words[last] + len(words) / size) / (len(model) + len(words))
+        return lambda a, b: -math.log((n[a, b] + after[a] * word(b)) / (words[a] + after[a]) if words[a] else word(b))
+
+    losses = [loss(model) for model in models]
+    want = sorted((i if i is not None else -1, len((text or "").encode()), round(sum(
+        losses[0](*x) - losses[1](*x) for x in pairs(text)) / len(pairs(text)), 9)) for i, text in rows)
+    for share in (2000, 10**9):
+        monkeypatch.setattr(scoring, "SHARE", share)
+        found = scoring.score_documents(data, data.where("doc_id < 20").select("doc_id")).collect()
+        got = sorted((r.doc_id if r.doc_id is not None else -1, r.n_bytes, round(r.score, 9)) for r in found)
+        assert [x[:2] for x in got] == [x[:2] for x in want]
+        assert [x[2] for x in got] == pytest.approx([x[2] for x in want], abs=1e-8)
+
+
+def test_scoring_moves_few_bytes_for_each_pair():
+    rng = random.Random(8)
+    texts = pa.table({"share": [0] * 50, "doc_id": range(50), "text": [
+        " ".join(str(rng.randrange(3000)) for _ in range(2000)) for _ in range(50)]})
+    sent = scoring.send_pairs(texts, pa.table({"doc_id": [1, 2]}), np.array([0], "u8"), 4)
+    moved = sum(len(zlib.compress(b"".join(sent[name].to_pylist()), 1)) for name in ("heads", "sizes", "lasts", "corpus", "target"))
+    assert moved < 12 * sum(map(len, sent["lasts"].to_pylist())) / 8
+
+
 def test_languages_from_text_and_other_evidence(spark):
     rng = random.Random(7)
     german = "der die und nicht schöne straße über garten wasser licht grün stein"
