@@ -121,7 +121,8 @@ def revenue_lines(t: Tables, products: DataFrame | None = None) -> DataFrame:
     if products is None:
         products = t["products"].select("product_id", F.col("name").alias("product_name"))
     orders = t.orders_once().select("order_id", "order_date", "price")
-    lines = t["order_details"].join(products, "product_id").repartition("order_id").dropDuplicates()
+    lines = t["order_details"].join(products, "product_id").repartition("order_id")
+    lines = t.spread(lines, "order_id").dropDuplicates()
     lines = with_line_total(lines).join(orders, "order_id")
     order_sum = F.sum("line_total").over(Window.partitionBy("order_id"))
     return lines.withColumn(
