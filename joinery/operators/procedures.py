@@ -728,9 +728,10 @@ def cascade_delete_rows(t: Tables, table: str, roots: DataFrame) -> Outcome:
     (key,) = schema.PRIMARY_KEYS[table]
     doomed, blocked, vias = cascade_plan(t, table, roots)
     reasons = blocked.groupBy("_root").agg(F.min_by("reason", "_rank").alias("reason"))
-    report = roots.select(F.col(key).alias("_root")).distinct().join(reasons, "_root", "left")
-    report = report.withColumn("deleted", F.col("reason").isNull())
-    gone = report.filter(F.col("deleted")).select("_root")
+    # Decided once: the report and every table start from the written decisions, not from the searches behind them.
+    judged = cut(roots.select(F.col(key).alias("_root")).distinct().join(reasons, "_root", "left")
+                 .withColumn("deleted", F.col("reason").isNull()))
+    report, gone = judged, judged.filter(F.col("deleted")).select("_root")
     tables = {}
     for name, rows in doomed.items():
         rows = rows.join(gone, "_root", "left_semi")
@@ -745,7 +746,7 @@ def cascade_delete_rows(t: Tables, table: str, roots: DataFrame) -> Outcome:
         if name == "order_details" and "customer_orders" not in doomed:
             tables["customer_orders"] = reprice_after_loss(t["customer_orders"], remaining, rows)
     return Outcome(report=report.withColumnRenamed("_root", "root"), tables=tables,
-                   rejected=report.filter(~F.col("deleted")).select(
+                   rejected=judged.filter(~F.col("deleted")).select(
                        F.col("_root").alias("root"), "reason"))
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from joinery import schema
-from joinery.operators import orders
+from joinery.operators import orders, procedures
 from joinery.sources import tables
 
 
@@ -19,3 +19,19 @@ def test_tasks_stay_small_as_order_lines_grow(spark, tmp_path, monkeypatch):
     assert spread.rdd.getNumPartitions() == 6000 // 50
     assert sorted(spread.collect(), key=str) == sorted(usual.collect(), key=str)
     assert spread.count() == 3000
+
+
+def test_deleting_orders_searches_what_holds_them_once(spark, tmp_path):
+    orders = [(i, 1, None, None, None, None, None, "y") for i in range(4)]
+    lines = [(i, i // 2, 1, 1, None, "x") for i in range(8)]
+    rows = {"customer_orders": orders, "order_details": lines, "payments": [(1, 2, None, None, "z")],
+            "production_orders": [(1, 7, None, 1, 1, "v")]}
+    for name in schema.TABLES:
+        spark.createDataFrame(rows.get(name, []), schema.struct(name)).write.parquet(str(tmp_path / f"{name}.parquet"))
+    t = tables.Tables.load(spark, str(tmp_path))
+    outcome = procedures.cascade_delete(t, spark.range(4).withColumnRenamed("id", "order_id"))
+    assert sorted(tuple(r) for r in outcome.report.collect()) == [
+        (0, True, None, 2), (1, True, None, 2), (2, False, "held_by_payment", 0), (3, False, "held_by_production_order", 0)]
+    assert sorted(r.order_id for r in outcome.tables["customer_orders"].collect()) == [2, 3]
+    for frame in (outcome.report, outcome.rejected, *outcome.tables.values()):
+        assert not any("payments" in file for file in frame.inputFiles())
