@@ -192,8 +192,11 @@ REPORT_END = dt.datetime(2024, 6, 30)
 def orders_report(t: Tables, start: dt.datetime = REPORT_START,
                   end: dt.datetime = REPORT_END) -> DataFrame:
     """Orders with start ≤ order_date ≤ end (full timestamps), newest first, with line counts."""
-    orders = t.orders_once(F.col("order_date").between(F.lit(start), F.lit(end)))
-    lines = (t.lines_once("order_id").join(orders.select("order_id"), "order_id", "left_semi")
+    placed = F.col("order_date").between(F.lit(start), F.lit(end))
+    orders = t.orders_once(placed)
+    # Copies of an order do no harm in a semi join, and removing them again would sort the orders again.
+    asked = t["customer_orders"].filter(placed).select("order_id")
+    lines = (t.lines_once("order_id").join(asked, "order_id", "left_semi")
              .groupBy("order_id").agg(F.count(F.lit(1)).alias("total_items")))
     out = (orders.join(lines, "order_id", "left")
            .withColumn("total_items", F.coalesce(F.col("total_items"), F.lit(0))))

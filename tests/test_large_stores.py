@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from joinery import schema
 from joinery.operators import orders, procedures
 from joinery.sources import tables
@@ -35,3 +37,16 @@ def test_deleting_orders_searches_what_holds_them_once(spark, tmp_path):
     assert sorted(r.order_id for r in outcome.tables["customer_orders"].collect()) == [2, 3]
     for frame in (outcome.report, outcome.rejected, *outcome.tables.values()):
         assert not any("payments" in file for file in frame.inputFiles())
+
+
+def test_orders_report_removes_copies_of_orders_once(spark, tmp_path):
+    placed = dt.datetime(2024, 2, 1)
+    rows = {"customer_orders": [(i, 1, placed, None, None, None, None, "y") for i in range(4)] * 2,
+            "order_details": [(i, i // 2, 1, 1, None, "x") for i in range(6)] * 2}
+    for name, data in rows.items():
+        spark.createDataFrame(data, schema.struct(name)).write.parquet(str(tmp_path / f"{name}.parquet"))
+    report = orders.orders_report(tables.Tables.load(spark, str(tmp_path)))
+    assert [(r.order_id, r.total_items) for r in report.collect()] == [(0, 2), (1, 2), (2, 2), (3, 0)]
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    by_order = [line for line in plan.splitlines() if "Aggregate [order_id#" in line and "count(" not in line]
+    assert len([line for line in by_order if "order_detail_id" not in line]) == 1
