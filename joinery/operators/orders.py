@@ -221,10 +221,13 @@ TOTALS_COLUMNS = (
 )
 
 
-def priced_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Orders with subtotal, percent discount (rounded first) and the total floored at zero."""
+def priced_orders(orders: DataFrame, lines: DataFrame, how: str = "left") -> DataFrame:
+    """Orders with subtotal, percent discount (rounded first) and the total floored at zero.
+
+    ``how`` joins them with their lines: "inner" leaves out orders without any.
+    """
     subtotal = F.coalesce(F.col("subtotal"), F.lit(0)).cast("decimal(28,2)")
-    out = orders.join(line_subtotals(lines), "order_id", "left").withColumn("subtotal", subtotal)
+    out = orders.join(line_subtotals(lines), "order_id", how).withColumn("subtotal", subtotal)
     out = out.withColumn("discount_amount", percent_of(F.col("subtotal"), F.col("discount"), 28))
     return out.withColumn(
         "order_total",

@@ -285,10 +285,10 @@ def add_order_lines(t: Tables) -> Outcome:
 
 def repriced_orders(t: Tables, new_lines: DataFrame) -> DataFrame:
     """order_id, old and new price of every order receiving new lines (percent discount)."""
-    touched = new_lines.select("order_id").distinct()
-    orders = t.orders_once().join(touched, "order_id", "left_semi")
-    lines = _all_lines(t, new_lines).join(touched, "order_id", "left_semi")
-    return priced_orders(orders, lines).select(
+    touched = new_lines.select("order_id")
+    stored = t.lines_once("order_id").join(touched, "order_id", "left_semi")
+    # An order without any of these lines got no new one, so its price stays.
+    return priced_orders(t.orders_once(), stored.unionByName(new_lines), "inner").select(
         "order_id", F.col("price").alias("old_price"), F.col("order_total").alias("new_price"))
 
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from joinery import schema
 from joinery.operators import orders, procedures
 from joinery.sources import tables
+from tests.builders import build_tables
 
 
 def test_tasks_stay_small_as_order_lines_grow(spark, tmp_path, monkeypatch):
@@ -50,3 +52,16 @@ def test_orders_report_removes_copies_of_orders_once(spark, tmp_path):
     plan = report._jdf.queryExecution().optimizedPlan().toString()
     by_order = [line for line in plan.splitlines() if "Aggregate [order_id#" in line and "count(" not in line]
     assert len([line for line in by_order if "order_detail_id" not in line]) == 1
+
+
+def test_repricing_matches_new_lines_with_stored_ones_only(spark):
+    order = {"customer_id": 1, "discount": Decimal("0.00"), "price": Decimal("5.00"), "status": "y"}
+    line = {"product_id": 1, "quantity": 2, "unit_price": Decimal("1.50"), "status": "x"}
+    t = build_tables(spark, customer_orders=[order | {"order_id": i} for i in range(3)] * 2,
+                     order_details=[line | {"order_detail_id": i, "order_id": i} for i in range(2)] * 2)
+    new = t["order_details"].limit(0).unionByName(spark.createDataFrame(
+        [(7, 1, 1, 1, Decimal("4.00"), "x"), (8, 2, 1, 1, Decimal("9.00"), "x")], schema.struct("order_details")))
+    prices = procedures.repriced_orders(t, new)
+    assert sorted(tuple(r) for r in prices.collect()) == [
+        (1, Decimal("5.00"), Decimal("7.00")), (2, Decimal("5.00"), Decimal("9.00"))]
+    assert prices._jdf.queryExecution().optimizedPlan().toString().count("Join LeftSemi") == 1
