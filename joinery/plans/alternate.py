@@ -61,7 +61,8 @@ def target_rows(t: Tables) -> dict[str, DataFrame]:
 
     What isn't stored is filled in: components are named by their id, a unit takes its share of a day,
     stock counts as updated now, production is planned for the day of its order, and lines of one product
-    in an order take the newest line's price.
+    in an order take the newest line's price.  Rows are dealt out by order or by their own key before copies are removed,
+    so that no task compares all the rows of a file.
     """
     rate = F.col("units_per_day")
     merged = t.lines_once("order_id").groupBy("order_id", "product_id").agg(
@@ -83,7 +84,10 @@ def target_rows(t: Tables) -> dict[str, DataFrame]:
             "planned_start", F.coalesce("order_date", F.localtimestamp())).withColumn(
             "planned_finish", F.col("planned_start")),
     }
-    return {name: conform(frames[name], ddl).distinct() for name, ddl in TABLE_DDL.items()}
+    rows = {name: conform(frames[name], ddl) for name, ddl in TABLE_DDL.items()}
+    key = lambda frame: "order_id" if "order_id" in frame.columns else frame.columns[0]
+    return {name: frame if name == "order_details" else t.spread(frame, key(frame)).distinct()
+            for name, frame in rows.items()}
 
 
 def _bad_value(table: str) -> Column:

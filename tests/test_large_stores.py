@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from joinery import schema
 from joinery.operators import orders, procedures
+from joinery.plans import alternate
 from joinery.sources import tables
 from tests.builders import build_tables
 
@@ -65,3 +66,15 @@ def test_repricing_matches_new_lines_with_stored_ones_only(spark):
     assert sorted(tuple(r) for r in prices.collect()) == [
         (1, Decimal("5.00"), Decimal("7.00")), (2, Decimal("5.00"), Decimal("9.00"))]
     assert prices._jdf.queryExecution().optimizedPlan().toString().count("Join LeftSemi") == 1
+
+
+def test_alternate_schema_deals_rows_out_before_it_compares_them(spark, tmp_path, monkeypatch):
+    rows = {"customers": [(i, 1, "street", "town", "00-000") for i in range(300)] * 2,
+            "order_details": [(i, i // 3, i % 5, 1, None, "x") for i in range(3000)]}
+    for name in schema.TABLES:
+        spark.createDataFrame(rows.get(name, []), schema.struct(name)).write.parquet(str(tmp_path / f"{name}.parquet"))
+    monkeypatch.setattr(tables, "TASK_LINES", 50)
+    targets = alternate.target_rows(tables.Tables.load(spark, str(tmp_path)))
+    assert targets["customers"].rdd.getNumPartitions() == 3000 // 50
+    assert targets["customers"].count() == 300
+    assert targets["order_details"].count() == 3000
