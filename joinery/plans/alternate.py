@@ -137,7 +137,7 @@ def delete_dormant_customers(t: Tables, since: dt.datetime = dt.datetime(2024, 1
     loaded = load_alternate_schema(t).tables
     customers, orders, lines = loaded["customers"], loaded["orders"], loaded["order_details"]
     paid = loaded["payments"].select("order_id").distinct().withColumn("_paid", F.lit(True))
-    per_order = orders.join(lines.groupBy("order_id").agg(F.count("*").alias("_lines")), "order_id", "left").join(
+    per_order = t.spread(orders, "order_id").join(lines.groupBy("order_id").agg(F.count("*").alias("_lines")), "order_id", "left").join(
         paid, "order_id", "left")
     totals = per_order.groupBy("customer_id").agg(
         F.max("order_date").alias("_last"), F.count("*").alias("_orders"), F.sum("_lines").alias("_lines"),
