month_end_run: stop rewriting repaired tables and sorting other months' lines

Symptom: closing a month copied every repaired table once more before using it, looked up lost order lines three times, and sorted all order lines ever stored to report one month.
Evidence: on the sf0.1 tables with 3 executors the plans had 171 file scans and 95 writes; 9,837,260 rows were read and 100.1 MB shuffled.
Fix: only orders, which get new prices, are written again after the repair; the orders that lost lines are found once; the report takes the month's orders first and only their lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3405 -> 2759 s, shuffle 10.43 -> 8.02 GB, spill 0.00 -> 0.00 GB, read 11.31 -> 9.20 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 654 -> 654 MB; at 6 GB of input CPU 13896 -> 10631 s, shuffle 84.73 -> 69.41 GB, spill 12.41 -> 10.98 GB, read 66.97 -> 54.65 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 1779 -> 1174 MB.

@@ -711,7 +711,7 @@ def cascade_plan(t: Tables, table: str,
 def reprice_after_loss(orders: DataFrame, lines: DataFrame, lost: DataFrame) -> DataFrame:
     """``orders`` with new prices, from the lines that remain, for those that lost lines (order_id)."""
     lost = lost.select("order_id").distinct()
-    touched = orders.dropDuplicates(["order_id"]).join(lost, "order_id", "left_semi")
+    touched = orders.join(lost, "order_id", "left_semi").dropDuplicates(["order_id"])
     left = lines.join(lost, "order_id", "left_semi").dropDuplicates()
     return _update(orders, "order_id", priced_orders(touched, left).select(
         "order_id", F.col("order_total").alias("price")))

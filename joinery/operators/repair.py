@@ -43,8 +43,8 @@ def repair_references(t: Tables) -> Outcome:
         judged[table] = cut(rows) if any(table == child for child, *_ in schema.FOREIGN_KEYS) else rows
     kept = {name: rows.where("NOT _lost").drop("_lost", "_orphan") for name, rows in judged.items()}
     removed = {name: rows.where("_lost") for name, rows in judged.items()}
-    kept["customer_orders"] = reprice_after_loss(
-        kept["customer_orders"], kept["order_details"], removed["order_details"])
+    lost = cut(removed["order_details"].select("order_id").distinct())
+    kept["customer_orders"] = reprice_after_loss(kept["customer_orders"], kept["order_details"], lost)
     report = reduce(DataFrame.unionByName, [
         rows.groupBy(row_key(name).alias("row_key")).agg(
             F.count("*").alias("rows_removed"), F.max("_orphan").alias("orphan_before"))

@@ -23,8 +23,10 @@ GROUP_COLUMNS = ("product_group string, orders_count bigint, total_quantity bigi
 
 def group_report(t: Tables, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Per product group: sales of the orders placed from ``start`` until before ``end``, and stock with its value."""
-    sold = revenue_lines(t, product_group_of(t)).where((F.col("order_date") >= F.lit(start)) & (F.col("order_date") < F.lit(end)))
-    sold = sold.groupBy("product_group").agg(
+    # The orders are chosen first, so that lines of other orders are left out before any are sorted or compared.
+    orders = cut(t["customer_orders"].where((F.col("order_date") >= F.lit(start)) & (F.col("order_date") < F.lit(end))))
+    lines = t["order_details"].join(orders, "order_id", "left_semi")
+    sold = revenue_lines(t.replace(customer_orders=orders, order_details=lines), product_group_of(t)).groupBy("product_group").agg(
         F.count_distinct("order_id").alias("orders_count"), F.sum("quantity").alias("total_quantity"),
         F.sum("line_total").alias("gross_revenue"), F.sum("net_line_total").alias("net_revenue"))
     stock = product_cost_rows(t).groupBy(product_group(F.col("name")).alias("product_group")).agg(
@@ -40,7 +42,9 @@ def month_end_run(t: Tables, root: str, start: dt.datetime = dt.datetime(2024, 1
     Everything is published under ``root``: the removed rows, the rejected events, the tables as they stand afterwards
     and last the report.  A second run replaces what readers see of the first.
     """
-    repaired = {name: cut(rows) for name, rows in repair_references(t).tables.items()}
+    repaired = repair_references(t).tables
+    # Orders have new prices to work out; all other tables are only read from what the repair has written.
+    repaired["customer_orders"] = cut(repaired["customer_orders"])
     removed = {name: rows for name, rows in repaired.items() if name.startswith("removed_")}
     outcome = apply_requests_backorder(t.replace(**{n: rows for n, rows in repaired.items() if n not in removed}))
     after = {}

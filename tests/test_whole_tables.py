@@ -84,6 +84,11 @@ def test_repair_removes_until_every_reference_holds(small):
         for r in left["customer_orders"]}
 
 
+def test_new_prices_after_a_repair_read_the_lines_once(small):
+    plan = repair_references(small).tables["customer_orders"]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [order_detail_id#") == 1
+
+
 def _key(table, row):
     return "|".join(str(row[c]) for c in schema.PRIMARY_KEYS[table])
 
