@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from joinery import labels, schema
-from joinery.functions.frames import conform
+from joinery.functions.frames import conform, cut
 from joinery.operators.orders import priced_orders
 from joinery.sources.tables import Tables
 
@@ -49,7 +49,9 @@ def changed_table(table: DataFrame, feed: DataFrame) -> DataFrame:
 def revised(table: DataFrame, key: str, values: DataFrame) -> DataFrame:
     """The feed that sets the columns of ``values`` (one row per ``key``) where they differ from the table's."""
     new = {c: F.col(f"_new_{c}").cast(table.schema[c].dataType) for c in values.columns if c != key}
-    joined = table.dropDuplicates().join(values.select(key, *[F.col(c).alias(f"_new_{c}") for c in new]), key)
+    values = cut(values.select(key, *[F.col(c).alias(f"_new_{c}") for c in new]))
+    # Rows without new values go first, so that copies are looked for among the others only.
+    joined = table.join(values, key, "left_semi").dropDuplicates().join(values, key)
     same = reduce(Column.__and__, [value.eqNullSafe(F.col(c)) for c, value in new.items()])
     return joined.where(~same).select(F.struct(*table.columns).alias("before"), F.struct(
         *[new.get(c, F.col(c)).alias(c) for c in table.columns]).alias("after"))
@@ -78,8 +80,8 @@ def receive(t: Tables, output: DataFrame) -> dict[str, DataFrame]:
     production order once all output reaches the quantity ordered."""
     came = output.where("after IS NOT NULL").select("after.*")
     orders = t["production_orders"].dropDuplicates(["production_order_id"]).withColumnRenamed("quantity", "_ordered")
-    came = came.groupBy("production_order_id").agg(F.sum("quantity").alias("_came")).join(
-        orders.select("production_order_id", "product_id", "_ordered"), "production_order_id")
+    came = cut(came.groupBy("production_order_id").agg(F.sum("quantity").alias("_came")).join(
+        orders.select("production_order_id", "product_id", "_ordered"), "production_order_id"))
     credit = came.groupBy("product_id").agg(F.sum("_came").alias("_credit"))
     stock = t["products"].join(credit, "product_id").select(
         "product_id", (F.col("units_in_stock") + F.coalesce("_credit", F.lit(0))).alias("units_in_stock"))

@@ -43,9 +43,10 @@ class Store:
         path = f"{self.root}/{name}/{uuid.uuid4().hex}"
         rows.withColumn("bucket", _bucket(F.col(schema.PRIMARY_KEYS[name][0]), buckets)).repartition(
             len(touched), "bucket").write.partitionBy("bucket").parquet(path)
-        written = self.spark.read.schema(f"{schema.TABLE_DDL[name]}, bucket INT").parquet(path)
-        sizes = {r["bucket"]: r["count"] for r in written.groupBy("bucket").count().collect()}
-        return [(name, buckets, b, f"{path}/bucket={b}", sizes.get(b, 0)) for b in touched]
+        # A bucket without rows has no folder, and 0 as its rows; those of others are not counted.
+        written = self.spark.read.schema(f"{schema.TABLE_DDL[name]}, bucket INT").parquet(path).inputFiles()
+        filled = {file.split("/")[-2] for file in written}
+        return [(name, buckets, b, f"{path}/bucket={b}", None if f"bucket={b}" in filled else 0) for b in touched]
 
     def _commit(self, number: int, feed: str, entries: list[tuple]) -> None:
         self.spark.createDataFrame([(number, feed, *entry) for entry in entries], COMMITS).coalesce(1).write.mode(
@@ -66,7 +67,7 @@ class Store:
 
     def read(self, name: str, buckets: set[int] | None = None) -> DataFrame:
         """A table as of the last commit, or only some of its buckets."""
-        paths = [e["path"] for e in self._current(name) if e["rows"] and (buckets is None or e["bucket"] in buckets)]
+        paths = [e["path"] for e in self._current(name) if e["rows"] != 0 and (buckets is None or e["bucket"] in buckets)]
         if not paths:
             return self.spark.createDataFrame([], schema.struct(name))
         return self.spark.read.schema(schema.struct(name)).parquet(*paths)

@@ -1,6 +1,7 @@
 """Change feeds, what follows from them, and stores that are changed bucket by bucket."""
 
 import datetime as dt
+import os
 import random
 from decimal import Decimal
 
@@ -123,6 +124,23 @@ def test_store_writes_only_the_buckets_concerned(spark, tmp_path, shop):
     assert store.read("products").where("product_id = 1").first().units_in_stock == 8
 
 
+def test_empty_buckets_are_known_without_a_folder(spark, tmp_path, shop):
+    store = Store.create(shop, str(tmp_path), ["products", "payments"], buckets=5)
+    store.apply("none left", {"payments": feed(spark, "payments", (shop["payments"].first().asDict(), None))})
+    for name, rows in (("products", 2), ("payments", 0)):
+        found = store._current(name)
+        assert len(found) == 5 and all((e["rows"] != 0) == os.path.isdir(e["path"]) for e in found)
+        assert store.read(name).count() == rows
+
+
+def test_only_rows_with_new_values_are_searched_for_copies(spark):
+    table = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, "c"), (None, "d")], "id long, value string")
+    found = changes.revised(table, "id", spark.createDataFrame([(1, "b"), (3, "b"), (None, "b")], "id long, value string"))
+    assert [(tuple(r.before), tuple(r.after)) for r in found.collect()] == [((1, "a"), (1, "b"))]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("LeftSemi")
+
+
 def test_a_change_that_fails_is_seen_in_no_table(spark, tmp_path, shop):
     store = Store.create(shop, str(tmp_path), ["order_details", "products"], buckets=2)
     good = feed(spark, "order_details", (line(11, 1), None))
